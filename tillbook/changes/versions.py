@@ -129,11 +129,12 @@ def _moves_per_load(lines: DataFrame, updates: DataFrame) -> DataFrame:
     return (
         states.unpivot("load_date", ["old", "new"], "side", "state")
         .dropna(subset="state")
+        .withColumn("sign", sign)
         .groupBy("load_date", "state.month_start")
         .agg(
-            F.sum(sign).alias("lines_change"),
-            sum_or_zero(sign * F.col("state.sales")).alias("revenue_change"),
-            sum_or_zero(sign * F.col("state.profit")).alias("profit_change"),
+            F.sum("sign").alias("lines_change"),
+            sum_or_zero("sign * state.sales").alias("revenue_change"),
+            sum_or_zero("sign * state.profit").alias("profit_change"),
         )
     )
 

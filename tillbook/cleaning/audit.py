@@ -22,16 +22,16 @@ def count_copies(raw: DataFrame) -> DataFrame:
 
 def row_tallies(counted: DataFrame) -> list[Column]:
     """Aggregates over the result of ``count_copies`` that account for every raw row."""
-    copies, complete = F.col("copies"), rules.is_complete(counted)
+    complete = rules.is_complete(counted)
     undated = [
-        sum_or_zero(F.when(F.isnull(name), copies)).alias(f"missing_{name}")
+        sum_or_zero(f"if({name} IS NULL, copies, 0)").alias(f"missing_{name}")
         for name in DATE_COLUMNS
         if name in counted.columns
     ]
     return [
-        sum_or_zero(copies).alias("rows_loaded"),
+        sum_or_zero("copies").alias("rows_loaded"),
         *undated,
-        sum_or_zero(copies - 1).alias("duplicates_removed"),
+        sum_or_zero("copies - 1").alias("duplicates_removed"),
         F.count_if(~complete).alias("rows_dropped"),
         F.count_if(complete).alias("rows_saved"),
     ]
@@ -39,7 +39,8 @@ def row_tallies(counted: DataFrame) -> list[Column]:
 
 def null_tallies(counted: DataFrame) -> list[Column]:
     """Aggregates over the result of ``count_copies`` that count each column's nulls."""
-    return [F.count_if(F.isnull(name)).alias(name) for name in counted.drop("copies").columns]
+    names = [name for name in counted.columns if name != "copies"]
+    return [F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in names]
 
 
 def cleaning_report(raw: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
         for name in (*DATE_COLUMNS, *NUMBER_COLUMNS)
     ]
     return (
-        raw.select(notation.null_if_missing(F.col("order_id")).alias("order_id"), *findings)
+        raw.select(notation.null_if_missing("order_id").alias("order_id"), *findings)
         .unpivot("order_id", None, "column_name", "raw_value")
         .dropna(subset="raw_value")
         .groupBy("column_name", "raw_value")
@@ -73,9 +74,8 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
 def quarantine_reasons() -> dict[str, Column]:
     """What can be wrong with a raw row, in reporting order. No condition is ever null."""
     margin = profit_margin(rules.parsed("profit"), rules.parsed("sales"))
-    missing = [notation.is_missing(F.col(name)) for name in CRITICAL_COLUMNS]
     return {
-        "missing_critical": reduce(or_, missing),
+        "missing_critical": reduce(or_, map(notation.is_missing, CRITICAL_COLUMNS)),
         "bad_date": reduce(or_, map(_is_unreadable, DATE_COLUMNS)),
         "bad_number": reduce(or_, map(_is_unreadable, NUMBER_COLUMNS)),
         "margin_range": F.coalesce(is_out_of_range(margin), F.lit(False)),
@@ -92,4 +92,4 @@ def split_bad_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _is_unreadable(name: str) -> Column:
-    return ~notation.is_missing(F.col(name)) & rules.parsed(name).isNull()
+    return ~notation.is_missing(name) & rules.parsed(name).isNull()

@@ -51,7 +51,7 @@ def header_columns(parts: DataFrame) -> DataFrame:
     status = (
         F.when(name == "", "empty")
         .when(F.size("names") - F.size(F.array_remove("names", name)) > 1, "collides")
-        .when(name.isin(*ORDER_COLUMNS), "known")
+        .when(F.array_contains(_known_names(), name), "known")
         .otherwise("unknown")
     )
     return columns.withColumn("column_name", F.col("col.names")).select(
@@ -80,15 +80,14 @@ def infer_column_types(parts: DataFrame) -> DataFrame:
     cells = _records(parts, keep_empty=True).select(
         "file_id", "fields", F.posexplode(F.when(F.isnull("reason"), F.col("names")))
     )
-    value = F.col("value")
     columns = (
-        cells.withColumn("value", notation.null_if_missing(F.get("fields", "pos")))
+        cells.withColumn("value", notation.null_if_missing("get(fields, pos)"))
         .groupBy("file_id", (F.col("pos") + 1).alias("position"), F.col("col").alias("column_name"))
         .agg(
             F.count("fields").alias("records"),
-            F.count(value).alias("values"),
-            F.count_if(notation.is_integer(value)).alias("integers"),
-            F.count_if(notation.is_number(value)).alias("numbers"),
+            F.count("value").alias("values"),
+            F.count_if(notation.is_integer("value")).alias("integers"),
+            F.count_if(notation.is_number("value")).alias("numbers"),
         )
     )
     inferred = (
@@ -116,8 +115,8 @@ def clean_separately(parts: DataFrame) -> DataFrame:
 
     def extra_field(name: Column) -> Column:
         place = F.array_position("names", name).cast("int")
-        value = notation.null_if_missing(F.try_element_at("fields", place))
-        return F.concat(name, F.lit("="), value)
+        value = F.try_element_at("fields", place)
+        return F.when(~value.isin(*notation.MISSING_MARKERS), F.concat(name, F.lit("="), value))
 
     def lacks(name: str) -> Column:
         return F.col("places")[ORDER_COLUMNS.index(name)] < 0
@@ -141,7 +140,7 @@ def clean_separately(parts: DataFrame) -> DataFrame:
 
 def _records(parts: DataFrame, required: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
     """One row per record with its ``fields``, and the ``places`` of the order columns in them."""
-    known = F.lit(list(ORDER_COLUMNS))
+    known = _known_names()
     places = F.transform(known, lambda name: (F.array_position("names", name) - 1).cast("int"))
     records = F.when(F.isnull("reason"), csv_text.records(F.col("body")))
     explode = F.explode_outer if keep_empty else F.explode
@@ -153,7 +152,8 @@ def _records(parts: DataFrame, required: Sequence[str] = (), keep_empty: bool =
 
 
 def _order_fields() -> list[Column]:
-    return [
-        F.get("fields", F.col("places")[index]).alias(name)
-        for index, name in enumerate(ORDER_COLUMNS)
-    ]
+    return [F.expr(f"get(fields, places[{i}]) AS {name}") for i, name in enumerate(ORDER_COLUMNS)]
+
+
+def _known_names() -> Column:
+    return F.split(F.lit(",".join(ORDER_COLUMNS)), ",")

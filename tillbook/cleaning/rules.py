@@ -9,6 +9,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillbook.functions import notation
 from tillbook.schema import DATE_COLUMNS, NUMBER_COLUMNS, ORDER_COLUMNS, ORDER_LINE
@@ -39,7 +40,7 @@ def to_typed(rows: DataFrame, postal_width: int = 1) -> DataFrame:
 def null_missing(raw: DataFrame) -> DataFrame:
     """Turn empty fields and markers such as ``N/A`` into nulls."""
     names = _present(raw, ORDER_COLUMNS)
-    return raw.withColumns({name: notation.null_if_missing(F.col(name)) for name in names})
+    return raw.withColumns({name: notation.null_if_missing(name) for name in names})
 
 
 def parse_dates(rows: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def parse_dates(rows: DataFrame) -> DataFrame:
 def respell_numbers(rows: DataFrame) -> DataFrame:
     """Spell readable numbers one way, so that ``1.5`` equals ``+1.50``. Junk keeps its text."""
     names = _present(rows, NUMBER_COLUMNS)
-    return rows.withColumns({name: F.coalesce(parsed(name).cast("string"), name) for name in names})
+    return rows.withColumns({name: notation.respell(name, _kind(name)) for name in names})
 
 
 def drop_exact_duplicates(rows: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 def tidy_postal_codes(rows: DataFrame, width: int = 1) -> DataFrame:
     """Undo what spreadsheets do to postal codes; see ``notation.tidy_postal_code``."""
     names = _present(rows, ["postal_code"])
-    return rows.withColumns({name: notation.tidy_postal_code(F.col(name), width) for name in names})
+    return rows.withColumns({name: notation.tidy_postal_code(name, width) for name in names})
 
 
 def coerce_numbers(rows: DataFrame) -> DataFrame:
@@ -82,7 +83,11 @@ def coerce_numbers(rows: DataFrame) -> DataFrame:
 
 def parsed(name: str) -> Column:
     """A date or number column's text as the type that the column is declared with."""
-    return notation.parse(F.col(name), ORDER_LINE[name].dataType)
+    return notation.parse(name, _kind(name))
+
+
+def _kind(name: str) -> DataType:
+    return ORDER_LINE[name].dataType
 
 
 def _present(rows: DataFrame, names: Iterable[str]) -> list[str]:

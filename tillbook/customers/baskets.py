@@ -26,8 +26,7 @@ class _Baskets:
 def bought_together(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of products that share ``min_orders`` baskets or more, with their lift over chance."""
     baskets = _baskets(lines)
-    by_chance = ratio(F.col("orders_a").cast("double") * F.col("orders_b"), F.lit(baskets.count))
-    lift = ratio(F.col("pair_orders"), by_chance)
+    lift = ratio(f"double(pair_orders) * {baskets.count}", "double(orders_a) * orders_b")
     return _frequent_pairs(baskets, min_orders).withColumn("lift", lift)
 
 
@@ -71,7 +70,7 @@ def frequent_sets(
         F.array_join("products", ",").alias("products"),
         F.size("products").alias("set_size"),
         "orders",
-        ratio(F.col("orders"), F.lit(baskets.count)).alias("support"),
+        ratio("orders", str(baskets.count)).alias("support"),
     )
 
 

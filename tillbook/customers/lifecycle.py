@@ -31,7 +31,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
             "months_since",
             "cohort_customers",
             "active_customers",
-            percent(F.col("active_customers"), F.col("cohort_customers")).alias("retention_pct"),
+            percent("active_customers", "cohort_customers").alias("retention_pct"),
             "revenue",
         )
     )

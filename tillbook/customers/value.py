@@ -65,5 +65,5 @@ def revenue_concentration(lines: DataFrame) -> DataFrame:
         "revenue",
         "position",
         "cumulative_revenue",
-        percent(F.col("cumulative_revenue"), F.col("all_revenue")).alias("cumulative_share_pct"),
+        percent("cumulative_revenue", "all_revenue").alias("cumulative_share_pct"),
     )

@@ -1 +1,5 @@
-"""Column expressions: each takes and returns a ``Column`` and runs inside the JVM."""
+"""Column expressions, all built from Spark's own functions.
+
+The helpers that are applied to many columns take a column name or other SQL text. They then reach
+the JVM in one call instead of hundreds, which would take longer than a small job runs.
+"""

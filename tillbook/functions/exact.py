@@ -4,39 +4,36 @@ Money is summed as decimals, so totals do not depend on how rows are partitioned
 keep that exactness through the final division.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quotient(dividend: Column, divisor: Column, places: int, *, half_even: bool = False) -> Column:
+def quotient(dividend: str, divisor: str, places: int, *, half_even: bool = False) -> Column:
     """The exact quotient rounded once to at most four ``places``; null on a zero divisor.
 
     Halves go away from zero unless ``half_even`` is set. Dividing wide decimals directly would
     round twice, because Spark first cuts the result to as few as six decimals. Taking off the
     remainder beforehand makes the division come out even.
     """
-    step = Decimal(1).scaleb(-places - 1)
-    remainder = F.try_mod(dividend, divisor * step)
-    truncated = F.try_divide(dividend - remainder, divisor)
+    remainder = f"try_mod({dividend}, ({divisor}) * 1E-{places + 1}BD)"
+    truncated = f"try_divide(({dividend}) - {remainder}, {divisor})"
     if not half_even:
-        return F.round(truncated, places)
+        return F.expr(f"round({truncated}, {places})")
     # A non-zero remainder means that an apparent half is really a little more than one.
-    excess = (F.signum(remainder) * F.signum(divisor)).cast("int") * (step / 10)
-    return F.bround(truncated + excess, places)
+    excess = f"int(signum({remainder}) * signum({divisor})) * 1E-{places + 2}BD"
+    return F.expr(f"bround({truncated} + {excess}, {places})")
 
 
-def percent(part: Column, whole: Column, places: int = 2) -> Column:
+def percent(part: str, whole: str, places: int = 2) -> Column:
     """``part`` as a percentage of ``whole``, halves away from zero; null if ``whole`` is 0."""
-    return quotient(part * 100, whole, places)
+    return quotient(f"({part}) * 100", whole, places)
 
 
-def ratio(dividend: Column, divisor: Column) -> Column:
+def ratio(dividend: str, divisor: str) -> Column:
     """The unrounded quotient as a double; null on a zero divisor."""
-    return F.try_divide(dividend.cast("double"), divisor.cast("double"))
+    return F.expr(f"try_divide(double({dividend}), double({divisor}))")
 
 
-def sum_or_zero(values: Column | str) -> Column:
+def sum_or_zero(values: str) -> Column:
     """An aggregate that sums ``values`` and gives 0 instead of null when there are none."""
-    return F.coalesce(F.sum(values), F.lit(0))
+    return F.expr(f"coalesce(sum({values}), 0)")

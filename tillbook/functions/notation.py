@@ -39,10 +39,6 @@ _CASTABLE_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?"
 _VANISHING_NUMBER = rf"[+-]?(?:0++\.?0*+|\.0++)[eE]{_INTEGER}|{_MANTISSA}[eE]-0*+\d{{5,}}"
 
 
-def _spelled(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *(?:{pattern}) *\z")
-
-
 def standard_name(header: Column) -> Column:
     """The snake_case column name of a header: ``Ship / Mode`` gives ``ship_mode``."""
     trimmed = F.regexp_replace(header, r"(?U)\A\s+|\s+\z", "")
@@ -50,64 +46,82 @@ def standard_name(header: Column) -> Column:
     return F.regexp_replace(joined, r"[^a-z0-9_]", "")
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(field: str) -> Column:
     """Whether a field is null or exactly one of the missing markers."""
-    return F.coalesce(text, F.lit("")).isin(*MISSING_MARKERS)
+    return F.expr(_is_missing(field))
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(field: str) -> Column:
     """The field unchanged, or null if it is missing."""
-    return F.when(~is_missing(text), text)
+    return F.expr(f"if({_is_missing(field)}, NULL, {field})")
 
 
-def is_integer(text: Column) -> Column:
+def is_integer(field: str) -> Column:
     """Whether a field is digits with an optional sign, however many."""
-    return _spelled(text, _INTEGER)
+    return F.expr(_spelled(field, _INTEGER))
 
 
-def is_number(text: Column) -> Column:
+def is_number(field: str) -> Column:
     """Whether a field is a number of any size, with optional point and exponent."""
-    return _spelled(text, _NUMBER)
+    return F.expr(_spelled(field, _NUMBER))
 
 
-def parse(text: Column, kind: DataType) -> Column:
+def parse(field: str, kind: DataType) -> Column:
     """A field as a date, decimal or whole number; null if it is missing or unreadable."""
-    if isinstance(kind, DateType):
-        return _parse_date(text)
-    if isinstance(kind, DecimalType):
-        return _parse_decimal(text, kind)
-    return _parse_whole_number(text, kind)
-
-
-def _parse_date(text: Column) -> Column:
-    year_first = F.regexp_replace(text, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2")
-    return F.when(_spelled(text, _DATE), year_first.try_cast("date"))
-
+    return F.expr(_parse(field, kind))
 
-def _parse_decimal(text: Column, kind: DecimalType) -> Column:
-    return F.coalesce(
-        F.when(_spelled(text, _CASTABLE_NUMBER), text.try_cast(kind)),
-        F.when(_spelled(text, _VANISHING_NUMBER), F.lit(0).cast(kind)),
-    )
 
-
-def _parse_whole_number(text: Column, kind: DataType) -> Column:
-    rounded = _parse_decimal(text, DecimalType(19, 0))
-    # Rounding left the significant digits alone exactly if there was no fraction to lose.
-    is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))
-    return F.when(is_integer(text), text.try_cast(kind)).when(is_whole, rounded.try_cast(kind))
-
-
-def _significant_digits(number: Column) -> Column:
-    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+def respell(field: str, kind: DataType) -> Column:
+    """A readable field in the one standard spelling of its value; any other as it is."""
+    return F.expr(f"coalesce(string({_parse(field, kind)}), {field})")
 
 
-def tidy_postal_code(code: Column, width: int = 1) -> Column:
+def tidy_postal_code(field: str, width: int = 1) -> Column:
     """A numeric code without decimals, zero-padded to ``width``; other text stays as it is.
 
     A missing code counts as zero. The default width strips leading zeros: ``00501.0`` gives
     ``501``. A width of 5 gives ``00501``.
     """
+    code = F.expr(field)
     digits = F.regexp_extract(F.coalesce(code, F.lit("0")), r"\A0*(\d++)(?:\.\d*)?\z", 1)
     padding = F.repeat(F.lit("0"), width - F.length(digits))
     return F.when(digits == "", code).otherwise(F.concat(padding, digits))
+
+
+def _is_missing(field: str) -> str:
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return f"coalesce({field}, '') IN ({markers})"
+
+
+def _spelled(field: str, pattern: str) -> str:
+    return rf"{field} RLIKE r'\A *(?:{pattern}) *\z'"
+
+
+def _parse(field: str, kind: DataType) -> str:
+    if isinstance(kind, DateType):
+        return _parse_date(field)
+    if isinstance(kind, DecimalType):
+        return _parse_decimal(field, kind.simpleString())
+    return _parse_whole_number(field, kind.simpleString())
+
+
+def _parse_date(field: str) -> str:
+    year_first = rf"regexp_replace({field}, r'(\d+)/(\d+)/(\d+)', '$3-$1-$2')"
+    return f"CASE WHEN {_spelled(field, _DATE)} THEN try_cast({year_first} AS date) END"
+
+
+def _parse_decimal(field: str, kind: str) -> str:
+    return f"""CASE WHEN {_spelled(field, _CASTABLE_NUMBER)} THEN try_cast({field} AS {kind})
+                    WHEN {_spelled(field, _VANISHING_NUMBER)} THEN cast(0 AS {kind}) END"""
+
+
+def _parse_whole_number(field: str, kind: str) -> str:
+    rounded = _parse_decimal(field, "decimal(19,0)")
+    # Rounding left the significant digits alone exactly if there was no fraction to lose.
+    is_whole = f"{_significant_digits(field)} = {_significant_digits(rounded)}"
+    return f"""CASE WHEN {_spelled(field, _INTEGER)} THEN try_cast({field} AS {kind})
+                    WHEN {is_whole} THEN try_cast({rounded} AS {kind}) END"""
+
+
+def _significant_digits(number: str) -> str:
+    return rf"btrim(regexp_replace(string({number}), r'[eE].*|\D', ''), '0')"

@@ -15,7 +15,7 @@ def customer_behaviour(lines: DataFrame) -> DataFrame:
     return customers.agg(
         F.count_distinct("order_id").alias("orders"),
         sum_or_zero("sales").alias("revenue"),
-        F.zeroifnull(ratio(F.sum("discount"), F.count("discount"))).alias("avg_discount"),
+        F.zeroifnull(ratio("sum(discount)", "count(discount)")).alias("avg_discount"),
     )
 
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.exact import ratio, sum_or_zero
+from tillbook.functions.exact import sum_or_zero
 from tillbook.functions.line import month_start
 from tillbook.sources.storage import materialize
 
@@ -38,7 +38,7 @@ def forecast_year(lines: DataFrame, start: date) -> DataFrame:
         monthly.groupBy(*SERIES)
         .agg(
             F.min(offset).alias("first_offset"),
-            F.zeroifnull(ratio(F.sum("usual"), F.lit(float(history.sum())))).alias("share"),
+            F.zeroifnull(F.try_divide(F.sum("usual"), F.lit(history.sum()))).alias("share"),
             F.map_from_entries(
                 F.collect_list(F.when(offset.between(-12, 11), F.struct(offset, revenue)))
             ).alias("two_years"),

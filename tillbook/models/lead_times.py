@@ -43,7 +43,7 @@ def train(lines: DataFrame) -> DataFrame:
 def score(model: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``predicted_days``, from the most specific level that knows the line; 0 if none does."""
     scored = lines
-    for level, (keys, _) in LEVELS.items():
+    for level, keys in LEVELS.items():
         known = model.where(F.col("level") == level).select(*keys, F.col("days").alias(level))
         if keys:
             scored = join_groups(scored, known, keys, "left")

@@ -23,7 +23,7 @@ def discount_margin_fit(lines: DataFrame) -> DataFrame:
         & (F.abs("profit") <= F.col("sales") * MARGIN_LIMIT)
     )
     # Whole cents are exact as doubles, so equal margins come out as equal doubles.
-    margin, discount = ratio(F.col("profit") * 100, F.col("sales") * 100), F.col("discount")
+    margin, discount = ratio("profit * 100", "sales * 100"), F.col("discount")
     moments = (
         usable.select(*GOODS_GROUP, margin.alias("y"), discount.cast("double").alias("x"))
         .groupBy(*GOODS_GROUP)
@@ -36,9 +36,9 @@ def discount_margin_fit(lines: DataFrame) -> DataFrame:
             F.covar_pop("x", "y").alias("covariance"),
         )
     )
-    r_squared = ratio(F.col("covariance") ** 2, F.col("var_x") * F.col("var_y"))
+    r_squared = ratio("covariance * covariance", "var_x * var_y")
     covariance = F.when(r_squared > _NO_CORRELATION, F.col("covariance")).otherwise(0.0)
-    slope = ratio(covariance, F.col("var_x"))
+    slope = F.try_divide(covariance, "var_x")
     intercept = F.col("mean_y") - slope * F.col("mean_x")
     return moments.select(
         *GOODS_GROUP,
@@ -46,5 +46,5 @@ def discount_margin_fit(lines: DataFrame) -> DataFrame:
         intercept.alias("intercept"),
         slope.alias("slope"),
         r_squared.alias("r_squared"),
-        F.when(slope < 0, ratio(-intercept, slope)).alias("break_even_discount"),
+        F.when(slope < 0, F.try_divide(-intercept, slope)).alias("break_even_discount"),
     )

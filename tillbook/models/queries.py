@@ -5,6 +5,7 @@ Models and their scores against the baseline are saved under ``output``.
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +39,8 @@ def predict_loss_lines(
     sales = order_lines(spark, data_dir).where(F.col("sales") > 0)
     sales = _distinct_lines(sales, "category", "sub_category", "discount", "profit")
     past, future = _past_and_future(sales, cut_off)
-    model = losses.train(past)
-    model.write().overwrite().save(f"{output}/model")
-    scored = losses.score(model, future)
+    losses.train(past).write().overwrite().save(f"{output}/model")
+    scored = losses.score(PipelineModel.load(f"{output}/model"), future)
     save_report(spark, output, "accuracy", losses.evaluate(scored, past))
     return scored.select("row_id", "loss_probability", losses.is_loss())
 

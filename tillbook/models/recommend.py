@@ -98,7 +98,7 @@ def _popularity(purchases: DataFrame) -> DataFrame:
         running={"sales_rank": F.lit(1)},
         total={"all_purchases": "buyers"},
     )
-    prior = ratio(F.col("buyers"), F.col("all_purchases")) * POPULARITY_WEIGHT
+    prior = ratio("buyers", "all_purchases") * POPULARITY_WEIGHT
     return ranked.select("product_id", "sales_rank", prior.cast(_VOTE).alias("prior"))
 
 
@@ -118,7 +118,7 @@ def _neighbours(purchases: DataFrame) -> DataFrame:
         .count()
     )
     product = Window.partitionBy("product_id")
-    vote = ratio(F.col("count"), F.sum("count").over(product) + SHRINKAGE)
+    vote = F.col("count") / (F.sum("count").over(product) + SHRINKAGE)
     closeness = F.row_number().over(product.orderBy(F.desc("count"), "neighbour"))
     return (
         sightings.withColumns({"vote": F.floor(vote, 8).cast(_VOTE), "closeness": closeness})

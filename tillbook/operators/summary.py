@@ -11,16 +11,27 @@ along with the input columns behind them.
   groups, because the lines of one order may disagree on any attribute.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.exact import percent, quotient, sum_or_zero
-from tillbook.functions.line import ship_days
-
-COUNTS = ("lines", "loss_lines", "discount_lines", "ship_days_lines")
-SUMS = ("revenue", "profit", "units", "discount_sum", "ship_days_sum")
+from tillbook.functions.exact import percent, quotient
+
+# What one line contributes to each additive measure. No lines give a count of 0 and a null sum.
+COUNTS = {
+    "lines": "1",
+    "loss_lines": "int(profit < 0)",
+    "discount_lines": "int(discount IS NOT NULL)",
+    "ship_days_lines": "int(datediff(ship_date, order_date) IS NOT NULL)",
+}
+SUMS = {
+    "revenue": "sales",
+    "profit": "profit",
+    "units": "quantity",
+    "discount_sum": "discount",
+    "ship_days_sum": "datediff(ship_date, order_date)",
+}
 DISTINCT_IDS = {"orders": "order_id", "customers": "customer_id"}
 
 Key = Column | str
@@ -84,44 +95,38 @@ def per_level(groups: DataFrame, levels: Levels) -> DataFrame:
 
     def where_used(key: str) -> Column:
         users = [level for level, keys in levels.items() if key in keys]
-        return F.when(F.col("level").isin(users), F.col(key))
+        return F.expr(f"if(level IN ({_quoted(users)}), {key}, NULL)")
 
-    repeated = groups.withColumn("level", F.explode(F.lit(list(levels))))
+    repeated = groups.withColumn("level", F.expr(f"explode(array({_quoted(levels)}))"))
     return repeated.withColumns({key: where_used(key) for key in _keys_of(levels)})
 
 
 def _contributions(lines: DataFrame, keys: Sequence[Key]) -> DataFrame:
-    return lines.select(
-        *keys,
-        F.lit(1).alias("lines"),
-        (F.col("profit") < 0).cast("int").alias("loss_lines"),
-        F.col("sales").alias("revenue"),
-        "profit",
-        F.col("quantity").alias("units"),
-        F.col("discount").alias("discount_sum"),
-        F.isnotnull("discount").cast("int").alias("discount_lines"),
-        ship_days().alias("ship_days_sum"),
-        ship_days().isNotNull().cast("int").alias("ship_days_lines"),
-    )
+    shares = [F.expr(f"{share} AS {name}") for name, share in (COUNTS | SUMS).items()]
+    return lines.select(*keys, *shares)
 
 
 def _add_up(parts: DataFrame, keys: Sequence[Key], distinct: Sequence[str] = ()) -> DataFrame:
     return parts.groupBy(*keys).agg(
-        *[sum_or_zero(name).alias(name) for name in (*COUNTS, *distinct)],
-        *[F.sum(name).alias(name) for name in SUMS],
+        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*COUNTS, *distinct)],
+        *[F.expr(f"sum({name}) AS {name}") for name in SUMS],
     )
 
 
 def _with_ratios(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
-            "profit_margin_pct": percent(F.col("profit"), F.col("revenue")),
-            "avg_discount_pct": percent(F.col("discount_sum"), F.col("discount_lines")),
-            "avg_ship_days": quotient(F.col("ship_days_sum"), F.col("ship_days_lines"), 1),
+            "profit_margin_pct": percent("profit", "revenue"),
+            "avg_discount_pct": percent("discount_sum", "discount_lines"),
+            "avg_ship_days": quotient("ship_days_sum", "ship_days_lines", 1),
         }
     )
 
 
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f"'{name}'" for name in names)
+
+
 def _keys_of(levels: Levels) -> list[str]:
     return list(dict.fromkeys(key for keys in levels.values() for key in keys))
 

@@ -14,4 +14,4 @@ def plain_sql(name: str) -> str:
     """The text of ``package/statement``, with each ``{{ package/statement }}`` filled in."""
     package, statement = name.split("/")
     text = files("tillbook").joinpath(package, "sql", f"{statement}.sql").read_text("utf-8")
-    return _INCLUDE.sub(lambda include: plain_sql(include.group(1)), text)
+    return _INCLUDE.sub(lambda include: plain_sql(include.group(1)), text).strip()

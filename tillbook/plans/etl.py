@@ -19,16 +19,19 @@ from tillbook.sources.tables import as_doubles
 
 @dataclass(frozen=True)
 class Paths:
-    """Where the stages hand over their results. Reports and rejected files go under ``home``."""
+    """Where the stages hand over their results. Reports and rejected files lie beside them."""
 
     home: str
-    extract: str
-    table: str
 
-    @classmethod
-    def under(cls, home: str) -> "Paths":
-        """The usual layout, with everything in one folder."""
-        return cls(home, f"{home}/cleaned", f"{home}/sales")
+    @property
+    def extract(self) -> str:
+        """The cleaned CSV extract, which BI tools read too."""
+        return f"{self.home}/cleaned"
+
+    @property
+    def table(self) -> str:
+        """The warehouse table."""
+        return f"{self.home}/sales"
 
 
 @dataclass(frozen=True)

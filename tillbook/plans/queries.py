@@ -26,7 +26,7 @@ DEEP_DISCOUNTS_SINCE_2021 = MappingProxyType({"from_year": 2021, "min_discount":
 
 
 def _paths(spark: SparkSession, output: str | None) -> etl.Paths:
-    return etl.Paths.under(output or run_folder(spark, "warehouse"))
+    return etl.Paths(output or run_folder(spark, "warehouse"))
 
 
 def _write_extract(spark: SparkSession, data_dir: str, output: str | None) -> etl.Paths:
@@ -72,7 +72,7 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None
     landing = f"{paths.home}/raw"
     extracts.write_raw_csv(read_table(spark, data_dir, "raw_order_lines"), landing)
     etl.refresh(spark, landing, paths)
-    days = F.col("order_to_ship_days")
+    mean_days = quotient("sum(order_to_ship_days)", "count(order_to_ship_days)", 1)
     months = warehouse.read_warehouse(spark, paths.table).groupBy("order_year", "order_month")
     return as_doubles(
         months.agg(
@@ -81,8 +81,8 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None
             F.sum("sales").alias("revenue"),
             F.sum("profit").alias("profit"),
             F.sum("quantity").alias("units"),
-            quotient(F.sum(days), F.count(days), 1).alias("avg_ship_days"),
-            F.count_if(checks.is_out_of_range(F.col("profit_margin"))).alias("margin_violations"),
+            mean_days.alias("avg_ship_days"),
+            F.count_if(checks.is_out_of_range("profit_margin")).alias("margin_violations"),
         )
     )
 

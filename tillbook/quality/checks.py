@@ -40,17 +40,17 @@ class CheckResult(NamedTuple):
     detail: str
 
 
-def blank_conditions(lines: DataFrame) -> dict[str, Column]:
-    """For each critical column that ``lines`` has, whether it is null or empty text."""
+def blank_conditions(lines: DataFrame) -> dict[str, str]:
+    """For each critical column that ``lines`` has, SQL for whether it is null or empty text."""
     kinds = dict(lines.dtypes)
     return {
-        name: F.coalesce(name, F.lit("")) == "" if kinds[name] == "string" else F.isnull(name)
+        name: f"coalesce({name}, '') = ''" if kinds[name] == "string" else f"{name} IS NULL"
         for name in CRITICAL_COLUMNS
         if name in kinds
     }
 
 
-def is_out_of_range(margin: Column) -> Column:
+def is_out_of_range(margin: Column | str) -> Column:
     """Whether a margin lies beyond the limit. The limit itself passes."""
     return F.abs(margin) > MARGIN_LIMIT
 
@@ -58,26 +58,24 @@ def is_out_of_range(margin: Column) -> Column:
 def blanks_by_column(lines: DataFrame) -> DataFrame:
     """Per critical column, the lines on which it is blank and the revenue that they carry."""
     findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(blank).alias("violations"),
-            (F.count_if(blank) == 0).alias("passed"),
-            sum_or_zero(F.when(blank, F.col("sales"))).alias("revenue_affected"),
-        )
+        f"""struct('{name}' AS column_name,
+                   count_if({blank}) AS violations,
+                   count_if({blank}) = 0 AS passed,
+                   coalesce(sum(sales) FILTER (WHERE {blank}), 0) AS revenue_affected)"""
         for name, blank in blank_conditions(lines).items()
     ]
-    return lines.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return lines.agg(F.array(*map(F.expr, findings)).alias("findings")).select(F.inline("findings"))
 
 
 def margin_range(lines: DataFrame) -> DataFrame:
     """One row on the margins of ``lines``: how many there are, how many offend, and their range."""
-    return lines.select(profit_margin().alias("margin")).agg(*_margin_figures(F.col("margin")))
+    return lines.select(profit_margin().alias("margin")).agg(*_margin_figures())
 
 
 def margin_offenders(lines: DataFrame) -> DataFrame:
     """The lines whose ``profit_margin`` is out of range."""
     with_margin = lines.withColumn("profit_margin", profit_margin())
-    return with_margin.where(is_out_of_range(F.col("profit_margin")))
+    return with_margin.where(is_out_of_range("profit_margin"))
 
 
 def check_row_count(extract_rows: int, table_rows: int) -> CheckResult:
@@ -97,12 +95,13 @@ def run_all(extract: DataFrame, table: DataFrame) -> list[CheckResult]:
     """All four checks, whether or not some fail, from one scan of the extract."""
     has_margin = "profit_margin" in extract.columns
     margin = (F.col("profit_margin") if has_margin else F.lit(None)).try_cast("decimal(24,4)")
-    blanks = [F.count_if(blank).alias(name) for name, blank in blank_conditions(extract).items()]
-    found = extract.agg(
+    blanks = [f"count_if({blank}) AS {name}" for name, blank in blank_conditions(extract).items()]
+    figures = extract.withColumn("margin", margin).agg(
         F.count("*").alias("rows"),
-        F.struct(*blanks).alias("blanks"),
-        F.struct(*_margin_figures(margin)).alias("margins"),
-    ).first()
+        F.struct(*map(F.expr, blanks)).alias("blanks"),
+        F.struct(*_margin_figures()).alias("margins"),
+    )
+    found = figures.first()
     return [
         _check_not_null(found.blanks.asDict()),
         _check_margin_range(found.margins),
@@ -111,15 +110,15 @@ def run_all(extract: DataFrame, table: DataFrame) -> list[CheckResult]:
     ]
 
 
-def _margin_figures(margin: Column) -> list[Column]:
-    violations = F.count_if(is_out_of_range(margin))
+def _margin_figures() -> list[Column]:
+    violations = F.count_if(is_out_of_range("margin"))
     return [
-        F.count(margin).alias("lines_checked"),
+        F.count("margin").alias("lines_checked"),
         violations.alias("violations"),
         (violations == 0).alias("passed"),
-        F.min(margin).alias("min_margin"),
-        F.max(margin).alias("max_margin"),
-        quotient(F.sum(margin), F.count(margin), 4, half_even=True).alias("mean_margin"),
+        F.min("margin").alias("min_margin"),
+        F.max("margin").alias("max_margin"),
+        quotient("sum(margin)", "count(margin)", 4, half_even=True).alias("mean_margin"),
     ]
 
 

@@ -50,16 +50,15 @@ def summary_statistics(lines: DataFrame) -> DataFrame:
     ).unpivot([], None, "measure", "value")
     histogram = ranked_histogram(values, ["measure"])
 
-    value, frequency = F.col("value"), F.col("frequency")
-    count, total = F.sum(frequency), F.sum(value * frequency)
+    count, total = "sum(frequency)", "sum(value * frequency)"
     # Squares are taken around the mean, where they lose no digits. There are five means.
-    means = histogram.groupBy("measure").agg(ratio(total, count).alias("mean"))
-    squares = F.sum((value - F.col("mean")) ** 2 * frequency)
-    ordinal = {
-        "std": F.sqrt(ratio(squares, count - 1)).cast("decimal(32,12)"),
-        "min_value": F.min(value),
+    means = histogram.groupBy("measure").agg(ratio(total, count).alias("centre"))
+    variance = ratio("sum(pow(value - centre, 2) * frequency)", f"{count} - 1")
+    unrounded = {
+        "std": F.sqrt(variance).cast("decimal(32,12)"),
+        "min_value": F.min("value"),
         **{name: interpolated_percentile(pct) for name, pct in QUARTILES.items()},
-        "max_value": F.max(value),
+        "max_value": F.max("value"),
     }
     names = small_table(lines.sparkSession, zip(measures), struct_of(measure=TEXT))
     return (
@@ -67,9 +66,9 @@ def summary_statistics(lines: DataFrame) -> DataFrame:
         .unionByName(names, allowMissingColumns=True)
         .groupBy("measure")
         .agg(
-            sum_or_zero(frequency).alias("value_count"),
+            sum_or_zero("frequency").alias("value_count"),
             quotient(total, count, 3, half_even=True).alias("mean"),
-            *[F.bround(figure, 3).alias(name) for name, figure in ordinal.items()],
+            *[F.bround(figure, 3).alias(name) for name, figure in unrounded.items()],
         )
     )
 

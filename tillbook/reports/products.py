@@ -29,7 +29,7 @@ def subcategory_rank_in_category(lines: DataFrame) -> DataFrame:
         "profit",
         "profit_rank",
         F.max("profit_rank").over(year_before).alias("previous_rank"),
-        percent(F.col("revenue"), F.col("category_revenue")).alias("revenue_share_pct"),
+        percent("revenue", "category_revenue").alias("revenue_share_pct"),
     )
 
 
@@ -64,7 +64,7 @@ def high_revenue_loss_products(lines: DataFrame) -> DataFrame:
         "profit",
         "profit_margin_pct",
         "avg_discount_pct",
-        percent(F.col("peer_discounts"), F.col("peer_lines")).alias("category_discount_pct"),
+        percent("peer_discounts", "peer_lines").alias("category_discount_pct"),
         "loss_lines",
     )
 
@@ -91,8 +91,8 @@ def product_unit_prices(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("units").alias("units"),
     )
     peers = Window.partitionBy(*GOODS_GROUP)
-    own_level = ratio(F.col("revenue"), F.col("units"))
-    peer_level = ratio(F.sum("revenue").over(peers), F.sum("units").over(peers))
+    own_level = ratio("revenue", "units")
+    peer_level = F.sum("revenue").over(peers).cast("double") / F.sum("units").over(peers)
     return catalog.join(per_product, "product_id", "left").select(
         "product_id",
         *GOODS_GROUP,
@@ -101,5 +101,5 @@ def product_unit_prices(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         "median_unit_revenue",
         "max_unit_revenue",
         own_level.alias("avg_unit_revenue"),
-        ratio(own_level, peer_level).alias("price_index"),
+        (own_level / peer_level).alias("price_index"),
     )

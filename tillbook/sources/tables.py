@@ -30,4 +30,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Turn exact decimals into doubles, as the last step before a chart or a notebook."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return rows.withColumns({name: F.expr(f"double(`{name}`)") for name in decimals})

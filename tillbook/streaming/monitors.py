@@ -60,12 +60,12 @@ class QualityMonitor(AggregatingJob):
     output_mode = "complete"
 
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        blank_cells = sum(blank.cast("int") for blank in blank_conditions(arrivals).values())
+        blank_cells = " + ".join(f"int({blank})" for blank in blank_conditions(arrivals).values())
         return (
             arrivals.groupBy("load_date")
             .agg(
                 F.count("*").alias("rows_checked"),
-                F.sum(blank_cells).alias("not_null"),
+                F.sum(F.expr(blank_cells)).alias("not_null"),
                 F.count_if(is_out_of_range(profit_margin())).alias("margin_range"),
             )
             .unpivot(["load_date", "rows_checked"], None, "check_name", "violations")
