@@ -70,7 +70,7 @@ def ends_inside_quotes(text: Column) -> Column:
 def fields(record: Column) -> Column:
     """The fields of a record, unquoted but not trimmed."""
     as_written = F.regexp_extract_all(
-        F.concat(record, F.lit(",")), F.lit(rf"((?:{_QUOTED})?+[^,]*+),"), 1
+        F.concat(F.lit(","), record), F.lit(rf",((?:{_QUOTED})?+[^,]*+)"), 1
     )
     unquoted = F.transform(as_written, _unquote)
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))

@@ -111,8 +111,9 @@ def _parse_date(field: str) -> str:
 
 
 def _parse_decimal(field: str, kind: str) -> str:
-    return f"""CASE WHEN {_spelled(field, _CASTABLE_NUMBER)} THEN try_cast({field} AS {kind})
-                    WHEN {_spelled(field, _VANISHING_NUMBER)} THEN cast(0 AS {kind}) END"""
+    ordinary = f"CASE WHEN {_spelled(field, _CASTABLE_NUMBER)} THEN try_cast({field} AS {kind}) END"
+    vanishing = f"CASE WHEN {_spelled(field, _VANISHING_NUMBER)} THEN cast(0 AS {kind}) END"
+    return f"coalesce({ordinary}, {vanishing})"
 
 
 def _parse_whole_number(field: str, kind: str) -> str:
