@@ -45,7 +45,8 @@ POOLS = {
     "discount": ["0", "0.1", "0.2", "0.2999", "0.3", "1.5", "-0.05", None],
     "profit": ["0.01", "0.03", "0.00", "1.05", "-1.05", "210.01", "-0.25", "-300.00", None],
 }
-RAW_NUMBERS = ["1.5", "1.50", "+15e-1", " 2 ", "2.0", ".005", "-0.005", "0", "1e30", "tbd", "$3", " "]
+RAW_NUMBERS = ["1.5", "1.50", "+15e-1", " 2 ", "2.0", ".005", "-0.005", "0"]
+RAW_NUMBERS += ["1e30", "tbd", "$3", " ", "4\r"]
 RAW_DATES = ["1/5/2021", "01/05/2021", " 2021-01-05", "02/30/2021", "1/5/21", "12/31/2019", "soon"]
 RAW_POOLS = {
     **dict.fromkeys(["row_id", "sales", "quantity", "discount", "profit"], RAW_NUMBERS),
@@ -69,7 +70,7 @@ def awkward_tables(seed):
             for n, name in enumerate(["Ada Quill", "  Bo  van Reed ", "Cher", " ", *TEXTS[2:]])
         ],
         "product_catalog": [
-            {"product_id": f"P-{n}", "product_name": "Saw", "category": "Tools", "sub_category": sub}
+            {"product_id": f"P-{n}", "product_name": "", "category": "Tools", "sub_category": sub}
             for n, sub in zip([0, 1, 2, 3, 99], ["Saws"] * 3 + ["Lamps", "Unsold"], strict=True)
         ],
         "subcategory_terms": [
@@ -89,7 +90,7 @@ def awkward_tables(seed):
             {"ship_mode": "Bike", "weight": 1.0, "min_days": 0, "max_days": 0},
         ],
         "territories": [
-            {"state": "Upland", "region": "North", "country": "Nowhere", "cities": ["Ashby", "Elm"]},
+            {"state": "Upland", "region": "North", "country": "Nowhere", "cities": ["Ash", "Elm"]},
             {"state": "Lowland", "region": "South", "country": "Nowhere", "cities": None},
         ],
     }
@@ -119,8 +120,9 @@ def _updates(rng, order_lines):
     rows = []
     for update_id in rng.sample(range(1_000), 150):
         row_id = rng.choice([4] * 15 + [900, *range(20), *range(1_000, 1_010)])
-        fresh, before = _line(rng, row_id), known.get(row_id)
-        changed = rng.choice([fresh, before or fresh, (before or fresh) | {"sales": fresh["sales"]}])
+        fresh = _line(rng, row_id)
+        before = known.get(row_id, fresh)
+        changed = rng.choice([fresh, before, before | {"sales": fresh["sales"]}])
         known[row_id] = changed
         # Clocks in some zones skip the first hour of 12 March 2023.
         changed_at = datetime(2023, 3, rng.choice([5, 6, 12]), rng.choice([0, 23]), 30)
@@ -135,7 +137,8 @@ def _raw_rows(rng, count):
         return rng.choice(RAW_MISSING if rng.random() < 0.05 else (POOLS | RAW_POOLS)[name])
 
     rows = [{name: text(name) for name in ORDER_COLUMNS} for _ in range(count)]
-    respelled = [rows[0] | {name: text(name)} for name in rng.choices(list(RAW_POOLS), k=count // 2)]
+    reworded = rng.choices(list(RAW_POOLS), k=count // 2)
+    respelled = [rows[0] | {name: text(name)} for name in reworded]
     return rows + respelled + rng.choices(rows, k=count // 4) + [dict.fromkeys(ORDER_COLUMNS)] * 2
 
 

@@ -39,7 +39,7 @@ def test_files_in_a_table_are_cut_at_record_ends(spark):
 
 
 @pytest.mark.parametrize("records_per_part", [1, 7])
-def test_large_files_are_read_in_blocks_without_splitting_a_record(spark, tmp_path, records_per_part):
+def test_large_files_are_read_in_blocks_with_records_intact(spark, tmp_path, records_per_part):
     rng = random.Random(13)
     texts = {"utf-8": 3_000, "utf-8-sig": 3_000, "latin-1": 3_000, "cp1252": 20}
     texts = {encoding: garbled_text(rng, tokens) for encoding, tokens in texts.items()}

@@ -73,7 +73,9 @@ def test_dominant_keys_miss_nothing_and_invent_nothing(spark, data_dir):
     table = duck(data_dir, "SELECT customer_id, product_id, postal_code FROM order_lines")
     total = table.num_rows
     exact = Counter(
-        (name, value) for name in table.column_names for value in table[name].drop_null().to_pylist()
+        (name, value)
+        for name in table.column_names
+        for value in table[name].drop_null().to_pylist()
     )
     found = {row[:2]: row[2:] for row in tuples(approx_dominant_keys(spark, data_dir))}
     assert found.keys() >= {key for key, count in exact.items() if count >= 0.005 * total}

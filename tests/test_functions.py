@@ -65,12 +65,14 @@ def test_amounts(spark):
     readable |= {"0e99": "0", "1e-999999999": "0", "9999999999999999.99": "9999999999999999.99"}
     unreadable = ["9999999999999999.995", "1e2147483647", "$1", "1,5", "1 5", "1\n", "Infinity"]
     unreadable += [".", "-", "1e", "1d", "١٢", " ", None]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert applied(spark, notation.parse("text", MONEY), expected) == expected
 
 
 def test_whole_numbers(spark):
-    readable = {" +07 ": 7, "2.0": 2, "-0.0": 0, "1.5e1": 15, "1200e-2": 12, f"{2**63 - 1}.0": 2**63 - 1}
+    readable = {" +07 ": 7, "2.0": 2, "-0.0": 0, "1.5e1": 15, "1200e-2": 12}
+    readable[f"{2**63 - 1}.0"] = 2**63 - 1
     unreadable = ["2.5", "0.1", "2." + "0" * 40 + "1", "15e-1", str(2**63), "1e19", "1e-99999"]
     expected = readable | dict.fromkeys(unreadable)
     assert applied(spark, notation.parse("text", LongType()), expected) == expected

@@ -103,7 +103,8 @@ def test_each_check_can_pass_and_can_fail(spark, paths):
     etl.require_passed(etl.check_load(spark, paths))
     assert report(paths.home, "checks")["passed"] == 4
 
-    faulty = with_derived_columns(lines(spark, {"profit": "105.01", "region": "", "quantity": None}))
+    faulty = lines(spark, {"profit": "105.01", "region": "", "quantity": None})
+    faulty = with_derived_columns(faulty)
     extracts.write_csv(faulty.drop("order_quarter", "segment"), paths.extract)
     results = etl.check_load(spark, paths)
     expected = {"not_null": 2, "margin_range": 1, "row_count": 2, "required_columns": 1}
@@ -183,7 +184,9 @@ def test_a_quarantine_run_that_loses_rows_fails(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("hashes_collide", [False, True])
-def test_the_star_joins_back_to_the_lines(spark, awkward_dir, tmp_path, monkeypatch, hashes_collide):
+def test_the_star_joins_back_to_the_lines(
+    spark, awkward_dir, tmp_path, monkeypatch, hashes_collide
+):
     if hashes_collide:
         monkeypatch.setattr(star, "row_hash", lambda columns: F.xxhash64(*columns) % 5)
     original = order_lines(spark, awkward_dir)

@@ -6,7 +6,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.support import (
     assert_same_rows,
@@ -30,7 +29,8 @@ def other_future_dir(awkward_dir, tmp_path_factory):
     for row in rows:
         if row["order_date"] and row["order_date"] >= queries.CUT_OFF:
             row["sales"] = row["sales"] and row["sales"] * 2
-            row |= {"profit": -1, "ship_date": row["order_date"] + timedelta(30), "product_id": "new"}
+            row["ship_date"] = row["order_date"] + timedelta(30)
+            row |= {"profit": -1, "product_id": "new"}
     return write_tables(tmp_path_factory.mktemp("other-future"), order_lines=rows)
 
 
@@ -39,7 +39,7 @@ def other_future_dir(awkward_dir, tmp_path_factory):
     [
         (queries.predict_loss_lines, ["row_id", "loss_probability"]),
         (queries.predict_ship_days, ["row_id", "predicted_days"]),
-        (queries.forecast_monthly_revenue, ["region", "category", "month_start", "forecast_revenue"]),
+        (queries.forecast_monthly_revenue, [*forecast.SERIES, "month_start", "forecast_revenue"]),
         (queries.recommend_products, ["customer_id", "position", "product_id", "score"]),
     ],
 )
@@ -64,7 +64,8 @@ def test_later_outcomes_never_change_a_prediction(
 )
 def test_nothing_to_learn_from_is_no_error(spark, tmp_path, query, rows):
     only_later = [line(order_date=date(2022, 6, 1), ship_date=date(2022, 6, 3), customer_id=None)]
-    assert len(query(spark, write_tables(tmp_path, order_lines=only_later)).dropna().collect()) == rows
+    result = query(spark, write_tables(tmp_path, order_lines=only_later))
+    assert len(result.dropna().collect()) == rows
 
 
 def test_loss_probabilities_beat_the_loss_share(spark, small_dir, tmp_path):
@@ -80,14 +81,14 @@ def test_loss_probabilities_beat_the_loss_share(spark, small_dir, tmp_path):
     assert list(report(tmp_path, "accuracy").values()) == pytest.approx([error, baseline])
 
     unseen = lines(spark, {"discount": "0"}, {"discount": "0.8"}).drop("profit")
-    saved = PipelineModel.load(f"{tmp_path}/model")
-    full_price, marked_down = column(losses.score(saved, unseen), "loss_probability")
+    full_price, marked_down = column(losses.score(unseen, f"{tmp_path}/model"), "loss_probability")
     assert 0 < full_price < marked_down < 1
 
 
 def test_ship_day_estimates_beat_the_mean(spark, small_dir, tmp_path):
     known = queries.predict_ship_days(spark, small_dir, str(tmp_path)).dropna().toPandas()
-    training = f"(SELECT DISTINCT * FROM order_lines) WHERE ship_date >= order_date AND NOT {FUTURE}"
+    shipped = "(SELECT DISTINCT * FROM order_lines) WHERE ship_date >= order_date"
+    training = f"{shipped} AND NOT {FUTURE}"
     ((mean,),) = tuples(duck(small_dir, f"SELECT avg(ship_date - order_date) FROM {training}"))
     error = np.mean(abs(known.predicted_days - known.actual_days))
     baseline = np.mean(abs(mean - known.actual_days))
@@ -99,9 +100,10 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_dir, tmp_path):
     year = queries.forecast_monthly_revenue(spark, medium_dir, str(tmp_path))
     happened = f"""
         SELECT region, category, make_date(2022, n, 1),
-               coalesce(sum(sales) FILTER (year(order_date) = 2022 AND month(order_date) = n), 0)::DOUBLE,
-               coalesce(sum(sales) FILTER (year(order_date) = 2021 AND month(order_date) = n), 0)::DOUBLE
-        FROM order_lines, range(1, 13) AS months(n)
+               coalesce(sum(sales) FILTER (month = make_date(2022, n, 1)), 0)::DOUBLE,
+               coalesce(sum(sales) FILTER (month = make_date(2021, n, 1)), 0)::DOUBLE
+        FROM (SELECT *, date_trunc('month', order_date) AS month FROM order_lines),
+             range(1, 13) AS months(n)
         GROUP BY 1, 2, n HAVING bool_or(NOT {FUTURE})"""
     assert_same_rows(tuples(year.drop("forecast_revenue")), tuples(duck(medium_dir, happened)))
 
@@ -130,7 +132,8 @@ def test_the_forecast_continues_a_trend_and_shrugs_off_one_freak_month(spark):
 
 @pytest.mark.parametrize("data", ["tiny_dir", "medium_dir"])
 def test_clusters_are_tight_and_their_centres_are_saved(spark, request, tmp_path, data):
-    found = queries.cluster_customers(spark, request.getfixturevalue(data), str(tmp_path)).toPandas()
+    data_dir = request.getfixturevalue(data)
+    found = queries.cluster_customers(spark, data_dir, str(tmp_path)).toPandas()
     points = np.c_[np.log1p(found.orders), np.log1p(found.revenue.clip(0)), found.avg_discount]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(found.cluster) == set(range(5))
@@ -160,7 +163,8 @@ def test_recommendations_are_new_complete_and_better_than_best_sellers(
     buyers = Counter(product for products in bought.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     lists = defaultdict(list)
-    for customer, *entry in sorted(tuples(queries.recommend_products(spark, data_dir, str(tmp_path)))):
+    recommended = queries.recommend_products(spark, data_dir, str(tmp_path))
+    for customer, *entry in sorted(tuples(recommended)):
         lists[customer].append(entry)
     assert lists.keys() <= bought.keys()
 
@@ -183,7 +187,8 @@ def test_recommendations_are_new_complete_and_better_than_best_sellers(
 def test_the_margin_line_equals_plain_least_squares(spark, request, data):
     data_dir = request.getfixturevalue(data)
     fitted = """
-        SELECT category, sub_category, count(*), regr_intercept(y, x), regr_slope(y, x), regr_r2(y, x)
+        SELECT category, sub_category, count(*),
+               regr_intercept(y, x), regr_slope(y, x), regr_r2(y, x)
         FROM (SELECT *, profit / sales AS y, discount AS x FROM order_lines)
         WHERE sales > 0 AND x IS NOT NULL AND abs(profit) <= 1.05 * sales
         GROUP BY ALL HAVING count(DISTINCT x) > 1"""

@@ -82,13 +82,17 @@ def test_percentiles_equal_those_of_numpy(skewed):
     assert found.count() == len({key for key, _ in rows})
     for key, *figures in tuples(found):
         values = [float(value) for other, value in rows if other == key]
-        expected = [*np.percentile(values, wanted), *np.percentile(values, wanted, method="inverted_cdf")]
+        expected = [
+            *np.percentile(values, wanted),
+            *np.percentile(values, wanted, method="inverted_cdf"),
+        ]
         assert list(map(float, figures)) == pytest.approx(expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(100, 140), 40)
-    edges = [*pairwise(chain), *[(99, leaf) for leaf in range(50, 70)], (1, 2), (2, 3), (3, 1), (7, 7)]
+    star = [(99, leaf) for leaf in range(50, 70)]
+    edges = [*pairwise(chain), *star, (1, 2), (2, 3), (3, 1), (7, 7)]
     found = lowest_connected(small_table(spark, edges, struct_of(a=LongType(), b=LongType())))
     expected = dict.fromkeys(range(101, 140), 100) | dict.fromkeys([99, *range(51, 70)], 50)
     assert sorted(tuples(found)) == sorted((expected | {2: 1, 3: 1}).items())
@@ -101,5 +105,6 @@ def test_the_calendar_is_filled_for_every_key_up_to_the_end_of_the_span(spark):
     span = date_span(totals.where("key = 'a'"), "month")
     assert_same_rows(
         tuples(fill_calendar(totals, "key", "month", "month", span)),
-        [("a", jan, 5), ("a", feb, 0), ("a", mar, 0), (None, jan, 0), (None, feb, 7), (None, mar, 0)],
+        [("a", jan, 5), ("a", feb, 0), ("a", mar, 0)]
+        + [(None, jan, 0), (None, feb, 7), (None, mar, 0)],
     )

@@ -111,7 +111,8 @@ def test_a_line_that_moves_takes_its_amounts_and_its_time_along(deliver, crash_a
             update(7, 16, 1, row_id=4, order_id="outdated"),
         )
     job = deliver(OrderTotals)
-    assert sorted(tuples(job.result().select("order_id", "lines", "is_loss", "last_changed_at"))) == [
+    orders = job.result().select("order_id", "lines", "is_loss", "last_changed_at")
+    assert sorted(tuples(orders)) == [
         ("A", 1, False, datetime(2023, 1, 2)),
         ("C", 2, True, datetime(2023, 1, 7)),
         ("quiet", 1, False, datetime(2023, 1, 5)),
@@ -121,6 +122,7 @@ def test_a_line_that_moves_takes_its_amounts_and_its_time_along(deliver, crash_a
 
 def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, awkward_dir, tmp_path):
     first = sorted(tuples(queries.stream_quality_monitor(spark, awkward_dir, str(tmp_path))))
-    assert sorted(tuples(queries.stream_quality_monitor(spark, awkward_dir, str(tmp_path)))) == first
+    again = sorted(tuples(queries.stream_quality_monitor(spark, awkward_dir, str(tmp_path))))
+    assert again == first
     assert len(list(Path(tmp_path, "published").iterdir())) == 3
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)

@@ -82,7 +82,8 @@ def test_lines(spark, generated, small_dir):
     assert (sold.discount == sold.discount.round(2)).all()
     rarely_clipped = sold[sold.discount_sd.between(0.02, 0.04)]
     assert_standard_normal((rarely_clipped.discount - 0.1) / rarely_clipped.discount_sd)
-    assert_standard_normal((sold.profit / sold.sales + 0.7 * sold.discount - sold.base_margin) / 0.08)
+    full_margin = sold.profit / sold.sales + 0.7 * sold.discount
+    assert_standard_normal((full_margin - sold.base_margin) / 0.08)
 
 
 @pytest.mark.parametrize("query", [queries.generate_order_lines, queries.generate_customers])

@@ -44,7 +44,7 @@ def load_audit_log(spark: SparkSession, data_dir: str, output: str | None = None
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A recovery drill: stop the middle load before it is recorded, restart, and total the table."""
+    """A recovery drill: stop before the middle load is recorded, restart, and total the table."""
     updates, table = _updates(spark, data_dir), _table(spark, data_dir, output)
     schedule = loads.list_loads(updates)
 

@@ -1,6 +1,7 @@
 -- The whole table is rebuilt as it stood just before and just after every load.
 WITH moments AS (
-    SELECT DISTINCT load_date AS day, is_after FROM line_updates, unnest([false, true]) AS t(is_after)
+    SELECT DISTINCT load_date AS day, is_after
+    FROM line_updates, unnest([false, true]) AS sides(is_after)
 ), states AS (
     SELECT day, is_after, order_date, sales, profit
     FROM moments

@@ -8,6 +8,7 @@ from tillbook.functions.line import month_key, month_start
 from tillbook.operators.groups import first_per_group, once_per
 from tillbook.operators.ordered import slice_in_order, with_window_columns
 from tillbook.schema import ORDER_COLUMNS
+from tillbook.sources.storage import materialize
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def reconcile(lines: DataFrame, updates: DataFrame) -> DataFrame:
         .select(
             "row_id",
             F.when(F.isnull("before"), "added").otherwise("changed").alias("change_type"),
-            _changed_columns(F.col("before"), F.col("after")),
+            _changed_columns("before", "after"),
             change("sales"),
             change("profit"),
         )
@@ -40,12 +41,13 @@ def reconcile(lines: DataFrame, updates: DataFrame) -> DataFrame:
 def version_history(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every line, with its period of validity and the columns it changed.
 
-    An update that changes nothing makes no version. Lines without updates, which are most of
-    them, skip the ordered pass.
+    A copy, or an update that changes nothing, makes no version. Lines without updates, which are
+    most of them, skip the ordered pass.
     """
-    updated_ids = updates.select("row_id").distinct().withColumn("updated", F.lit(True))
-    originals = once_per(lines, "row_id").join(updated_ids, "row_id", "left")
-    entries = originals.where(F.isnotnull("updated")).unionByName(updates, allowMissingColumns=True)
+    updated = materialize(updates.select(F.col("row_id").alias("updated_id")).distinct(), "ids")
+    has_update = F.col("row_id") == F.col("updated_id")
+    originals = lines.join(updated, has_update, "left_semi")
+    entries = originals.unionByName(updates, allowMissingColumns=True)
     in_order = slice_in_order(
         entries.select("row_id", "changed_at", "update_id", _whole_line().alias("line")),
         ["row_id"],
@@ -63,10 +65,13 @@ def version_history(lines: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         "valid_to",
         F.isnull("valid_to").alias("is_current"),
-        _changed_columns(F.col("before"), F.col("line")),
+        _changed_columns("before", "line"),
     )
-    untouched = originals.where(F.isnull("updated")).select(
-        *ORDER_COLUMNS, F.lit(1).alias("version"), F.lit(True).alias("is_current")
+    untouched = (
+        once_per(lines, "row_id")
+        .join(updated, has_update, "left")
+        .where(F.isnull("updated_id"))
+        .select(*ORDER_COLUMNS, F.lit(1).alias("version"), F.lit(True).alias("is_current"))
     )
     return versions.unionByName(untouched, allowMissingColumns=True)
 
@@ -140,9 +145,12 @@ def _moves_per_load(lines: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _whole_line() -> Column:
-    return F.struct(*ORDER_COLUMNS)
+    return F.expr(f"struct({', '.join(ORDER_COLUMNS)})")
 
 
-def _changed_columns(before: Column, after: Column) -> Column:
-    differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in ORDER_COLUMNS]
-    return F.when(before.isNotNull(), F.concat_ws(",", *differing)).alias("changed_columns")
+def _changed_columns(before: str, after: str) -> Column:
+    differing = [
+        f"if({before}.{name} <=> {after}.{name}, NULL, '{name}')" for name in ORDER_COLUMNS
+    ]
+    listed = F.concat_ws(",", *map(F.expr, differing))
+    return F.when(F.isnotnull(before), listed).alias("changed_columns")

@@ -68,7 +68,7 @@ def raw_lines(parts: DataFrame) -> DataFrame:
 
     A field is null if it is missing, or if its file or a short record lacks it.
     """
-    return rules.null_missing(_records(parts).select("file_id", *_order_fields()))
+    return rules.null_missing(_usable(parts).select("file_id", _one_row_per_record()))
 
 
 def infer_column_types(parts: DataFrame) -> DataFrame:
@@ -77,9 +77,8 @@ def infer_column_types(parts: DataFrame) -> DataFrame:
     Loaders that infer types widen a column to REAL for one gap and to TEXT for one junk value.
     This shows where that would happen.
     """
-    cells = _records(parts, keep_empty=True).select(
-        "file_id", "fields", F.posexplode(F.when(F.isnull("reason"), F.col("names")))
-    )
+    records = _usable(parts).withColumn("fields", F.explode_outer("records"))
+    cells = records.select("file_id", "fields", F.posexplode("names"))
     columns = (
         cells.withColumn("value", notation.null_if_missing("get(fields, pos)"))
         .groupBy("file_id", (F.col("pos") + 1).alias("position"), F.col("col").alias("column_name"))
@@ -112,24 +111,26 @@ def clean_separately(parts: DataFrame) -> DataFrame:
     A rule about a column that the file lacks is skipped. Unknown columns count when rows are
     compared, and come out in ``extra_fields`` as ``name=value`` pairs joined by semicolons.
     """
+    files = _usable(parts, required=MONEY_COLUMNS).withColumns(
+        {
+            "absent": F.array_except(_known_names(), "names"),
+            "unknown": F.array_except("names", _known_names()),
+        }
+    )
+    extras = "transform(unknown, n -> get(fields, int(array_position(names, n)) - 1)) AS extras"
+    rows = files.select("file_id", "absent", "unknown", _one_row_per_record(extras))
 
-    def extra_field(name: Column) -> Column:
-        place = F.array_position("names", name).cast("int")
-        value = F.try_element_at("fields", place)
+    def labelled(name: Column, value: Column) -> Column:
         return F.when(~value.isin(*notation.MISSING_MARKERS), F.concat(name, F.lit("="), value))
 
-    def lacks(name: str) -> Column:
-        return F.col("places")[ORDER_COLUMNS.index(name)] < 0
-
-    rows = _records(parts, required=MONEY_COLUMNS).select(
-        "file_id",
-        "places",
-        *_order_fields(),
-        F.array_compact(F.transform("unknown_names", extra_field)).alias("extras"),
-        lacks("postal_code").alias("lacks_postal_code"),
+    complete = [F.isnotnull(n) | F.array_contains("absent", n) for n in rules.ESSENTIAL_COLUMNS]
+    kept = rules.drop_exact_duplicates(
+        rules.read_fields(rows)
+        .where(reduce(and_, complete))
+        .withColumn("extras", F.array_compact(F.zip_with("unknown", "extras", labelled)))
+        .withColumn("lacks_postal_code", F.array_contains("absent", "postal_code"))
+        .drop("absent", "unknown")
     )
-    complete = reduce(and_, [F.isnotnull(name) | lacks(name) for name in rules.ESSENTIAL_COLUMNS])
-    kept = rules.drop_exact_duplicates(rules.read_fields(rows).where(complete).drop("places"))
     return (
         with_derived_columns(rules.to_typed(kept))
         .withColumn("postal_code", F.when(~F.col("lacks_postal_code"), F.col("postal_code")))
@@ -138,21 +139,18 @@ def clean_separately(parts: DataFrame) -> DataFrame:
     )
 
 
-def _records(parts: DataFrame, required: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
-    """One row per record with its ``fields``, and the ``places`` of the order columns in them."""
-    known = _known_names()
-    places = F.transform(known, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    records = F.when(F.isnull("reason"), csv_text.records(F.col("body")))
-    explode = F.explode_outer if keep_empty else F.explode
-    return (
-        with_verdict(parts, required)
-        .withColumns({"places": places, "unknown_names": F.array_except("names", known)})
-        .withColumn("fields", explode(F.transform(records, csv_text.fields)))
-    )
+def _usable(parts: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """The accepted parts, with their ``records`` as fields and the order columns' ``places``."""
+    places = F.transform(_known_names(), lambda name: F.array_position("names", name) - 1)
+    records = F.transform(csv_text.records(F.col("body")), csv_text.fields)
+    accepted = with_verdict(parts, required).where(F.isnull("reason"))
+    return accepted.withColumns({"places": places.cast("array<int>"), "records": records})
 
 
-def _order_fields() -> list[Column]:
-    return [F.expr(f"get(fields, places[{i}]) AS {name}") for i, name in enumerate(ORDER_COLUMNS)]
+def _one_row_per_record(*more: str) -> Column:
+    """A generator of the order columns, and of ``more`` expressions over a record's ``fields``."""
+    columns = [f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(ORDER_COLUMNS)]
+    return F.expr(f"inline(transform(records, fields -> struct({', '.join([*columns, *more])})))")
 
 
 def _known_names() -> Column:

@@ -23,7 +23,7 @@ def _id_and_new_columns(lines: DataFrame) -> DataFrame:
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the delivered files in a folder and read it as text rows, setting unusable ones aside."""
+    """Land the delivered files in a folder and read it as text rows; bad files are set aside."""
     output = output or run_folder(spark, "raw-scan")
     landing = scratch_folder(spark, "landing")
     deliveries.land_files(_delivered(spark, data_dir), landing)

@@ -11,7 +11,8 @@ WITH layouts AS (
 ), records AS (
     {{ cleaning/file_records }}
 ), raw AS (
-    SELECT COLUMNS(* EXCLUDE (record))::VARCHAR FROM records LEFT JOIN extras USING (file_id, record)
+    SELECT COLUMNS(* EXCLUDE (record))::VARCHAR
+    FROM records LEFT JOIN extras USING (file_id, record)
 ), typed AS (
     SELECT * EXCLUDE (names) REPLACE (
                file_id::BIGINT AS file_id,

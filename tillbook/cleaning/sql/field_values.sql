@@ -12,7 +12,8 @@ SELECT COLUMNS(lambda name: name NOT LIKE '%_text'),
        try_strptime(ship_date_text, ['%m/%d/%Y', '%Y-%m-%d'])::DATE AS ship_date_value,
        if(try_cast(row_id_text AS DECIMAL(38, 18)) % 1 = 0, try_cast(row_id_text AS BIGINT), NULL)
            AS row_id_value,
-       if(try_cast(quantity_text AS DECIMAL(38, 18)) % 1 = 0, try_cast(quantity_text AS BIGINT), NULL)
+       if(try_cast(quantity_text AS DECIMAL(38, 18)) % 1 = 0,
+          try_cast(quantity_text AS BIGINT), NULL)
            AS quantity_value,
        try_cast(sales_text AS DECIMAL(18, 2)) AS sales_value,
        try_cast(discount_text AS DECIMAL(9, 4)) AS discount_value,

@@ -7,7 +7,9 @@ WITH records AS (
     )
 ), fields AS (
     SELECT file_id, record, unnest(found) AS field, generate_subscripts(found, 1) AS position
-    FROM (SELECT *, regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1) AS found FROM records)
+    FROM (
+        SELECT *, regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1) AS found FROM records
+    )
 )
 SELECT file_id, record, position::INTEGER AS position,
        if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field) AS field

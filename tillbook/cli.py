@@ -83,7 +83,10 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply new loads of updates to a line table that starts from the warehouse table."""
     first_lines = read_warehouse(spark, etl.Paths(args.home).table)
     table = LineTable.open_or_create(f"{args.home}/current", first_lines)
-    return apply_loads(table, spark.read.schema(LINE_UPDATE).parquet(args.updates))
+    audit = apply_loads(table, spark.read.schema(LINE_UPDATE).parquet(args.updates))
+    if args.compact:
+        table.compact()
+    return audit
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -146,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     command(check, "home")
     command(refresh, "raw", "home")
     command(report, "home")
-    command(merge, "updates", "home")
+
+    merging = command(merge, "updates", "home")
+    merging.add_argument("--compact", action="store_true", help="rewrite the touched years now")
 
     querying = command(sql, "home")
     querying.add_argument("statement")

@@ -51,7 +51,7 @@ def frequent_sets(
     )
     paired = pairs.select(F.explode(products).alias("product_id")).distinct()
     empty_sets = (
-        baskets.items.join(F.broadcast(paired), "product_id")
+        baskets.items.join(paired, "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list("product_id")).alias("open"))
         .groupBy("open")

@@ -5,6 +5,7 @@ total instead, and each series gets its usual share of that total.
 """
 
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from tillbook.sources.storage import materialize
 SERIES = ("region", "category")
 HISTORY_MONTHS = 36
 # A series' best month counts for at most this many times its second best.
-SPIKE_LIMIT = 1.5
+SPIKE_LIMIT = Decimal("1.5")
 
 
 def forecast_year(lines: DataFrame, start: date) -> DataFrame:
@@ -33,7 +34,7 @@ def forecast_year(lines: DataFrame, start: date) -> DataFrame:
     monthly = materialize(_with_usual(monthly.agg(sum_or_zero("sales").alias("revenue"))), "months")
 
     company = dict(monthly.dropna(subset="usual").groupBy("offset").sum("usual").collect())
-    history = np.array([company.get(month, 0.0) for month in range(min(company, default=0), 0)])
+    history = np.array([company.get(n, 0) for n in range(min(company, default=0), 0)], dtype=float)
     series = (
         monthly.groupBy(*SERIES)
         .agg(
@@ -73,9 +74,9 @@ def evaluate(forecast: DataFrame) -> dict[str, float | None]:
 
 
 def _with_usual(monthly: DataFrame) -> DataFrame:
-    """Add ``usual``: a history month's revenue, without net returns and with a one-off spike cut."""
+    """Add ``usual``: a history month's revenue, at least zero and with a one-off spike cut."""
     in_history = F.col("offset").between(-HISTORY_MONTHS, -1)
-    earned = F.when(in_history, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
+    earned = F.when(in_history, F.greatest("revenue", F.lit(0)))
     best_first = (
         Window.partitionBy(*SERIES)
         .orderBy(earned.desc())

@@ -40,7 +40,7 @@ def train(lines: DataFrame) -> DataFrame:
     )
 
 
-def score(model: DataFrame, lines: DataFrame) -> DataFrame:
+def score(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_days``, from the most specific level that knows the line; 0 if none does."""
     scored = lines
     for level, keys in LEVELS.items():

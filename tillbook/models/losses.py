@@ -25,8 +25,8 @@ def is_loss() -> Column:
     return (F.col("profit") < 0).alias("is_loss")
 
 
-def train(lines: DataFrame) -> PipelineModel:
-    """Fit a logistic regression on the lines that have a profit.
+def train(lines: DataFrame, model_folder: str) -> None:
+    """Fit a logistic regression on the lines that have a profit, and save it.
 
     Lines with equal features and outcome are merged into one weighted example first. The lines are
     thus read once, and the iterations run over a table that does not grow with them.
@@ -48,11 +48,13 @@ def train(lines: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         weightCol="weight", regParam=0.3 / total_weight, standardization=False, tol=1e-4
     )
-    return PipelineModel([features, hasher, regression.fit(hasher.transform(examples))])
+    model = PipelineModel([features, hasher, regression.fit(hasher.transform(examples))])
+    model.write().overwrite().save(model_folder)
 
 
-def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
+def score(lines: DataFrame, model_folder: str) -> DataFrame:
     """Add ``loss_probability`` to lines, which need a category, sub-category and discount."""
+    model = PipelineModel.load(model_folder)
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(lines).select(*lines.columns, probability.alias("loss_probability"))
 

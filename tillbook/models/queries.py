@@ -5,7 +5,6 @@ Models and their scores against the baseline are saved under ``output``.
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +38,8 @@ def predict_loss_lines(
     sales = order_lines(spark, data_dir).where(F.col("sales") > 0)
     sales = _distinct_lines(sales, "category", "sub_category", "discount", "profit")
     past, future = _past_and_future(sales, cut_off)
-    losses.train(past).write().overwrite().save(f"{output}/model")
-    scored = losses.score(PipelineModel.load(f"{output}/model"), future)
+    losses.train(past, f"{output}/model")
+    scored = losses.score(future, f"{output}/model")
     save_report(spark, output, "accuracy", losses.evaluate(scored, past))
     return scored.select("row_id", "loss_probability", losses.is_loss())
 
@@ -52,7 +51,7 @@ def predict_ship_days(
     output = output or run_folder(spark, "lead-time-model")
     lines = _distinct_lines(order_lines(spark, data_dir), "ship_date", *lead_times.KEYS)
     past, future = _past_and_future(lines, cut_off)
-    scored = lead_times.score(save(lead_times.train(past), f"{output}/model"), future)
+    scored = lead_times.score(future, save(lead_times.train(past), f"{output}/model"))
     save_report(spark, output, "accuracy", lead_times.evaluate(scored, past))
     return scored.select("row_id", "predicted_days", lead_times.known_lead_time())
 

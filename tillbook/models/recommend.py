@@ -108,7 +108,7 @@ def _neighbours(purchases: DataFrame) -> DataFrame:
     history = Window.partitionBy("customer_id").orderBy("first_bought", shuffled_within_day)
     next_ones = [F.lead("product_id", step).over(history) for step in range(1, CONTEXT + 1)]
     forward = F.struct("product_id", "neighbour")
-    backward = F.struct(F.col("neighbour").alias("product_id"), F.col("product_id").alias("neighbour"))
+    backward = F.expr("struct(neighbour AS product_id, product_id AS neighbour)")
     sightings = (
         purchases.withColumn("next_ones", F.array(*next_ones))
         .select("product_id", F.explode("next_ones").alias("neighbour"))

@@ -24,7 +24,7 @@ def once_per(rows: DataFrame, key: str) -> DataFrame:
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on grouping keys, where null is a group and so matches null."""
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import input_files, materialize
 
 _GROUP, _SLICE, _PLACE = BOOKKEEPING = ("_group", "_slice", "_place")
 
@@ -34,7 +34,9 @@ def slice_in_order(
         .withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0))
         .drop("_source", *keys)
     )
-    return materialize(sliced, "slices").select(*[f"{_GROUP}.{key}" for key in keys], "*")
+    stored = materialize(sliced, "slices")
+    counted = stored.withMetadata(_SLICE, {"slices": len(input_files(stored))})
+    return counted.select(*[f"{_GROUP}.{key}" for key in keys], "*")
 
 
 def with_window_columns(
@@ -73,7 +75,8 @@ def with_window_columns(
             at_cut = shift(_PLACE).over(by_row).isNull()
             final[name] = F.when(at_cut, F.col(_carried(name))).otherwise(shift(value).over(by_row))
 
-    # A cut divides at most one group, so there are fewer than two of these rows per slice.
+    # A cut divides at most one group, so there are fewer than two of these rows per slice, and
+    # none to compute if everything fitted into one.
     carry = (
         sliced.groupBy(_GROUP, _SLICE)
         .agg(*[value.alias(name) for name, value in told.items()])
@@ -85,6 +88,8 @@ def with_window_columns(
         )
         .where(F.col("_slices") > 1)
     )
+    if sliced.schema[_SLICE].metadata["slices"] <= 1:
+        carry = carry.limit(0)
     joined = sliced.join(F.broadcast(carry), [_GROUP, _SLICE], "left")
     return joined.select(*sliced.columns, *[value.alias(name) for name, value in final.items()])
 

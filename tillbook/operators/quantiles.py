@@ -17,8 +17,8 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str], **sums: Column | str)
     """One row per group and distinct non-null ``value``.
 
     ``frequency`` counts the value's rows, ``at_most`` the group's rows with that value or a lower
-    one, and ``group_size`` all of them. ``sums`` adds further totals per value, so that a caller
-    who needs them does not scan the rows again.
+    one, and ``group_size`` all of them; ``group_sum`` adds up their values. ``sums`` adds further
+    totals per value, so that a caller who needs them does not scan the rows again.
     """
     histogram = (
         rows.groupBy(*keys, "value")
@@ -31,7 +31,7 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str], **sums: Column | str)
     ranked = with_window_columns(
         slice_in_order(histogram, keys, ["value"]),
         running={"at_most": "frequency"},
-        total={"group_size": "frequency"},
+        total={"group_size": "frequency", "group_sum": F.col("value") * F.col("frequency")},
     )
     return ranked.drop(*BOOKKEEPING)
 

@@ -20,7 +20,7 @@ from tillbook.quality import checks
 from tillbook.schema import DATE_COLUMNS, ORDER_LINE, TEXT, struct_of
 from tillbook.sources import deliveries, extracts, warehouse
 from tillbook.sources.storage import run_folder, scratch_folder
-from tillbook.sources.tables import as_doubles, order_lines, read_table, small_table
+from tillbook.sources.tables import as_doubles, order_lines, read_table, small_table, spread
 
 DEEP_DISCOUNTS_SINCE_2021 = MappingProxyType({"from_year": 2021, "min_discount": Decimal("0.2")})
 
@@ -29,9 +29,13 @@ def _paths(spark: SparkSession, output: str | None) -> etl.Paths:
     return etl.Paths(output or run_folder(spark, "warehouse"))
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_order_lines")
+
+
 def _write_extract(spark: SparkSession, data_dir: str, output: str | None) -> etl.Paths:
     paths = _paths(spark, output)
-    extracts.write_csv(with_derived_columns(order_lines(spark, data_dir)), paths.extract)
+    extracts.write_csv(with_derived_columns(spread(order_lines(spark, data_dir))), paths.extract)
     return paths
 
 
@@ -70,7 +74,7 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None
     """Land the raw rows as CSV, run the full refresh and return what each month now holds."""
     paths = _paths(spark, output)
     landing = f"{paths.home}/raw"
-    extracts.write_raw_csv(read_table(spark, data_dir, "raw_order_lines"), landing)
+    extracts.write_raw_csv(spread(_raw(spark, data_dir)), landing)
     etl.refresh(spark, landing, paths)
     mean_days = quotient("sum(order_to_ship_days)", "count(order_to_ship_days)", 1)
     months = warehouse.read_warehouse(spark, paths.table).groupBy("order_year", "order_month")
@@ -90,7 +94,7 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None
 def csv_sink_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the order lines as raw CSV and read them back, with the dates as written."""
     folder = f"{_paths(spark, output).home}/raw"
-    extracts.write_raw_csv(order_lines(spark, data_dir), folder)
+    extracts.write_raw_csv(spread(order_lines(spark, data_dir)), folder)
     kinds = {field.name: field.dataType for field in ORDER_LINE} | dict.fromkeys(DATE_COLUMNS, TEXT)
     return as_doubles(extracts.read_raw_csv(spark, folder, struct_of(**kinds)))
 
@@ -98,7 +102,7 @@ def csv_sink_raw(spark: SparkSession, data_dir: str, output: str | None = None)
 def csv_sink_cleaned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw rows straight into the extract, and return the extract."""
     extract = _paths(spark, output).extract
-    cleaned = clean(read_table(spark, data_dir, "raw_order_lines"))
+    cleaned = clean(_raw(spark, data_dir))
     extracts.write_csv(with_derived_columns(cleaned), extract)
     return as_doubles(extracts.read_extract(spark, extract))
 
@@ -160,7 +164,7 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Store the raw rows as accepted or quarantined, and return the quarantine."""
     output = output or run_folder(spark, "quarantine")
-    return quarantine_rows(read_table(spark, data_dir, "raw_order_lines"), output)
+    return quarantine_rows(_raw(spark, data_dir), output)
 
 
 def star_schema_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

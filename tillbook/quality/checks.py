@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
-from tillbook.functions.exact import quotient, sum_or_zero
+from tillbook.functions.exact import quotient
 from tillbook.functions.line import profit_margin
 from tillbook.schema import TEXT, struct_of
 
@@ -130,7 +130,7 @@ def _check_not_null(blanks: Mapping[str, int]) -> CheckResult:
 def _check_margin_range(margins: Row) -> CheckResult:
     detail = (
         f"{margins.violations:,} of {margins.lines_checked:,} margins beyond {MARGIN_LIMIT} either "
-        f"way; lowest {margins.min_margin}, highest {margins.max_margin}, mean {margins.mean_margin}"
+        f"way; from {margins.min_margin} to {margins.max_margin}, mean {margins.mean_margin}"
     )
     return _result("margin_range", margins.violations, detail)
 

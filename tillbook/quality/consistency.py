@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.hashing import fingerprint
-from tillbook.operators.groups import with_group_totals
+from tillbook.operators.groups import once_per, with_group_totals
 from tillbook.schema import ORDER_COLUMNS
+from tillbook.sources.storage import materialize
 
 # What each kind of id should determine.
 FIXED_ATTRIBUTES = {
@@ -29,18 +29,23 @@ FIXED_ATTRIBUTES = {
 
 
 def reissued_lines(lines: DataFrame) -> DataFrame:
-    """Lines that repeat a line with a lower row id in all other columns."""
-    content = fingerprint([name for name in ORDER_COLUMNS if name != "row_id"])
-    shown = ("order_id", "sales", "profit")
+    """Lines that repeat a line with a lower row id in all other columns.
+
+    A first pass over hashes finds the few suspects, and only those are compared in full.
+    """
+    content = [name for name in ORDER_COLUMNS if name != "row_id"]
+    hashed = lines.withColumn("hash", F.xxhash64(*content))
+    shared = hashed.groupBy("hash").agg((F.min("row_id") < F.max("row_id")).alias("is_shared"))
+    suspects = hashed.join(materialize(shared.where("is_shared"), "hashes"), "hash", "left_semi")
     matched = with_group_totals(
-        lines.select("row_id", content.alias("content"), *shown).distinct(),
-        ["content"],
+        materialize(once_per(suspects, "row_id"), "suspects"),
+        content,
         spread_by=["row_id"],
         original_row_id=(F.min, "row_id"),
         copies=(F.sum, F.lit(1)),
     )
-    later = matched.where((F.col("copies") > 1) & (F.col("row_id") > F.col("original_row_id")))
-    return later.select("row_id", "original_row_id", "copies", *shown)
+    later = matched.where(F.col("row_id") > F.col("original_row_id"))
+    return later.select("row_id", "original_row_id", "copies", "order_id", "sales", "profit")
 
 
 def attribute_conflicts(lines: DataFrame) -> DataFrame:
@@ -53,9 +58,11 @@ def _conflicts(lines: DataFrame, entity: str, attributes: Sequence[str]) -> Data
     entity_id = F.col(f"{entity}_id").alias("entity_id")
     variants = lines.groupBy(entity_id, *attributes).count().dropna(subset="entity_id")
     # Nearly all ids have a single variant. Dropping them first spares a row per attribute.
-    counted = with_group_totals(variants, ["entity_id"], attributes, variants=(F.sum, F.lit(1)))
+    counted = with_group_totals(
+        variants, ["entity_id"], attributes, all_lines=(F.sum, "count"), most_lines=(F.max, "count")
+    )
     values = (
-        counted.where(F.col("variants") > 1)
+        counted.where(F.col("all_lines") > F.col("most_lines"))
         .withColumns({name: F.col(name).cast("string") for name in attributes})
         .unpivot(["entity_id", "count"], list(attributes), "attribute", "value")
         .dropna(subset="value")

@@ -51,9 +51,9 @@ def summary_statistics(lines: DataFrame) -> DataFrame:
     histogram = ranked_histogram(values, ["measure"])
 
     count, total = "sum(frequency)", "sum(value * frequency)"
-    # Squares are taken around the mean, where they lose no digits. There are five means.
-    means = histogram.groupBy("measure").agg(ratio(total, count).alias("centre"))
-    variance = ratio("sum(pow(value - centre, 2) * frequency)", f"{count} - 1")
+    # Squares are taken around the mean, where they lose no digits.
+    squares = "sum(pow(value - double(group_sum) / group_size, 2) * frequency)"
+    variance = ratio(squares, f"{count} - 1")
     unrounded = {
         "std": F.sqrt(variance).cast("decimal(32,12)"),
         "min_value": F.min("value"),
@@ -62,8 +62,7 @@ def summary_statistics(lines: DataFrame) -> DataFrame:
     }
     names = small_table(lines.sparkSession, zip(measures), struct_of(measure=TEXT))
     return (
-        histogram.join(F.broadcast(means), "measure")
-        .unionByName(names, allowMissingColumns=True)
+        histogram.unionByName(names, allowMissingColumns=True)
         .groupBy("measure")
         .agg(
             sum_or_zero("frequency").alias("value_count"),
@@ -98,7 +97,7 @@ def dominant_keys(
 ) -> DataFrame:
     """The values that are on at least ``share`` of all lines, and so skew joins and windows.
 
-    A frequent-items sketch of fixed size counts them. It may undercount slightly, so values are
+    A frequent-items sketch of fixed size counts them. Counts may be a little off, so values are
     reported from nine tenths of ``share`` upwards and none that reaches ``share`` is missed.
     """
     threshold = 0.9 * share

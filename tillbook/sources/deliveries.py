@@ -20,7 +20,7 @@ from tillbook.schema import TEXT, struct_of
 from tillbook.sources import storage
 from tillbook.sources.tables import small_table
 
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 32 * 2**20
 RECORDS_PER_PART = 5_000
 
 
@@ -38,14 +38,16 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 def whole_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each row of ``file_id`` and ``content`` as a single part, along with the ``keep`` columns."""
-    return decode_files(files).select(
-        "file_id",
-        *keep,
+    text = F.col("text")
+    part = F.struct(
         F.lit(0).alias("part"),
         "encoding",
-        csv_text.first_record(F.col("text")).alias("header"),
-        csv_text.after_first_record(F.col("text")).alias("body"),
+        csv_text.first_record(text).alias("header"),
+        csv_text.after_first_record(text).alias("body"),
     )
+    # Filters are pushed through a projection but not through a generator. Without one, every later
+    # test on the header would decode the whole file again.
+    return decode_files(files).select("file_id", *keep, F.inline(F.array(part)))
 
 
 def parts_of_table(files: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
@@ -74,15 +76,18 @@ def parts_of_folder(
     path = F.col("_metadata.file_path").alias("file_id")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    filled_files, large_files = found.agg(F.count("*"), F.count_if(is_large)).first()
+    small = found.where(~is_large).select(path, "content")
 
     # Spark lists empty files but never reads them, and they must be reported like any other.
-    listed = [(re.sub(r"^file:/+", "file:/", name),) for name in found.inputFiles()]
-    empty = small_table(spark, listed, struct_of(file_id=TEXT)).join(
-        found.select(path), "file_id", "left_anti"
-    )
-    small = found.where(~is_large).select(path, "content")
-    parts = whole_files(small.union(empty.withColumn("content", F.lit(b""))))
-    if found.where(is_large).isEmpty():
+    listed = [re.sub(r"^file:/+", "file:/", name) for name in storage.input_files(found)]
+    if len(listed) > filled_files:
+        every_file = small_table(spark, zip(listed), struct_of(file_id=TEXT))
+        empty = every_file.join(found.select(path), "file_id", "left_anti")
+        small = small.union(storage.materialize(empty.withColumn("content", F.lit(b"")), "empty"))
+
+    parts = whole_files(small)
+    if not large_files:
         return parts
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
     pieces = storage.materialize(_pieces_of_lines(lines, records_per_part), "pieces")

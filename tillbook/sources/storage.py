@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -140,7 +140,13 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders directly under ``parent`` that carry ``marker``."""
     file_system, pattern = _resolve(spark, f"{parent}/*/{marker}")
     found = file_system.globStatus(pattern) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    return sorted(status.getPath().toString().split("/")[-2] for status in found)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """Like ``rows.inputFiles()``, but in one call to the JVM instead of two per file."""
+    strings = _java(rows.sparkSession, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
 
 
 def _write_file(spark: SparkSession, location: str, content: bytes) -> None:
@@ -153,5 +159,9 @@ def _write_file(spark: SparkSession, location: str, content: bytes) -> None:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

@@ -39,7 +39,7 @@ def read_warehouse(spark: SparkSession, table: str, schema: StructType = CLEANED
     """The stored table, with the year back in its declared place among the columns."""
     if not storage.exists(spark, table):
         raise MissingInputError(f"There is no warehouse table at {table}; run the load job")
-    return spark.read.schema(schema).parquet(table).select(*schema.names)
+    return spark.read.schema(schema).parquet(table).selectExpr(*schema.names)
 
 
 def replace_table(lines: DataFrame, table: str) -> None:

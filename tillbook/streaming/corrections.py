@@ -9,7 +9,7 @@ from tillbook.changes.line_table import LineTable
 from tillbook.functions.exact import sum_or_zero
 from tillbook.schema import ORDER_COLUMNS, ORDER_LINE, TEXT, struct_of
 from tillbook.sources.batch_log import BatchLog
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import save, staging_folder
 from tillbook.sources.tables import small_table
 from tillbook.streaming.job import StreamJob
 
@@ -57,23 +57,26 @@ class OrderTotals(UpsertLines):
         return self.published.newest_rows(["order_id"]).where(F.col("lines") > 0)
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
-        # Orders are summed afresh: their latest change cannot be adjusted when a line leaves.
         table = self.table()
         applied = table.merge(updates, batch_id, remember=["order_id"]).applied
         joined_or_left = F.explode(F.array("order_id", "previous.order_id")).alias("order_id")
-        changed = materialize(applied.select(joined_or_left).dropna().distinct(), "orders")
-        totals = (
-            table.read()
-            .join(changed, "order_id", "left_semi")
-            .unionByName(changed, allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(
-                F.count("row_id").alias("lines"),
-                sum_or_zero("quantity").alias("units"),
-                sum_or_zero("sales").alias("revenue"),
-                sum_or_zero("profit").alias("profit"),
-                (sum_or_zero("profit") < 0).alias("is_loss"),
-                F.max("changed_at").alias("last_changed_at"),
-            )
+        changed = applied.select(joined_or_left).dropna().distinct()
+        with staging_folder(self.spark, "changed-orders") as staging:
+            self.published.append(batch_id, _totals(save(changed, staging), table.read()))
+
+
+def _totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Summed afresh, because an order's latest change cannot be adjusted when a line leaves it."""
+    return (
+        lines.join(orders, "order_id", "left_semi")
+        .unionByName(orders, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            F.count("row_id").alias("lines"),
+            sum_or_zero("quantity").alias("units"),
+            sum_or_zero("sales").alias("revenue"),
+            sum_or_zero("profit").alias("profit"),
+            (sum_or_zero("profit") < 0).alias("is_loss"),
+            F.max("changed_at").alias("last_changed_at"),
         )
-        self.published.append(batch_id, totals)
+    )
