@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, duck, lines, raw_lines, report, tuples
 from tillbook.cleaning.derived import with_derived_columns
-from tillbook.errors import MissingInputError, StatementRefusedError, VerificationError
+from tillbook.errors import (
+    MissingInputError,
+    StatementRefusedError,
+    UnsafeOutputError,
+    VerificationError,
+)
 from tillbook.plain_sql import plain_sql
 from tillbook.plans import etl, quarantine, queries, star
 from tillbook.plans.report_pack import REPORTS, save_report_pack
@@ -73,6 +78,17 @@ def test_a_raw_export_has_the_usual_header_and_replaces_the_last_one(spark, tmp_
     assert (row["Order Date"], row["City"], row["State"]) == ("01/05/2021", ' "A",\r\n\\ ', "")
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    delivery = tmp_path / "delivery.csv"
+    delivery.write_text("Sales\n1\n")
+    for target in (tmp_path, delivery):
+        with pytest.raises(UnsafeOutputError):
+            extracts.write_raw_csv(lines(spark, {}), str(target))
+    with pytest.raises(UnsafeOutputError):
+        etl.clean_deliveries(spark, str(tmp_path), etl.Paths(str(tmp_path)))
+    assert list(tmp_path.iterdir()) == [delivery]
+
+
 def test_a_load_leaves_nothing_of_the_one_before(contrary_spark, paths):
     write_and_load(contrary_spark, paths, {"order_date": date(2019, 1, 1)}, {})
     assert write_and_load(contrary_spark, paths, {"order_date": None}) == 1
@@ -156,9 +172,10 @@ def test_statement_parameters_are_values_and_not_text(spark, table):
         "SET spark.sql.ansi.enabled = false",
         "WITH one AS (SELECT * FROM sales) INSERT INTO sales SELECT * FROM one",
         "SELECT 1; DROP VIEW sales",
+        "SELECT no_such_column FROM sales",
     ],
 )
-def test_only_queries_are_run(spark, table, statement):
+def test_only_valid_queries_are_run(spark, table, statement):
     with pytest.raises(StatementRefusedError):
         run_statement(spark, table, statement)
 

@@ -13,5 +13,9 @@ class VerificationError(TillbookError):
     """Stored data failed a check that the job guarantees."""
 
 
+class UnsafeOutputError(TillbookError):
+    """Writing to a folder would destroy something other than a job's earlier output."""
+
+
 class StatementRefusedError(TillbookError):
-    """A SQL text is not a single read-only query."""
+    """A SQL text is not a single, valid, read-only query."""

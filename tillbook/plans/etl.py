@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.cleaning import audit, files, rules
 from tillbook.cleaning.derived import with_derived_columns
-from tillbook.errors import MissingInputError, VerificationError
+from tillbook.errors import MissingInputError, UnsafeOutputError, VerificationError
 from tillbook.quality import checks, profile
 from tillbook.quality.checks import CheckResult
 from tillbook.sources import deliveries, extracts, storage, warehouse
@@ -19,7 +19,7 @@ from tillbook.sources.tables import as_doubles
 
 @dataclass(frozen=True)
 class Paths:
-    """Where the stages hand over their results. Reports and rejected files lie beside them."""
+    """Where the stages hand over their results. Reports go to ``<home>/reports``."""
 
     home: str
 
@@ -28,6 +28,11 @@ class Paths:
         """The cleaned CSV extract, which BI tools read too."""
         return f"{self.home}/cleaned"
 
+    @property
+    def rejected(self) -> str:
+        """The unusable files, each with its reason."""
+        return f"{self.home}/rejected"
+
     @property
     def table(self) -> str:
         """The warehouse table."""
@@ -46,11 +51,14 @@ class CleaningOutcome:
 def clean_deliveries(spark: SparkSession, raw_folder: str, paths: Paths) -> CleaningOutcome:
     """Replace the cleaned extract with the lines of the CSV files in ``raw_folder``.
 
-    Files may differ in encoding and column order. Unusable ones go to ``<home>/rejected``. The
-    counts are observed while the extract is written, so they cost no pass of their own.
+    Files may differ in encoding and column order. Unusable ones are set aside. The counts are
+    observed while the extract is written, so they cost no pass of their own.
     """
+    for output in (paths.extract, paths.rejected):
+        if storage.overlap(spark, raw_folder, output):
+            raise UnsafeOutputError(f"{output} must lie apart from the raw files in {raw_folder}")
     parts = deliveries.parts_of_folder(spark, raw_folder)
-    rejected = storage.save(files.rejected_files(parts), f"{paths.home}/rejected")
+    rejected = storage.save(files.rejected_files(parts), paths.rejected)
 
     counted = audit.count_copies(files.raw_lines(parts).drop("file_id"))
     rows, nulls = Observation(), Observation()

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import StatementRefusedError
@@ -35,6 +35,6 @@ def run_statement(
     try:
         # This command's grammar admits queries only, and it does not run them.
         spark.sql(f"DESCRIBE QUERY {statement}", args=values)
-    except ParseException as error:
+    except AnalysisException as error:
         raise StatementRefusedError(f"Not a valid read-only query: {error}") from error
     return spark.sql(statement, args=values)

@@ -1,4 +1,7 @@
-"""Which products and sub-categories earn money, and at what prices they sell."""
+"""Which products and sub-categories earn money, and at what prices they sell.
+
+Lines are summed per product before any window, so windows are bounded by the product range.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

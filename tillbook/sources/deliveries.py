@@ -52,13 +52,7 @@ def whole_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def parts_of_table(files: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
     """Rows of ``file_id`` and ``content`` as parts, dealt out so that no file ties up one task."""
-    runs = csv_text.runs_of_records(F.col("body"), records_per_part)
-    return (
-        whole_files(files)
-        .select("file_id", "encoding", "header", F.posexplode_outer(runs).alias("part", "body"))
-        .fillna({"part": 0, "body": ""})
-        .repartition("file_id", "part")
-    )
+    return _cut(whole_files(files), records_per_part).repartition("file_id", "part")
 
 
 def parts_of_folder(
@@ -86,7 +80,7 @@ def parts_of_folder(
         empty = every_file.join(found.select(path), "file_id", "left_anti")
         small = small.union(storage.materialize(empty.withColumn("content", F.lit(b"")), "empty"))
 
-    parts = whole_files(small)
+    parts = _cut(whole_files(small), records_per_part)
     if not large_files:
         return parts
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
@@ -94,6 +88,41 @@ def parts_of_folder(
     return parts.unionByName(_parts_of_pieces(pieces))
 
 
+def land_files(files: DataFrame, folder: str) -> int:
+    """Write each ``content`` unchanged to ``<folder>/<file_id>.csv``; returns how many there are.
+
+    Spark has no sink for raw bytes, so tasks write through Arrow's file systems. A file gets its
+    name only once it is complete, which makes a lost or repeated task harmless.
+    """
+    spark = files.sparkSession
+    storage.make_folder(spark, folder)
+    uri = re.sub(r"^s3a:", "s3:", storage.qualified(spark, folder)).removeprefix("file:")
+    open_folder = pyarrow.fs.FileSystem.from_uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_folder(uri)
+        for batch in batches:
+            for file_id, content in zip(*batch.columns, strict=True):
+                unfinished = f"{root}/_{uuid.uuid4().hex}"
+                with file_system.open_output_stream(unfinished) as stream:
+                    stream.write(content.as_buffer())
+                file_system.move(unfinished, f"{root}/{file_id}.csv")
+            yield batch.select(["file_id"])
+
+    return files.select("file_id", "content").mapInArrow(write, "file_id bigint").count()
+
+
+def landed_file_id() -> Column:
+    """The id that ``land_files`` put into the path in ``file_id``."""
+    return F.regexp_extract("file_id", r"/(-?\d+)\.csv\z", 1).try_cast("bigint")
+
+
+def _cut(files: DataFrame, records_per_part: int) -> DataFrame:
+    runs = csv_text.runs_of_records(F.col("body"), records_per_part)
+    numbered = F.posexplode_outer(runs).alias("part", "body")
+    return files.select("file_id", "encoding", "header", numbered).fillna({"part": 0, "body": ""})
+
+
 def _pieces_of_lines(lines: DataFrame, size: int) -> DataFrame:
     """Consecutive lines joined into pieces, which may begin or end inside a quoted field.
 
@@ -162,32 +191,3 @@ def _concatenated(value: str, order: str) -> Column:
     """Aggregate: the bytes of ``value`` in ``order``. Casts to text and back leave bytes alone."""
     ordered = F.sort_array(F.collect_list(F.struct(order, F.col(value).cast("string").alias("v"))))
     return F.array_join(ordered["v"], "").cast("binary")
-
-
-def land_files(files: DataFrame, folder: str) -> int:
-    """Write each ``content`` unchanged to ``<folder>/<file_id>.csv``; returns how many there are.
-
-    Spark has no sink for raw bytes, so tasks write through Arrow's file systems. A file gets its
-    name only once it is complete, which makes a lost or repeated task harmless.
-    """
-    spark = files.sparkSession
-    storage.make_folder(spark, folder)
-    uri = re.sub(r"^s3a:", "s3:", storage.qualified(spark, folder)).removeprefix("file:")
-    open_folder = pyarrow.fs.FileSystem.from_uri
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(uri)
-        for batch in batches:
-            for file_id, content in zip(*batch.columns, strict=True):
-                unfinished = f"{root}/_{uuid.uuid4().hex}"
-                with file_system.open_output_stream(unfinished) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{file_id}.csv")
-            yield batch.select(["file_id"])
-
-    return files.select("file_id", "content").mapInArrow(write, "file_id bigint").count()
-
-
-def landed_file_id() -> Column:
-    """The id that ``land_files`` put into the path in ``file_id``."""
-    return F.regexp_extract("file_id", r"/(-?\d+)\.csv\z", 1).try_cast("bigint")

@@ -20,7 +20,7 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the contents of ``folder`` with UTF-8 CSV files, each starting with the header."""
-    rows.write.mode("overwrite").options(
+    storage.overwriting(rows, folder).options(
         **_DIALECT,
         lineSep="\n",
         emptyValue="",

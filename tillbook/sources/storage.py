@@ -4,16 +4,16 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillbook.errors import TillbookError
+from tillbook.errors import TillbookError, UnsafeOutputError
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +36,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tillbook/{label}-{uuid.uuid4().hex}"
+    """A new path under the shared folder, for a job that was not told where to put its output."""
+    folder = _unused_path(spark, label)
+    log.info("Output goes to %s", folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared one, removed again when the application ends."""
-    folder = run_folder(spark, label)
+    folder = _unused_path(spark, label)
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
@@ -52,17 +54,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder that is removed if the block succeeds, and kept for recovery if it does not."""
-    folder = run_folder(spark, label)
+    folder = _unused_path(spark, label)
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     yield folder
     file_system.delete(path, True)
 
 
+def overwriting(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that will replace ``folder``, provided that it holds only what Spark wrote there.
+
+    Spark's overwrite mode empties any folder it is given, so a mistyped path could cost the
+    delivered files or a home directory.
+    """
+    spark = rows.sparkSession
+    if found := _glob(spark, folder):
+        visible = _glob(spark, f"{folder}/[^_.]*")
+        from_spark = _glob(spark, f"{folder}/{{part-*,*=*}}")
+        if found[0].isFile() or len(visible) > len(from_spark):
+            raise UnsafeOutputError(f"{folder} holds more than a job's output; not replacing it")
+    return rows.write.mode("overwrite")
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    log.debug("Wrote %s", path)
+    overwriting(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -100,6 +116,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two folders are the same, or one lies inside the other."""
+    outer, inner = sorted((f"{qualified(spark, folder)}/" for folder in (one, other)), key=len)
+    return inner.startswith(outer)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)
@@ -138,8 +160,7 @@ def read_mark(spark: SparkSession, folder: str, marker: str) -> Any:
 
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders directly under ``parent`` that carry ``marker``."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/{marker}")
-    found = file_system.globStatus(pattern) or []
+    found = _glob(spark, f"{parent}/*/{marker}")
     return sorted(status.getPath().toString().split("/")[-2] for status in found)
 
 
@@ -149,6 +170,15 @@ def input_files(rows: DataFrame) -> list[str]:
     return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
 
 
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/tillbook/{label}-{uuid.uuid4().hex}"
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, path = _resolve(spark, pattern)
+    return file_system.globStatus(path) or []
+
+
 def _write_file(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)

@@ -82,5 +82,5 @@ def describe_table(spark: SparkSession, table: str) -> list[ColumnDescription]:
 
 
 def _overwrite(lines: DataFrame, path: str, mode: str) -> None:
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer = storage.overwriting(lines, path).option("partitionOverwriteMode", mode)
     writer.partitionBy(YEAR).parquet(path)

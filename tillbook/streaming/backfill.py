@@ -18,7 +18,7 @@ def backfill(job: StreamJob, table: DataFrame, instalments: int = 3) -> DataFram
     spark, waiting = job.spark, f"{job.home}/backfill"
     if not storage.exists(spark, f"{waiting}/{_DEALT}"):
         dealt = table.withColumn("instalment", F.monotonically_increasing_id() % instalments)
-        dealt.write.mode("overwrite").partitionBy("instalment").parquet(waiting)
+        storage.overwriting(dealt, waiting).partitionBy("instalment").parquet(waiting)
         storage.mark(spark, waiting, _DEALT, instalments)
     storage.make_folder(spark, job.inbox)
     for number in range(storage.read_mark(spark, waiting, _DEALT)):
