@@ -33,7 +33,8 @@ def divisions(spark):
     rng = random.Random(1)
     pairs = [(rng.randint(-999, 999), rng.choice([-8, -3, 2, 7, 16, 200])) for _ in range(500)]
     # Totals so large that one cent moves the quotient off a half by less than 1e-15.
-    pairs += [(sign * 125 * 10**14 + off, 10**15) for sign in (1, -1) for off in (-1, 0, 1)]
+    halves = [Decimal(half) for half in ("2.5", "-0.35", "0.125", "-0.135", "0.00025")]
+    pairs += [(int(half * 10**17) + off, 10**15) for half in halves for off in (-1, 0, 1)]
     rows = [(Decimal(cents).scaleb(-2), divisor) for cents, divisor in pairs]
     return small_table(spark, rows, struct_of(n=DecimalType(38, 2), d=LongType()))
 

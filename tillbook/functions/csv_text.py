@@ -46,9 +46,9 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
-def after_first_record(text: Column) -> Column:
-    """The text less its first record."""
-    return F.regexp_replace(text, rf"\A(?:\r?\n)*+{_RECORD}", "")
+def after(text: Column, header: Column) -> Column:
+    """What follows a text's first record, which is given as ``header``."""
+    return F.substr(text, F.position(header, text) + F.length(header))
 
 
 def records(text: Column) -> Column:

@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 def quotient(dividend: str, divisor: str, places: int, *, half_even: bool = False) -> Column:
     """The exact quotient rounded once to at most four ``places``; null on a zero divisor.
 
-    Halves go away from zero unless ``half_even`` is set. Dividing wide decimals directly would
-    round twice, because Spark first cuts the result to as few as six decimals. Taking off the
-    remainder beforehand makes the division come out even.
+    Halves go away from zero unless ``half_even`` is set. Spark divides wide decimals to as few as
+    six places, which can turn a near-half into a half. Multiplying back shows when that has sent
+    the rounding the wrong way.
     """
-    remainder = f"try_mod({dividend}, ({divisor}) * 1E-{places + 1}BD)"
-    truncated = f"try_divide(({dividend}) - {remainder}, {divisor})"
-    if not half_even:
-        return F.expr(f"round({truncated}, {places})")
-    # A non-zero remainder means that an apparent half is really a little more than one.
-    excess = f"int(signum({remainder}) * signum({divisor})) * 1E-{places + 2}BD"
-    return F.expr(f"bround({truncated} + {excess}, {places})")
+    divided = f"try_divide({dividend}, {divisor})"
+    rounded = f"{'bround' if half_even else 'round'}({divided}, {places})"
+    other_way = f"round(2 * {divided} - {rounded}, {places})"
+    off_by = f"abs(({dividend}) - {rounded} * ({divisor}))"
+    return F.expr(f"if({off_by} > abs({divisor}) * 5E-{places + 1}BD, {other_way}, {rounded})")
 
 
 def percent(part: str, whole: str, places: int = 2) -> Column:

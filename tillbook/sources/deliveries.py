@@ -38,16 +38,15 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 def whole_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each row of ``file_id`` and ``content`` as a single part, along with the ``keep`` columns."""
-    text = F.col("text")
-    part = F.struct(
-        F.lit(0).alias("part"),
-        "encoding",
-        csv_text.first_record(text).alias("header"),
-        csv_text.after_first_record(text).alias("body"),
-    )
     # Filters are pushed through a projection but not through a generator. Without one, every later
     # test on the header would decode the whole file again.
-    return decode_files(files).select("file_id", *keep, F.inline(F.array(part)))
+    header = F.explode(F.array(csv_text.first_record(F.col("text"))))
+    return (
+        decode_files(files)
+        .withColumn("header", header)
+        .withColumns({"part": F.lit(0), "body": csv_text.after(F.col("text"), F.col("header"))})
+        .select("file_id", "part", "encoding", "header", "body", *keep)
+    )
 
 
 def parts_of_table(files: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
@@ -177,13 +176,14 @@ def _parts_of_pieces(pieces: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.min_by("header", "part").alias("header"), F.min("part").alias("header_part"))
     )
-    body = F.when(F.col("part") == F.col("header_part"), csv_text.after_first_record(F.col("text")))
+    text = F.col("text")
+    body = F.when(F.col("part") == F.col("header_part"), csv_text.after(text, F.col("header")))
     return texts.join(storage.materialize(headers, "headers"), "file_id", "left").select(
         "file_id",
         "part",
         "encoding",
         F.coalesce("header", F.lit("")).alias("header"),
-        body.otherwise(F.col("text")).alias("body"),
+        body.otherwise(text).alias("body"),
     )
 
 
