@@ -76,10 +76,14 @@ class AggregatingJob(StreamJob):
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
         """The figures to keep current."""
 
+    def present(self, figures: DataFrame) -> DataFrame:
+        """The figures in the form in which they are published. This step may aggregate again."""
+        return figures
+
     @cached_property
     def published(self) -> BatchLog:
         """One batch of figures for every batch of arrivals."""
-        return BatchLog(self.spark, f"{self.home}/published", self._figures.schema)
+        return BatchLog(self.spark, f"{self.home}/published", self.present(self._figures).schema)
 
     def writer(self) -> DataStreamWriter:
         return self._figures.writeStream.outputMode(self.output_mode).foreachBatch(self._publish)
@@ -93,7 +97,7 @@ class AggregatingJob(StreamJob):
             # A replayed batch is not published again, but Spark must still rebuild its state.
             figures.write.format("noop").mode("overwrite").save()
         else:
-            self.published.append(batch_id, figures)
+            self.published.append(batch_id, self.present(figures))
 
 
 @contextmanager

@@ -22,11 +22,14 @@ class LiveDashboard(AggregatingJob):
     def aggregate(self, arrivals: DataFrame) -> DataFrame:
         return summarize(arrivals.dropDuplicates(["row_id"]), *dashboard.panel_keys())
 
-    def result(self) -> DataFrame:
-        panels = roll_up_levels(self.published.last_batch(), dashboard.PANELS)
+    def present(self, figures: DataFrame) -> DataFrame:
+        panels = roll_up_levels(figures, dashboard.PANELS)
         shown = ("lines", "revenue", "profit", "profit_margin_pct", "avg_ship_days")
         return panels.select(*dashboard.panel_and_item(), *shown)
 
+    def result(self) -> DataFrame:
+        return self.published.last_batch()
+
 
 class HourlyActivity(AggregatingJob):
     """Distinct updates per hour of change and region. A late one revises its own hour."""
