@@ -1,5 +1,6 @@
 """Basket analysis against counting every combination."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -7,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import lines, tuples
+from tests.support import column, lines, tuples
 from tillbook.customers.baskets import TILE_SIZE, bought_together, frequent_sets
 
 
@@ -33,6 +34,19 @@ def test_pairs_in_baskets_of_several_tiles_are_counted_exactly(contrary_spark):
     )
 
 
+def test_huge_orders_are_paired_only_where_they_overlap(spark):
+    # Pairing up both orders in full would take 900 million rows.
+    size, shared = 30_000, 100
+    products = spark.range(2 * size - shared).selectExpr("id", "string(id) AS product_id")
+    orders = products.selectExpr(
+        f"explode(array(if(id < {size}, 'A', NULL), if(id >= {size - shared}, 'B', NULL), "
+        "product_id)) AS order_id",
+        "product_id",
+    )
+    pairs = bought_together(orders.dropna())
+    assert column(pairs, "pair_orders") == [2] * math.comb(shared, 2)
+
+
 def test_frequent_sets_of_every_size_are_found(spark):
     rng = random.Random(19)
     baskets = [rng.sample("abcdefghi", rng.randint(1, 5)) for _ in range(56)] + [list("abcdef")] * 4

@@ -2,10 +2,20 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tests.support import column, lines, raw_lines, tuples
 from tillbook.cleaning import audit, rules
 from tillbook.cleaning.derived import with_derived_columns
-from tillbook.schema import CLEANED_LINE
+from tillbook.schema import CLEANED_LINE, ORDER_COLUMNS, RAW_HEADERS
+
+
+def test_a_frame_with_raw_headers_gets_standard_names(spark):
+    headed = raw_lines(spark).toDF(*RAW_HEADERS)
+    assert tuple(rules.standardize_names(headed).columns) == ORDER_COLUMNS
+    for clash in ("Order-ID", "%"):
+        with pytest.raises(ValueError, match="empty or repeated"):
+            rules.standardize_names(headed.withColumnRenamed("City", clash))
 
 
 def test_rows_that_differ_only_in_spelling_are_one(spark):

@@ -47,6 +47,14 @@ def test_quotients_are_rounded_once(divisions, places):
         assert Fraction(even) == round(Fraction(n) / d, places)
 
 
+def test_whole_numbers_are_divided_exactly_too(spark):
+    counts = spark.range(-1_000, 1_000).selectExpr("id AS n", "explode(array(7, 12, 4000)) AS d")
+    rounded = counts.select("*", quotient("n", "d", 1), percent("n", "d"))
+    for n, d, mean, share in tuples(rounded):
+        assert Fraction(mean) == half_away(Fraction(n, d), 1)
+        assert Fraction(share) == half_away(Fraction(100 * n, d), 2)
+
+
 def test_a_zero_divisor_gives_null(divisions):
     assert set(tuples(divisions.select(percent("n", "d - d")))) == {(None,)}
 

@@ -78,15 +78,17 @@ def test_a_raw_export_has_the_usual_header_and_replaces_the_last_one(spark, tmp_
     assert (row["Order Date"], row["City"], row["State"]) == ("01/05/2021", ' "A",\r\n\\ ', "")
 
 
-def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
-    delivery = tmp_path / "delivery.csv"
-    delivery.write_text("Sales\n1\n")
-    for target in (tmp_path, delivery):
+@pytest.mark.parametrize("name", ["delivery.csv", ".hidden"])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, name):
+    folder = tmp_path / "raw[1]"
+    folder.mkdir()
+    (folder / name).write_text("Sales\n1\n")
+    for target in (folder, folder / name):
         with pytest.raises(UnsafeOutputError):
             extracts.write_raw_csv(lines(spark, {}), str(target))
     with pytest.raises(UnsafeOutputError):
-        etl.clean_deliveries(spark, str(tmp_path), etl.Paths(str(tmp_path)))
-    assert list(tmp_path.iterdir()) == [delivery]
+        etl.clean_deliveries(spark, str(folder), etl.Paths(str(folder)))
+    assert list(folder.iterdir()) == [folder / name]
 
 
 def test_a_load_leaves_nothing_of_the_one_before(contrary_spark, paths):

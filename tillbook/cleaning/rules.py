@@ -27,6 +27,18 @@ def clean(raw: DataFrame, postal_width: int = 1) -> DataFrame:
     return to_typed(drop_exact_duplicates(drop_incomplete(read_fields(raw))), postal_width)
 
 
+def standardize_names(raw: DataFrame) -> DataFrame:
+    """Give a frame from any source the standard column names, which the rules go by.
+
+    Raises ``ValueError`` if a name comes out empty or two come out the same.
+    """
+    named = F.transform(F.lit(raw.columns), notation.standard_name)
+    (names,) = raw.sparkSession.range(0, 1, 1, 1).select(named).first()
+    if "" in names or len(set(names)) < len(names):
+        raise ValueError(f"The headers {raw.columns} give empty or repeated names: {names}")
+    return raw.toDF(*names)
+
+
 def read_fields(raw: DataFrame) -> DataFrame:
     """The first two rules: missing fields become null and dates are parsed."""
     return parse_dates(null_missing(raw))

@@ -17,10 +17,11 @@ TILE_SIZE = 64
 
 @dataclass(frozen=True)
 class _Baskets:
+    """``items`` has one row per order and product; ``wide`` one per large order, with its size."""
+
     items: DataFrame
     wide: DataFrame
     count: int
-    widest_order: str | None
 
 
 def bought_together(lines: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -91,47 +92,56 @@ def _baskets(lines: DataFrame) -> _Baskets:
     items = materialize(lines.select("order_id", "product_id").dropna().distinct(), "items")
     overall = Observation()
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    sizes = sizes.observe(
-        overall, F.count("*").alias("count"), F.max_by("order_id", "size").alias("widest_order")
-    )
+    sizes = sizes.observe(overall, F.count("*").alias("baskets"))
     wide = materialize(sizes.where(F.col("size") > TILE_SIZE), "wide-baskets")
-    return _Baskets(items, wide, **overall.get)
+    return _Baskets(items, wide, overall.get["baskets"])
 
 
 def _frequent_pairs(baskets: _Baskets, min_orders: int) -> DataFrame:
     """Exact counts of the pairs in at least ``min_orders`` baskets, and of their two products.
 
-    Products that are too rare on their own are left out first. The widest basket is never paired
-    up at all: a pair that counts is in some other basket too, and is then looked up in this one.
+    Products that are too rare on their own are left out first. Then comes a prefix filter: a
+    product is not paired up in its *home*, the widest of the wide baskets that hold it. A pair in
+    two baskets is still found in the narrower one, and the home is looked up afterwards. A huge
+    order thus yields pairs only among the products that it shares with still larger ones.
     """
     if min_orders < 2:
         raise ValueError(f"A pair has to be in at least two orders, not {min_orders}")
-    is_widest = F.col("order_id") == F.lit(baskets.widest_order)
-    per_product = baskets.items.groupBy("product_id").agg(
-        F.count("*").alias("orders"), F.count_if(is_widest).alias("in_widest")
+    items = baskets.items.join(baskets.wide, "order_id", "left").withColumn(
+        "wide_basket", F.when(F.isnotnull("size"), F.struct("size", "order_id"))
     )
-    products = materialize(per_product.where(F.col("orders") >= min_orders), "products")
-    items = baskets.items.where(~is_widest).join(products, "product_id", "left_semi")
-    return (
-        _pairs_by_tile(items, baskets.wide)
+    in_wide = items.dropna(subset="size").select("product_id", "wide_basket")
+    homes = in_wide.groupBy("product_id").agg(F.max("wide_basket").alias("home"))
+    frequent = baskets.items.groupBy("product_id").count().where(F.col("count") >= min_orders)
+    products = materialize(frequent.join(homes, "product_id", "left"), "products")
+
+    away = items.join(products, "product_id").where("wide_basket IS NULL OR wide_basket < home")
+    candidates = (
+        _pairs_by_tile(away)
         .groupBy("product_a", "product_b")
         .count()
-        .join(products.toDF("product_a", "orders_a", "a_in_widest"), "product_a")
-        .join(products.toDF("product_b", "orders_b", "b_in_widest"), "product_b")
-        .withColumn("pair_orders", F.col("count") + F.col("a_in_widest") * F.col("b_in_widest"))
+        .join(products.toDF("product_a", "orders_a", "home_a"), "product_a")
+        .join(products.toDF("product_b", "orders_b", "home_b"), "product_b")
+    )
+    # Only the narrower of two homes can hold both products, and none if a product has no home.
+    shares_home = F.expr(
+        """wide_basket = least(home_a, home_b)
+           AND product_id = if(home_a < home_b OR home_b IS NULL, product_b, product_a)"""
+    )
+    return (
+        candidates.join(in_wide, shares_home, "left")
+        .withColumn("pair_orders", F.col("count") + F.isnotnull("wide_basket").cast("int"))
         .where(F.col("pair_orders") >= min_orders)
         .select("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
     )
 
 
-def _pairs_by_tile(items: DataFrame, wide: DataFrame) -> DataFrame:
-    """The pairs of each basket, where one row never yields more than two tiles' worth."""
+def _pairs_by_tile(items: DataFrame) -> DataFrame:
+    """The pairs among each basket's items. One row never yields more than two tiles' worth."""
     tile_count = F.coalesce(F.ceil(F.col("size") / TILE_SIZE), F.lit(1))
-    tiles = (
-        items.join(wide, "order_id", "left")
-        .groupBy("order_id", "size", F.pmod(F.xxhash64("product_id"), tile_count).alias("tile"))
-        .agg(F.collect_list("product_id").alias("products"))
-    )
+    tile = F.pmod(F.xxhash64("product_id"), tile_count).alias("tile")
+    in_tile = F.collect_list("product_id").alias("products")
+    tiles = items.groupBy("order_id", "size", tile).agg(in_tile)
     later_in_tile = F.slice("products", F.col("place") + 2, F.size("products"))
     within = tiles.select("products", F.posexplode("products").alias("place", "one")).select(
         "one", F.explode(later_in_tile).alias("other")

@@ -15,7 +15,8 @@ def quotient(dividend: str, divisor: str, places: int, *, half_even: bool = Fals
     six places, which can turn a near-half into a half. Multiplying back shows when that has sent
     the rounding the wrong way.
     """
-    divided = f"try_divide({dividend}, {divisor})"
+    # The decimal factor keeps two whole numbers from being divided as doubles.
+    divided = f"try_divide(({dividend}) * 1BD, {divisor})"
     rounded = f"{'bround' if half_even else 'round'}({divided}, {places})"
     other_way = f"round(2 * {divided} - {rounded}, {places})"
     off_by = f"abs(({dividend}) - {rounded} * ({divisor}))"

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Data files, partition folders, markers, checksums and the remains of an aborted write.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -68,10 +72,10 @@ def overwriting(rows: DataFrame, folder: str) -> DataFrameWriter:
     delivered files or a home directory.
     """
     spark = rows.sparkSession
-    if found := _glob(spark, folder):
-        visible = _glob(spark, f"{folder}/[^_.]*")
-        from_spark = _glob(spark, f"{folder}/{{part-*,*=*}}")
-        if found[0].isFile() or len(visible) > len(from_spark):
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path):
+        foreign = len(_entries(spark, folder, "*")) - len(_entries(spark, folder, _SPARK_OUTPUT))
+        if foreign or file_system.getFileStatus(path).isFile():
             raise UnsafeOutputError(f"{folder} holds more than a job's output; not replacing it")
     return rows.write.mode("overwrite")
 
@@ -160,7 +164,7 @@ def read_mark(spark: SparkSession, folder: str, marker: str) -> Any:
 
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders directly under ``parent`` that carry ``marker``."""
-    found = _glob(spark, f"{parent}/*/{marker}")
+    found = _entries(spark, parent, f"*/{marker}")
     return sorted(status.getPath().toString().split("/")[-2] for status in found)
 
 
@@ -174,8 +178,9 @@ def _unused_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillbook/{label}-{uuid.uuid4().hex}"
 
 
-def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
-    file_system, path = _resolve(spark, pattern)
+def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    literal_folder = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
     return file_system.globStatus(path) or []
 
 
