@@ -80,9 +80,9 @@ def overwriting(rows: DataFrame, folder: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
-    overwriting(rows, path).parquet(path)
+    overwriting(rows, path).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -105,13 +105,13 @@ def save_report(spark: SparkSession, folder: str, name: str, figures: object) ->
     _write_file(spark, f"{folder}/reports/{name}.json", f"{text}\n".encode())
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage, for results that several steps read.
 
     The copy survives the loss of any executor and cuts the lineage. It also gives the optimizer a
     true size, so a join broadcasts it only if it really is small.
     """
-    return save(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    return save(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", compression)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
