@@ -1,7 +1,7 @@
 """A quality classifier in which the most similar labelled documents vote.
 
-A text is a hashed bag of terms: its words, the shapes of its words (case, digits, punctuation), and
-a term for each word that repeats one of the two before it. Latent semantic analysis of the labelled
+A text is a hashed bag of terms: its words and their shapes (case, digits, punctuation). A word that
+repeats one of the two before it counts only as an echo. Latent semantic analysis of the labelled
 sample reduces that to a short vector. The sample's vectors are broadcast, and every document is
 compared with all of them by exact cosine, block by block. Nothing is shuffled to score a corpus.
 """
@@ -23,9 +23,10 @@ TERMS = WORD_TERMS + SHAPE_TERMS + 1
 
 # What stands for each run of capitals, other letters and digits in the shape of a word.
 _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\pN+", "0"))
+_ECHO = TERMS - 1
 _COSINES_PER_BLOCK = 1 << 20
 _TIE = 1e-9
-_PRIOR_WEIGHT = 1e-6
+_PRIOR_WEIGHT = 1e-9
 
 
 class Voters(NamedTuple):
@@ -58,7 +59,7 @@ def fit(
     return Voters(projection, vectors, examples["label"].to_numpy().astype(np.float64))
 
 
-def score(docs: DataFrame, voters: Voters, neighbours: int = 15, sharpness: float = 8) -> DataFrame:
+def score(docs: DataFrame, voters: Voters, neighbours: int = 9, sharpness: float = 16) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``score``, the weighted mean of its neighbours' labels.
 
     A neighbour weighs its cosine to the power ``sharpness``, and all who tie for the last place
@@ -69,7 +70,7 @@ def score(docs: DataFrame, voters: Voters, neighbours: int = 15, sharpness: floa
 
     def vote(texts: pa.Array) -> dict:
         known = Voters(*shared.value)
-        vectors = _unit(_term_vectors(texts) @ known.projection)
+        vectors = embed(texts, known.projection)
         blocks = np.array_split(vectors, 1 + len(texts) * len(known.labels) // _COSINES_PER_BLOCK)
         votes = [_votes(known, block, neighbours, sharpness) for block in blocks]
         return {"score": np.concatenate(votes)}
@@ -77,6 +78,11 @@ def score(docs: DataFrame, voters: Voters, neighbours: int = 15, sharpness: floa
     return map_texts(texts_of(docs), vote, "score double")
 
 
+def embed(texts: pa.Array, projection: np.ndarray) -> np.ndarray:
+    """Each text as a unit vector of the latent space, or as zeros if it has no words."""
+    return _unit(_term_vectors(texts) @ projection)
+
+
 def _votes(voters: Voters, vectors: np.ndarray, neighbours: int, sharpness: float) -> np.ndarray:
     cosines = vectors @ voters.vectors.T
     least = np.zeros((len(vectors), 1))
@@ -102,8 +108,10 @@ def _term_vectors(texts: pa.Array) -> np.ndarray:
     echoes = (words.codes == before) | (words.codes == words.previous(before, -1))
 
     rows = words.owners() * TERMS
-    cells = [rows + terms.astype(np.int64)[words.codes] for terms in (word_terms, shape_terms)]
-    cells.append(rows[echoes] + TERMS - 1)
+    cells = [
+        rows + np.where(echoes, _ECHO, terms.astype(np.int64)[words.codes])
+        for terms in (word_terms, shape_terms)
+    ]
     counts = np.bincount(np.concatenate(cells), minlength=len(texts) * TERMS).reshape(-1, TERMS)
     return np.sqrt(counts / words.lengths().clip(min=1)[:, None]).astype(np.float16)
 
