@@ -166,8 +166,13 @@ def _result_events(results: DataFrame, called: DataFrame, answered: DataFrame) -
 
 
 def _json(**members: Column) -> Column:
+    """Canonical JSON, which unlike Spark's spells the escapes of control codes in lower case."""
     fields = [members[key].alias(key) for key in sorted(members)]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json")
+    lowered = text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    for digit in "ABCDEF":
+        escape = rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}"
+        lowered = F.regexp_replace(lowered, escape, f"$1{digit.lower()}")
+    return F.when(text.contains("\\u00"), lowered).otherwise(text).alias("json")
 
 
 def _flags(**conditions: Column) -> Column:
