@@ -12,6 +12,7 @@ bytes and is mistaken for another about once in a billion lookups.
 import os
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,7 @@ class CountTables:
     def publish(self, spark: SparkSession, names: Iterable[str]) -> None:
         """Make finished tables mappable: from a remote store, Spark copies them to each worker."""
         for name in () if self._is_mounted() else names:
-            spark.sparkContext.addFile(self.location(name), recursive=True)
+            spark.sparkContext.addFile(quote(self.location(name), safe=":/@"), recursive=True)
 
     def values(self, name: str, shard: int) -> np.ndarray:
         """The values of every key of a shard."""
