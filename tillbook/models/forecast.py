@@ -1,14 +1,14 @@
 """Next year's monthly revenue per region and category.
 
 A single series is too noisy to show its own season and trend. They are learned from the company's
-total instead, and each series gets its usual share of that total.
+total instead, and each series gets its usual share of that total. Both fits use every earlier
+month. Recent months weigh more, and a pseudo-Huber loss keeps a freak month from taking over.
 """
 
 from datetime import date
-from decimal import Decimal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.exact import sum_or_zero
@@ -16,47 +16,43 @@ from tillbook.functions.line import month_start
 from tillbook.sources.storage import materialize
 
 SERIES = ("region", "category")
-HISTORY_MONTHS = 36
-# A series' best month counts for at most this many times its second best.
-SPIKE_LIMIT = Decimal("1.5")
+HALF_LIFE_MONTHS = 36
+# Errors up to about this part of the fitted value count squared, and larger ones linearly.
+USUAL_ERROR = 0.1
+
+_REWEIGHTINGS = 30
+_ONE_CENT = 0.01
 
 
 def forecast_year(lines: DataFrame, start: date) -> DataFrame:
     """Twelve months from ``start`` for each series with earlier lines, beside the actual revenue.
 
-    Lines from ``start`` on, which must be the first of a month, never influence the forecast.
+    Lines from ``start`` on, which must be the first of a month, never influence the forecast. A
+    month in which the whole company has no line is a gap in the data, not a month without sales.
     """
     if start.day != 1:
         raise ValueError(f"A forecast starts on the first of a month, not on {start}")
-    offset, revenue = F.col("offset"), F.col("revenue")
+    offset = F.col("offset")
     months_from_start = F.months_between(month_start(), F.lit(start)).cast("int").alias("offset")
     monthly = lines.dropna(subset="order_date").groupBy(*SERIES, months_from_start)
-    monthly = materialize(_with_usual(monthly.agg(sum_or_zero("sales").alias("revenue"))), "months")
+    monthly = materialize(monthly.agg(sum_or_zero("sales").alias("revenue")), "months")
 
-    company = dict(monthly.dropna(subset="usual").groupBy("offset").sum("usual").collect())
-    history = np.array([company.get(n, 0) for n in range(min(company, default=0), 0)], dtype=float)
+    # The calendar bounds these rows, and the entries of each series below.
+    company = sorted(monthly.where(offset < 0).groupBy("offset").sum("revenue").collect())
+    months, totals = np.array(company or [(-1, 0)], dtype=float).T
+    usual, ahead = _trend_and_season(months.astype(int), totals)
     series = (
         monthly.groupBy(*SERIES)
-        .agg(
-            F.min(offset).alias("first_offset"),
-            F.zeroifnull(F.try_divide(F.sum("usual"), F.lit(history.sum()))).alias("share"),
-            F.map_from_entries(
-                F.collect_list(F.when(offset.between(-12, 11), F.struct(offset, revenue)))
-            ).alias("two_years"),
-        )
-        .where(F.col("first_offset") < 0)
+        .agg(F.map_from_entries(F.collect_list(F.struct("offset", "revenue"))).alias("revenues"))
+        .where(F.array_min(F.map_keys("revenues")) < 0)
+        .withColumn("share", _usual_share(months.astype(int), usual))
     )
-
-    def happened(month: Column) -> Column:
-        return F.zeroifnull(F.try_element_at("two_years", month))
-
-    ahead = F.posexplode(F.lit(_next_year(history).tolist())).alias("offset", "company")
-    return series.select("*", ahead).select(
+    return series.select("*", F.posexplode(F.lit(ahead)).alias("offset", "company")).select(
         *SERIES,
         F.add_months(F.lit(start), offset).alias("month_start"),
         (F.col("share") * F.col("company")).alias("forecast_revenue"),
-        happened(offset).alias("actual_revenue"),
-        happened(offset - 12).alias("last_year_revenue"),
+        _happened(offset).alias("actual_revenue"),
+        _happened(offset - 12).alias("last_year_revenue"),
     )
 
 
@@ -73,24 +69,48 @@ def evaluate(forecast: DataFrame) -> dict[str, float | None]:
     return errors.first().asDict()
 
 
-def _with_usual(monthly: DataFrame) -> DataFrame:
-    """Add ``usual``: a history month's revenue, at least zero and with a one-off spike cut."""
-    in_history = F.col("offset").between(-HISTORY_MONTHS, -1)
-    earned = F.when(in_history, F.greatest("revenue", F.lit(0)))
-    best_first = (
-        Window.partitionBy(*SERIES)
-        .orderBy(earned.desc())
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    ceiling = F.nth_value(earned, 2).over(best_first) * SPIKE_LIMIT
-    return monthly.withColumn("usual", F.when(in_history, F.least(earned, ceiling)))
-
-
-def _next_year(history: np.ndarray) -> np.ndarray:
-    """The straight-line trend of the yearly totals, spread over the months by the mean season."""
-    whole_years = len(history) // 12
-    years = history[len(history) - 12 * whole_years :].reshape(whole_years, 12)
-    if not years.any():
-        return np.full(12, history.mean() if len(history) else 0.0)
-    trend = np.polyfit(range(whole_years), years.sum(axis=1), deg=min(1, whole_years - 1))
-    return max(0.0, np.polyval(trend, whole_years)) * years.sum(axis=0) / years.sum()
+def _happened(month: Column) -> Column:
+    return F.zeroifnull(F.try_element_at("revenues", month.cast("int")))
+
+
+def _trend_and_season(months: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit a straight line over the years times a factor per month of the year, in turns.
+
+    Returns the fitted values of ``months`` and those of the twelve months ahead, none below zero.
+    """
+    years, month_of_year = np.divmod(months, 12)
+    recency = 0.5 ** ((months[-1] - months) / HALF_LIFE_MONTHS)
+    # Within a single year, a trend cannot be told from the season.
+    degree = int(len(set(month_of_year)) < len(months))
+    season, fitted = np.ones(12), np.full(len(months), np.median(totals))
+    for _ in range(_REWEIGHTINGS):
+        weights = recency / np.hypot(totals - fitted, USUAL_ERROR * np.abs(fitted) + _ONE_CENT)
+        terms = np.vander(years - years[-1], degree + 1)
+        design = terms * (season[month_of_year] * np.sqrt(weights))[:, None]
+        line = np.linalg.lstsq(design, totals * np.sqrt(weights))[0]
+        level = terms @ line
+        earned = np.bincount(month_of_year, weights * level * totals, 12)
+        expected = np.bincount(month_of_year, weights * level * level, 12)
+        season = np.divide(earned, expected, out=np.ones(12), where=expected > 0)
+        fitted = level * season[month_of_year]
+    return fitted.clip(min=0), (np.polyval(line, -years[-1]) * season).clip(min=0)
+
+
+def _usual_share(months: np.ndarray, company: np.ndarray) -> Column:
+    """The multiple of the ``company``'s fitted revenue that fits a series best, at least zero."""
+    recency = 0.5 ** ((months[-1] - months) / HALF_LIFE_MONTHS)
+    known = {"month": months, "company": company, "recency": recency}
+    history = F.arrays_zip(*[F.lit(values).alias(name) for name, values in known.items()])
+
+    def refit(share: Column, _: Column) -> Column:
+        def add(sums: Column, entry: Column) -> Column:
+            earned, fitted = _happened(entry["month"]).cast("double"), share * entry["company"]
+            weight = entry["recency"] / F.hypot(earned - fitted, USUAL_ERROR * fitted + _ONE_CENT)
+            return F.array(sums[0] + weight * earned, sums[1] + weight * entry["company"])
+
+        def quotient(sums: Column) -> Column:
+            return F.greatest(F.try_divide(sums[0], sums[1]), F.lit(0.0))
+
+        return F.aggregate(history, F.lit([0.0, 0.0]), add, quotient)
+
+    return F.aggregate(F.array_repeat(F.lit(0), _REWEIGHTINGS), F.lit(1.0), refit)
