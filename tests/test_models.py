@@ -17,7 +17,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
-from tillbook.models import clusters, forecast, losses, margin_fit, queries
+from tillbook.models import clusters, forecast, losses, margin_fit, queries, recommend
 
 FUTURE = "order_date >= '2022-01-01'"
 
@@ -130,6 +130,35 @@ def test_the_forecast_continues_a_trend_and_shrugs_off_one_freak_month(spark):
     assert max(forecast_from(*steady, {"order_date": date(2020, 5, 5), "sales": 10**7})) < 800
 
 
+def test_every_training_month_can_move_the_forecast(spark):
+    def year_after(months, changed=None):
+        sold = [
+            {"order_date": date(n // 12, n % 12 + 1, 9), "sales": 150 if n == changed else 100}
+            for n in months
+        ]
+        year = forecast.forecast_year(lines(spark, *sold), queries.CUT_OFF)
+        return column(year.orderBy("month_start"), "forecast_revenue")
+
+    steady, long_history = pytest.approx([100] * 12), range(2022 * 12 - 59, 2022 * 12)
+    assert year_after(range(2016 * 12, 2019 * 12)) == steady
+    for month in (long_history[0], long_history[20], long_history[-1]):
+        assert year_after(long_history, changed=month) != steady
+
+
+def test_purchases_are_related_however_far_apart(spark):
+    def bought(customer, products):
+        return [
+            {"customer_id": customer, "product_id": product, "order_date": date(2019, 1, day)}
+            for day, product in enumerate(products, start=1)
+        ]
+
+    long_history = [f"P-{n}" for n in range(28)]
+    others = [row for n in range(5) for row in bought(f"other {n}", ["best seller"])]
+    sold = lines(spark, *bought("regular", long_history), *bought("new", ["P-0"]), *others)
+    best = recommend.recommend(sold, 27).where("customer_id = 'new' AND position IS NOT NULL")
+    assert set(column(best, "product_id")) == set(long_history[1:])
+
+
 @pytest.mark.parametrize("data", ["tiny_dir", "medium_dir"])
 def test_clusters_are_tight_and_their_centres_are_saved(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)

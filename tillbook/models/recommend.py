@@ -1,75 +1,58 @@
 """Products that a customer has not bought yet and probably will.
 
-A nearest-neighbour model over products: each purchase votes for the products that other buyers
-went on to buy, or had just bought. A product's score is its votes plus a little for being popular.
-Every product has such a score, and the recommendations are exactly the best-scoring unbought ones.
+A latent-factor model of all purchases. The table of who bought what, with busy customers and
+popular products scaled down, is reduced to its leading singular vectors by subspace iteration: each
+pass multiplies every customer's whole history by the current product factors. Work grows with the
+purchases, never with the square of a history, and every product is scored for every customer.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.exact import ratio
-from tillbook.operators.ordered import slice_in_order, with_window_columns
+from tillbook.errors import TillbookError
+from tillbook.operators.ordered import with_position
 from tillbook.sources.storage import materialize
 
-# Products are related if a customer first bought them at most this many purchases apart.
-CONTEXT = 4
-# The size of the model: this many neighbours per product.
-NEIGHBOURS = 20
-# Imaginary unrelated sightings per product, which mute the votes of rarely bought ones.
-SHRINKAGE = 80
-# Popularity counts as this many purchases' worth of votes.
-POPULARITY_WEIGHT = 0.5
+FACTORS = 32
+PASSES = 5
+# Popularity decides between products about which the factors say nothing.
+POPULARITY_WEIGHT = 0.01
+# The product factors go to every task, at 256 bytes each. A larger range is refused, not cut.
+MAX_PRODUCTS = 500_000
 
-# Votes are summed as decimals so that rankings do not depend on the order of addition.
-_VOTE = "decimal(8,8)"
+_SCORES_PER_BLOCK = 1 << 21
+_SCORE_PLACES = 8
 
 
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
-    """Each customer's best unbought products: ``position`` and ``score``.
+    """Each customer's best unbought products: ``position`` and ``score``, ties to the best seller.
 
-    The best sellers they have not bought come along as a baseline, under ``baseline_position``. A
-    row is returned if either position is at most ``count``.
+    The best sellers they have not bought come along as a baseline, on rows of their own that have a
+    ``baseline_position`` instead.
     """
-    identified = lines.dropna(subset=["customer_id", "product_id"])
-    first_bought = F.min("order_date").alias("first_bought")
-    purchases = materialize(
-        identified.groupBy("customer_id", "product_id").agg(first_bought), "purchases"
-    )
-    popularity = materialize(_popularity(purchases), "popularity")
-    neighbours = materialize(_neighbours(purchases), "neighbours")
-
-    votes = purchases.join(neighbours, "product_id").select(
-        "customer_id", F.col("neighbour").alias("product_id"), "vote"
-    )
-    # Of the products without votes only the most popular can make the list. Someone who bought n
-    # products finds enough unbought ones among the first n + count.
-    depth = F.sequence(F.lit(1), F.col("count") + count)
-    best_sellers = (
-        purchases.groupBy("customer_id")
-        .count()
-        .select("customer_id", F.explode(depth).alias("sales_rank"))
-        .join(popularity, "sales_rank")
-        .select("customer_id", "product_id")
+    bought = lines.select("customer_id", "product_id").dropna().distinct()
+    purchases = materialize(bought, "purchases")
+    popularity = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranked = with_position(popularity, "rank", [F.desc("buyers"), "product_id"])
+    products = materialize(ranked.withColumn("rank", F.col("rank") - 1), "products")
+    buyers = products.orderBy("rank").limit(MAX_PRODUCTS + 1).select("buyers").toArrow()
+    if len(buyers) > MAX_PRODUCTS:
+        raise TillbookError(f"The recommender handles at most {MAX_PRODUCTS:,} products")
+    buyers = buyers["buyers"].to_numpy()
+
+    # A history has each product once, so the check above bounds it too.
+    owned = purchases.join(products, "product_id").groupBy("customer_id")
+    histories = materialize(owned.agg(F.collect_list("rank").alias("owned")), "histories")
+    best = histories.mapInArrow(
+        partial(_best_unbought, _product_factors(histories, buyers), buyers, count),
+        "customer_id string, rank long, position int, score double, baseline_position int",
     )
-    candidates = (
-        votes.unionByName(best_sellers, allowMissingColumns=True)
-        .unionByName(purchases.withColumn("bought", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("vote").alias("votes"), F.count("bought").alias("bought"))
-        .where(F.col("bought") == 0)
-        .join(popularity, "product_id")
-        .withColumn("score", (F.zeroifnull("votes") + F.col("prior")).cast("double"))
-    )
-    # A customer has one row per product here, however many lines they have.
-    customer = Window.partitionBy("customer_id")
-    return candidates.select(
-        "customer_id",
-        F.row_number().over(customer.orderBy(F.desc("score"), "sales_rank")).alias("position"),
-        "product_id",
-        "score",
-        F.row_number().over(customer.orderBy("sales_rank")).alias("baseline_position"),
-    ).where(F.least("position", "baseline_position") <= count)
+    return best.join(F.broadcast(products), "rank").drop("rank", "buyers")
 
 
 def with_outcome(recommended: DataFrame, later_lines: DataFrame) -> DataFrame:
@@ -91,37 +74,69 @@ def evaluate(judged: DataFrame, count: int = 10) -> dict[str, int]:
     return found.first().asDict()
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = with_window_columns(
-        slice_in_order(buyers, [], [F.desc("buyers"), "product_id"]),
-        running={"sales_rank": F.lit(1)},
-        total={"all_purchases": "buyers"},
-    )
-    prior = ratio("buyers", "all_purchases") * POPULARITY_WEIGHT
-    return ranked.select("product_id", "sales_rank", prior.cast(_VOTE).alias("prior"))
-
-
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    """Work grows with the number of purchases, not with the square of a customer's history."""
-    shuffled_within_day = F.xxhash64("customer_id", "product_id")
-    history = Window.partitionBy("customer_id").orderBy("first_bought", shuffled_within_day)
-    next_ones = [F.lead("product_id", step).over(history) for step in range(1, CONTEXT + 1)]
-    forward = F.struct("product_id", "neighbour")
-    backward = F.expr("struct(neighbour AS product_id, product_id AS neighbour)")
-    sightings = (
-        purchases.withColumn("next_ones", F.array(*next_ones))
-        .select("product_id", F.explode("next_ones").alias("neighbour"))
-        .dropna()
-        .select(F.inline(F.array(forward, backward)))
-        .groupBy("product_id", "neighbour")
-        .count()
-    )
-    product = Window.partitionBy("product_id")
-    vote = F.col("count") / (F.sum("count").over(product) + SHRINKAGE)
-    closeness = F.row_number().over(product.orderBy(F.desc("count"), "neighbour"))
-    return (
-        sightings.withColumns({"vote": F.floor(vote, 8).cast(_VOTE), "closeness": closeness})
-        .where(F.col("closeness") <= NEIGHBOURS)
-        .select("product_id", "neighbour", "vote")
-    )
+def _product_factors(histories: DataFrame, buyers: np.ndarray) -> np.ndarray:
+    """One row per product; the dot product of two rows says how strongly buyers link them."""
+    width, damping = min(FACTORS, len(buyers)), 1 / np.sqrt(buyers)[:, None]
+    image = np.random.default_rng(0).normal(size=(len(buyers), width))
+    if not width:
+        return image
+    sums = [F.expr(f"sum(part[{place}])") for place in range(width)]
+    for _ in range(PASSES):
+        basis = np.linalg.qr(image).Q
+        parts = histories.select("owned").mapInArrow(
+            partial(_through_buyers, basis * damping), "rank long, part array<double>"
+        )
+        ranks, *columns = parts.groupBy("rank").agg(*sums).toArrow().columns
+        image = np.column_stack(columns)[np.argsort(ranks)] * damping
+    strengths, directions = np.linalg.eigh(basis.T @ image)
+    return basis @ directions * np.sqrt(strengths.clip(min=0)) * damping
+
+
+def _tastes(factors: np.ndarray, owned: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each customer's mean product factors, and the customer and product of every purchase."""
+    sizes, products = owned.value_lengths().to_numpy(), owned.flatten().to_numpy()
+    means = np.add.reduceat(factors[products], np.cumsum(sizes) - sizes) / sizes[:, None]
+    return means, np.repeat(np.arange(len(sizes)), sizes), products
+
+
+def _through_buyers(factors: np.ndarray, batches: Iterable) -> Iterator[pa.RecordBatch]:
+    """Per product, the summed tastes of its buyers in one partition."""
+    sums, sold = np.zeros_like(factors), np.zeros(len(factors), bool)
+    for batch in batches:
+        tastes, customers, products = _tastes(factors, batch["owned"])
+        np.add.at(sums, products, tastes[customers])
+        sold[products] = True
+    if sold.any():
+        yield pa.record_batch({"rank": np.flatnonzero(sold), "part": list(sums[sold])})
+
+
+def _best_unbought(
+    factors: np.ndarray, buyers: np.ndarray, count: int, batches: Iterable
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = max(1, _SCORES_PER_BLOCK // len(buyers))
+        for block in (batch.slice(start, step) for start in range(0, len(batch), step)):
+            tastes, customers, products = _tastes(factors, block["owned"])
+            affinity = (tastes @ factors.T).clip(min=0) + POPULARITY_WEIGHT / buyers.sum()
+            personal = np.round(affinity * buyers, _SCORE_PLACES)
+            for name, scores in (("position", personal), ("baseline_position", personal * 0)):
+                scores[customers, products] = -1
+                rows, ranks, positions = _highest(scores, count)
+                unplaced = pa.nulls(len(rows), pa.int32())
+                columns = {
+                    "customer_id": block["customer_id"].take(rows),
+                    "rank": ranks,
+                    "position": unplaced,
+                    "score": scores[rows, ranks],
+                    "baseline_position": unplaced,
+                }
+                yield pa.record_batch(columns | {name: positions})
+
+
+def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and position of each row's best scores that are not negative; ties go left."""
+    width = scores.shape[1]
+    keys = np.arange(width) - np.rint(scores * 10**_SCORE_PLACES).astype(np.int64) * width
+    best = np.sort(np.partition(keys, min(count, width) - 1, axis=1)[:, :count], axis=1)
+    rows, places = np.nonzero(best < width)
+    return rows, best[rows, places] % width, places.astype(np.int32) + 1
