@@ -28,9 +28,28 @@ def test_a_batch_log_ignores_repeated_and_unfinished_batches(spark, tmp_path):
     assert log.read().isEmpty()
     log.append("b", lines(spark, {"city": "first"}, {"city": "kept"}))
     log.append("b", lines(spark, {"city": "repeated"}))
-    lines(spark, {"city": "unfinished"}).write.parquet(f"{tmp_path}/000000001-lost")
+    lines(spark, {"city": "unfinished"}).write.parquet(f"{tmp_path}/batch-lost")
     log.append("a", lines(spark, {"city": "revised"}))
 
     assert sorted(column(log.read(), "city")) == ["first", "kept", "revised"]
     assert column(log.last_batch(), "city") == ["revised"]
     assert sorted(column(log.newest_rows(["row_id"]), "city")) == ["kept", "revised"]
+
+
+def test_adding_and_finding_batches_never_lists_the_history(spark, tmp_path, monkeypatch):
+    log = BatchLog(spark, str(tmp_path), ORDER_LINE)
+    monkeypatch.delattr(storage, "marked_folders")
+    log.append("first", lines(spark, {}))
+    for number in range(1, 40):
+        storage.write_note(spark, f"{tmp_path}/_order", str(number), "second")
+    log.append("second", lines(spark, {}))
+    assert list(log.newest_first()) == [log.find("second"), log.find("first")]
+    assert log.find("third") is None
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = storage.Passes("probe")
+    first = passes.store(lines(spark, {}))
+    (first_file,) = first.inputFiles()
+    assert passes.store(first.union(first)).count() == 2
+    assert not storage.exists(spark, first_file)

@@ -124,5 +124,5 @@ def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, awkward_dir
     first = sorted(tuples(queries.stream_quality_monitor(spark, awkward_dir, str(tmp_path))))
     again = sorted(tuples(queries.stream_quality_monitor(spark, awkward_dir, str(tmp_path))))
     assert again == first
-    assert len(list(Path(tmp_path, "published").iterdir())) == 3
+    assert len(list(Path(tmp_path, "published").glob("batch-*"))) == 3
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.functions.exact import ratio
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import Passes, materialize
 
 # Baskets with more products than this are cut into tiles of about this many.
 TILE_SIZE = 64
@@ -61,8 +61,9 @@ def frequent_sets(
     )
     partners = materialize(partners, "partners")
     growing = _extend(_extend(empty_sets, partners), partners)
+    passes = Passes("candidates")
     while not found[-1].isEmpty():
-        candidates = materialize(_extend(growing, partners), "candidates")
+        candidates = passes.store(_extend(growing, partners))
         counted = candidates.groupBy("products").agg(F.sum("orders").alias("orders"))
         found.append(materialize(counted.where(F.col("orders") >= needed), "sets"))
         growing = candidates.join(found[-1], "products", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.groups import with_group_totals
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import Passes
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -20,10 +20,11 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     downhill = edges.where(F.col(one) != F.col(another)).select(
         F.greatest(one, another).alias("node"), F.least(one, another).alias("other")
     )
-    forest = materialize(downhill.distinct(), "edges")
+    passes = Passes("edges")
+    forest = passes.store(downhill.distinct())
     while not _only_stars(forest):
-        flatter = materialize(_large_star(forest), "edges")
-        forest = materialize(_small_star(flatter), "edges")
+        flatter = passes.store(_large_star(forest))
+        forest = passes.store(_small_star(flatter))
     return forest.withColumnRenamed("other", "root")
 
 

@@ -56,9 +56,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def staging_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
     """A new folder that is removed if the block succeeds, and kept for recovery if it does not."""
-    folder = _unused_path(spark, label)
+    folder = _unused_path(spark, label, parent)
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     yield folder
@@ -114,6 +114,24 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
     return save(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", compression)
 
 
+class Passes:
+    """Stores the results of a loop like ``materialize``, but keeps only the latest one."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows``, which may read the result before, and then remove that result."""
+        spark, earlier = rows.sparkSession, self._folder
+        self._folder = scratch_folder(spark, self._label)
+        stored = save(rows, f"{self._folder}/rows")
+        if earlier:
+            file_system, path = _resolve(spark, earlier)
+            file_system.delete(path, True)
+        return stored
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """An absolute form of ``location`` that includes its file system's scheme."""
     file_system, path = _resolve(spark, location)
@@ -145,15 +163,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def mark(spark: SparkSession, folder: str, marker: str, note: object = None) -> None:
-    """Record a fact about ``folder`` in a small file, which appears whole or not at all."""
+def write_note(spark: SparkSession, folder: str, name: str, note: object) -> None:
+    """Write a small JSON file, which appears whole or not at all."""
     unfinished = f"{folder}/_{uuid.uuid4().hex}"
     _write_file(spark, unfinished, json.dumps(note).encode())
-    move(spark, unfinished, f"{folder}/{marker}")
+    move(spark, unfinished, f"{folder}/{name}")
+
+
+def mark(spark: SparkSession, folder: str, marker: str, note: object = None) -> None:
+    """Commit a step: what was written to ``folder`` counts from the moment ``marker`` is there."""
+    write_note(spark, folder, marker, note)
 
 
 def read_mark(spark: SparkSession, folder: str, marker: str) -> Any:
-    """The note that ``mark`` left."""
+    """The note that ``mark`` or ``write_note`` left."""
     file_system, path = _resolve(spark, f"{folder}/{marker}")
     stream = file_system.open(path)
     try:
@@ -174,8 +197,9 @@ def input_files(rows: DataFrame) -> list[str]:
     return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
 
 
-def _unused_path(spark: SparkSession, label: str) -> str:
-    return f"{shared_folder(spark)}/tillbook/{label}-{uuid.uuid4().hex}"
+def _unused_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    parent = parent or f"{shared_folder(spark)}/tillbook"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
