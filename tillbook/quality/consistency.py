@@ -99,10 +99,10 @@ def lookup_mismatches(
         listed = lookup.select(*[F.col(name).alias(f"listed_{name}") for name in (key, *values)])
         return rows.join(listed, F.col(key) == F.col(f"listed_{key}"), "left")
 
-    joined = look_up(lines, catalog, "product_id", "category", "sub_category")
+    joined = look_up(lines, accounts, "customer_id")
+    joined = look_up(joined, catalog, "product_id", "category", "sub_category")
     joined = look_up(joined, ship_modes, "ship_mode")
     joined = look_up(joined, territories, "state", "region")
-    joined = look_up(joined, accounts, "customer_id")
     findings = F.array(
         _unknown("unknown_customer", "customer_id"),
         _unknown("unknown_product", "product_id"),
