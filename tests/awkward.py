@@ -65,6 +65,7 @@ def awkward_tables(seed):
         "line_updates": _updates(rng, order_lines),
         "raw_order_lines": _raw_rows(rng, 200),
         "export_files": _files(rng),
+        "line_deletions": _deletions(rng),
         "customer_accounts": [
             {"customer_id": f"C-{n}", "customer_name": name, "segment": "Trade"}
             for n, name in enumerate(["Ada Quill", "  Bo  van Reed ", "Cher", " ", *TEXTS[2:]])
@@ -132,6 +133,19 @@ def _updates(rng, order_lines):
     return rows + rng.choices(rows, k=20)
 
 
+def _deletions(rng):
+    rows = [
+        {
+            "deletion_id": deletion_id,
+            "load_date": date(2023, 3, rng.choice([13, 20, 27, 30])),
+            "deleted_at": datetime(2023, 3, rng.choice([5, 6, 12]), rng.choice([0, 23]), 30),
+            "row_id": rng.choice([900, 77_777, *range(40), *range(1_000, 1_010)]),
+        }
+        for deletion_id in range(60)
+    ]
+    return rows + rng.choices(rows, k=10)
+
+
 def _raw_rows(rng, count):
     def text(name):
         return rng.choice(RAW_MISSING if rng.random() < 0.05 else (POOLS | RAW_POOLS)[name])

@@ -1,8 +1,10 @@
 """Delivered files are read as Python's csv module reads them. The garbled files are made up."""
 
 import csv
+import gzip
 import io
 import random
+import re
 
 import pytest
 
@@ -38,26 +40,56 @@ def test_files_in_a_table_are_cut_at_record_ends(spark):
     assert_same_rows(read(parts), [row for text in texts for row in expected_rows(text)])
 
 
-@pytest.mark.parametrize("records_per_part", [1, 7])
-def test_large_files_are_read_in_blocks_with_records_intact(spark, tmp_path, records_per_part):
+def parts_of_folder(spark, folder, block_bytes=deliveries.BLOCK_BYTES):
+    return deliveries.read_parts(deliveries.survey_folder(spark, str(folder), block_bytes))
+
+
+@pytest.mark.parametrize("block_bytes", [5, 70])
+def test_large_files_are_read_in_blocks_with_records_intact(spark, tmp_path, block_bytes):
     rng = random.Random(13)
     texts = {"utf-8": 3_000, "utf-8-sig": 3_000, "latin-1": 3_000, "cp1252": 20}
     texts = {encoding: garbled_text(rng, tokens) for encoding, tokens in texts.items()}
     for encoding, text in texts.items():
         (tmp_path / f"{encoding} export.csv").write_bytes(text.encode(encoding))
-    in_small_blocks = spark.newSession()
-    in_small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "700")
 
-    parts = deliveries.parts_of_folder(in_small_blocks, str(tmp_path), 500, records_per_part)
+    parts = parts_of_folder(spark, tmp_path, block_bytes)
     assert parts.count() > 100
     assert_same_rows(read(parts), [row for text in texts.values() for row in expected_rows(text)])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10, 10_000])
-def test_one_bad_byte_makes_the_whole_file_latin_1(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "mixed.csv").write_bytes("City\né\nplain\n".encode() + b"\xe9")
-    parts = deliveries.parts_of_folder(spark, str(tmp_path), whole_file_bytes, records_per_part=1)
-    assert sorted(column(files.raw_lines(parts), "city")) == ["plain", "Ã©", "é"]
+@pytest.mark.parametrize("block_bytes", [1, 4, 10_000])
+def test_the_rows_of_a_file_do_not_depend_on_its_size(spark, tmp_path, block_bytes):
+    cities = {
+        b"City\nx\ny\r": ["x", "y\r"],
+        b'City\nx\n"open': ["open", "x"],
+        b"\xef\xbb\xbf City\n\xe9\n": [None],
+        b'\xef\xbb\xbf"City\n"\n\xef\xbb\xbfx\n': ["\ufeffx"],
+        "City\né\nplain\n".encode() + b"\xe9": ["plain", "Ã©", "é"],
+        b"\n" * 50 + b"City\nlate": ["late"],
+        gzip.compress(b"City\npacked\n", mtime=0): [],
+    }
+    for number, content in enumerate(cities):
+        (tmp_path / f"{number}.csv.gz").write_bytes(content)
+    expected = [(city, None, None) for found in cities.values() for city in found]
+    assert_same_rows(read(parts_of_folder(spark, tmp_path, block_bytes)), expected)
+    assert_same_rows(read(deliveries.parts_of_table(delivered(spark, *cities))), expected)
+
+
+def test_only_byte_ranges_are_shuffled_on_the_way_to_the_rows(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("City\nAshby\n")
+    files.raw_lines(parts_of_folder(spark, tmp_path, block_bytes=4)).explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert not re.search("content|text|body", shuffled)
+
+
+def test_hidden_data_files_are_rejected_and_markers_ignored(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c.csv", "_SUCCESS", ".a.csv.crc"):
+        (tmp_path / name).write_text(f"City\n{name}\n")
+    survey = deliveries.survey_folder(spark, str(tmp_path))
+    assert column(files.raw_lines(deliveries.read_parts(survey)), "city") == ["a.csv"]
+    assert sorted(tuples(files.rejected_files(survey).select("file_id", "reason"))) == [
+        (f"{tmp_path}/{name}", "hidden file name") for name in (".c.csv", "_b.csv")
+    ]
 
 
 def test_very_long_fields_are_read_whole(spark):
@@ -72,7 +104,7 @@ def test_landed_files_keep_their_bytes_and_unusable_ones_are_named(spark, tmp_pa
     assert deliveries.land_files(delivered(spark, *contents), str(folder)) == len(contents)
     assert [path.read_bytes() for path in sorted(folder.iterdir())] == contents
 
-    rejected = files.rejected_files(deliveries.parts_of_folder(spark, str(folder)), ["profit"])
+    rejected = files.rejected_files(parts_of_folder(spark, folder), ["profit"])
     assert sorted(tuples(rejected.select(deliveries.landed_file_id(), "reason"))) == [
         (1, "lacks profit"),
         (2, "no header"),
@@ -84,7 +116,7 @@ def test_landed_files_keep_their_bytes_and_unusable_ones_are_named(spark, tmp_pa
 
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
-        deliveries.parts_of_folder(spark, str(tmp_path / "nowhere"))
+        parts_of_folder(spark, tmp_path / "nowhere")
 
 
 def test_extra_fields_are_compared_one_by_one(spark):

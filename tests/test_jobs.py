@@ -22,7 +22,7 @@ from tillbook.plans.statements import run_statement
 from tillbook.quality.queries import check_margin_range
 from tillbook.schema import CLEANED_COLUMNS, ORDER_COLUMNS, RAW_HEADERS
 from tillbook.sources import extracts, warehouse
-from tillbook.sources.tables import order_lines
+from tillbook.sources.tables import order_lines, read_table
 
 
 @pytest.fixture
@@ -35,7 +35,7 @@ def table(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("sales"))
     three = lines(spark, {}, {"region": "South", "profit": "50"}, {"order_date": None})
     warehouse.replace_table(with_derived_columns(three), folder)
-    return folder
+    return warehouse.read_warehouse(spark, folder)
 
 
 def write_and_load(spark, paths, *differences):
@@ -143,15 +143,43 @@ def test_the_suite_counts_what_plain_sql_counts(spark, awkward_dir):
     }
 
 
-@pytest.mark.parametrize("check", [queries.check_row_count, queries.check_required_columns])
-def test_a_fresh_load_passes_the_structural_checks(spark, awkward_dir, check):
-    assert column(check(spark, awkward_dir), "passed") == [True]
+def test_a_fresh_load_passes_the_structural_checks(spark, awkward_dir, paths):
+    assert column(queries.check_row_count(spark, awkward_dir, paths.home), "passed") == [True]
+    for stored in ({"extract": paths.extract}, {"table": paths.table}):
+        assert queries.check_required_columns(spark, awkward_dir, **stored).first().passed
+    assert queries.check_required_columns(spark, awkward_dir).first().violations == 6
 
+    described = tuples(queries.table_schema_report(spark, awkward_dir, paths.table))
+    assert tuple(row[1] for row in described) == CLEANED_COLUMNS
+    (counts,) = tuples(duck(awkward_dir, "SELECT count(sales), count(*) FROM order_lines"))
+    assert described[17][:5] == (18, "sales", "decimal(18,2)", False, False)
+    assert described[17][5:] == (counts[0], counts[1] - counts[0])
 
-def test_the_schema_report_lists_the_columns_in_order(spark, awkward_dir):
-    described = tuples(queries.table_schema_report(spark, awkward_dir))
-    assert len(described) == 28
-    assert described[17] == (18, "sales", "decimal(18,2)", False, False)
+
+def test_a_dropped_an_extra_and_a_retyped_column_are_seen_in_place(spark, table, paths):
+    drifted = table.drop("order_quarter").withColumns(
+        {"order_month": F.col("order_month").cast("string"), "till no.": F.lit(7)}
+    )
+    warehouse.replace_table(drifted, paths.table)
+    extracts.write_csv(drifted, paths.extract)
+    files_before = {path: path.stat().st_mtime_ns for path in Path(paths.home).rglob("*")}
+
+    kinds = {row[1]: row[2] for row in tuples(queries.table_schema_report(spark, "", paths.table))}
+    assert kinds == dict(drifted.dtypes)
+    in_table = queries.check_required_columns(spark, "", table=paths.table).first()
+    assert in_table.detail == "order_month is string, order_quarter is missing"
+    in_extract = queries.check_required_columns(spark, "", extract=paths.extract).first()
+    assert in_extract.detail == "order_quarter is missing"
+    assert {path: path.stat().st_mtime_ns for path in Path(paths.home).rglob("*")} == files_before
+
+
+def test_an_own_export_is_cleaned_alike_by_both_readers(spark, awkward_dir, tmp_path):
+    raw = f"{tmp_path}/raw"
+    extracts.write_raw_csv(read_table(spark, awkward_dir, "raw_order_lines"), raw)
+    homes = {own: etl.Paths(f"{tmp_path}/{own}") for own in (True, False)}
+    fast, general = (etl.clean_deliveries(spark, raw, homes[own], own) for own in homes)
+    assert fast == general
+    assert_same_rows(*[tuples(extracts.read_extract(spark, h.extract)) for h in homes.values()])
 
 
 def test_margin_offenders_are_set_aside(spark, awkward_dir, tmp_path):
@@ -161,10 +189,10 @@ def test_margin_offenders_are_set_aside(spark, awkward_dir, tmp_path):
     assert min(map(abs, margins)) > 1.05
 
 
-def test_statement_parameters_are_values_and_not_text(spark, table):
+def test_statement_parameters_are_values_and_not_text(table):
     statement = "SELECT count(*) AS n FROM sales WHERE region = :region;"
-    assert run_statement(spark, table, statement, {"region": "North"}).first().n == 2
-    assert run_statement(spark, table, statement, {"region": "x' OR 'a' = 'a"}).first().n == 0
+    assert run_statement(table, statement, {"region": "North"}).first().n == 2
+    assert run_statement(table, statement, {"region": "x' OR 'a' = 'a"}).first().n == 0
 
 
 @pytest.mark.parametrize(
@@ -177,17 +205,16 @@ def test_statement_parameters_are_values_and_not_text(spark, table):
         "SELECT no_such_column FROM sales",
     ],
 )
-def test_only_valid_queries_are_run(spark, table, statement):
+def test_only_valid_queries_are_run(table, statement):
     with pytest.raises(StatementRefusedError):
-        run_statement(spark, table, statement)
+        run_statement(table, statement)
 
 
 def test_the_report_pack_saves_every_answer_with_all_its_columns(spark, table, tmp_path):
-    save_report_pack(spark, table, str(tmp_path))
-    loaded = warehouse.read_warehouse(spark, table)
+    save_report_pack(table, str(tmp_path))
     for name, question in REPORTS.items():
         saved = spark.read.parquet(f"{tmp_path}/{name}").orderBy("sort_order").drop("sort_order")
-        assert tuples(saved) == tuples(question.answer(loaded))
+        assert tuples(saved) == tuples(question.answer(table))
 
 
 def test_a_quarantine_run_replaces_both_outputs(spark, tmp_path):

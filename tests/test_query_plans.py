@@ -4,13 +4,22 @@ import re
 
 import pytest
 
-from tests.support import lines
+from tests.support import lines, write_tables
 from tillbook.catalog import named_queries
 from tillbook.cleaning.derived import with_derived_columns
 from tillbook.reports import bi
 from tillbook.sources import warehouse
 
 QUERIES = named_queries()
+# No broadcasts, and Spark's default handling of skew scaled down to a few thousand rows.
+SMALL_SKEW_SETTINGS = {
+    "autoBroadcastJoinThreshold": "-1",
+    "files.maxPartitionBytes": "64k",
+    "adaptive.forceOptimizeSkewedJoin": "false",
+    "adaptive.advisoryPartitionSizeInBytes": "2k",
+    "adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 @pytest.fixture
@@ -77,3 +86,37 @@ def test_no_cross_joins_and_no_python_workers(plan, name):
 @pytest.mark.parametrize("name", ["customer_revenue_concentration", "summary_statistics"])
 def test_global_orderings_do_not_gather_rows_in_one_partition(plan, name):
     assert "SinglePartition" not in plan(name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bi_kpi_cards",
+        "bi_monthly_revenue_profit",
+        "bi_subcategory_profit",
+        "bi_geo_sales",
+        "bi_segment_share",
+    ],
+)
+def test_every_visual_pushes_its_years_into_the_scan(spark, tiny_dir, explain, name):
+    shown = explain(QUERIES[name](spark, tiny_dir, years=[2020, 2022]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date,2020-01-01\)", shown)
+
+
+@pytest.mark.parametrize(
+    ("name", "key"), [("lookup_mismatches", "customer_id"), ("star_schema_export", "customer_key")]
+)
+def test_a_hot_customer_is_split_in_a_shuffled_join(spark, tmp_path, capsys, name, key):
+    session = spark.newSession()
+    for setting, value in SMALL_SKEW_SETTINGS.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    accounts = [{"customer_id": f"C-{n}"} for n in range(300)]
+    folder = write_tables(tmp_path, customer_accounts=accounts)
+    customers = [{"customer_id": "C-0" if n % 2 else f"C-{n % 300}"} for n in range(4000)]
+    hot = lines(session, *customers).repartition(8)
+    hot.write.mode("overwrite").parquet(f"{folder}/order_lines.parquet")
+
+    result = QUERIES[name](session, folder)
+    result.collect()
+    result.explain()
+    assert f"SortMergeJoin(skew=true) [{key}" in capsys.readouterr().out

@@ -8,10 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.changes import loads, versions
+from tillbook.changes import file_loads, loads, versions
 from tillbook.changes.line_table import LineTable
-from tillbook.changes.monthly_summary import maintain_summary
-from tillbook.schema import CLEANED_COLUMNS
+from tillbook.changes.monthly_summary import maintain_summary, verify_summary
+from tillbook.schema import CLEANED_COLUMNS, ORDER_COLUMNS
 from tillbook.sources.storage import run_folder, save
 from tillbook.sources.tables import as_doubles, order_lines, read_table
 
@@ -63,8 +63,8 @@ def refresh_changed_years(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rewrite just the stored years that the updates touch, and show each before and after."""
-    table = _table(spark, data_dir, output)
-    return as_doubles(loads.refresh_years(table, _updates(spark, data_dir)))
+    table, first_lines = _table(spark, data_dir, output), order_lines(spark, data_dir)
+    return as_doubles(loads.refresh_years(table, first_lines, _updates(spark, data_dir)))
 
 
 def maintain_monthly_summary(
@@ -74,6 +74,29 @@ def maintain_monthly_summary(
     return as_doubles(maintain_summary(_table(spark, data_dir, output), _updates(spark, data_dir)))
 
 
+def apply_line_deletions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Carry the table and its monthly summary through all updates and cancellations."""
+    table = _table(spark, data_dir, output)
+    deletions = read_table(spark, data_dir, "line_deletions")
+    feed = loads.with_cancellations(_updates(spark, data_dir), deletions)
+    summary = maintain_summary(table, feed)
+    table.compact()
+    verify_summary(table, summary)
+    return as_doubles(table.read().select(*ORDER_COLUMNS, "source_update_id"))
+
+
+def etl_incremental_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Clean the delivered files into a keyed table, load by load, and return the table."""
+    delivered = read_table(spark, data_dir, "file_deliveries")
+    table = file_loads.take_in(delivered, output or run_folder(spark, "file-loads"))
+    source = table.read().withColumnRenamed("source_update_id", "source_file_id")
+    return as_doubles(source.select(*CLEANED_COLUMNS, "source_file_id", "loaded_at"))
+
+
 def line_version_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -18,7 +18,8 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 def reconcile(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """The lines that the updates add or leave different, and how much money that moves."""
-    before = once_per(lines, "row_id").select("row_id", _whole_line().alias("before"))
+    updated = lines.join(updates.select("row_id").distinct(), "row_id", "left_semi")
+    before = once_per(updated, "row_id").select("row_id", _whole_line().alias("before"))
     after = newest_updates(updates).select("row_id", _whole_line().alias("after"))
 
     def change(amount: str) -> Column:

@@ -25,7 +25,8 @@ def with_verdict(parts: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     names, header = F.col("names"), F.col("header")
     lacking = F.array_except(F.lit(list(required)).cast("array<string>"), names)
     reason = (
-        F.when(header == "", "no header")
+        F.when(F.col("hidden") if "hidden" in parts.columns else F.lit(False), "hidden file name")
+        .when(header == "", "no header")
         .when(F.array_contains(names, ""), "empty column name")
         .when(F.size(F.array_distinct(names)) < F.size(names), "repeated column name")
         .when(F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, " and ")))
@@ -38,7 +39,7 @@ def with_verdict(parts: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 
 
 def rejected_files(parts: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The parts of unusable files with the ``reason``, whole so that they can be repaired."""
+    """The parts of unusable files, read or only surveyed, with the ``reason``."""
     return with_verdict(parts, required).dropna(subset="reason").select(*parts.columns, "reason")
 
 
@@ -111,6 +112,20 @@ def clean_separately(parts: DataFrame) -> DataFrame:
     A rule about a column that the file lacks is skipped. Unknown columns count when rows are
     compared, and come out in ``extra_fields`` as ``name=value`` pairs joined by semicolons.
     """
+    pairs = F.transform("extras", lambda extra: F.concat_ws("=", extra["name"], extra["value"]))
+    return (
+        with_derived_columns(distinct_records(parts).where("is_complete"))
+        .withColumn("extra_fields", F.when(F.size("extras") > 0, F.array_join(pairs, ";")))
+        .select("file_id", *CLEANED_COLUMNS, "extra_fields")
+    )
+
+
+def distinct_records(parts: DataFrame) -> DataFrame:
+    """Each file's distinct records, typed, before any is dropped.
+
+    Beside ``file_id`` and the order columns they have their number of ``copies``, ``is_complete``
+    and ``extras``: the name and value of each unknown field that is not missing, in header order.
+    """
     files = _usable(parts, required=MONEY_COLUMNS).withColumns(
         {
             "absent": F.array_except(_known_names(), "names"),
@@ -121,22 +136,20 @@ def clean_separately(parts: DataFrame) -> DataFrame:
     rows = files.select("file_id", "absent", "unknown", _one_row_per_record(extras))
 
     def labelled(name: Column, value: Column) -> Column:
-        return F.when(~value.isin(*notation.MISSING_MARKERS), F.concat(name, F.lit("="), value))
+        extra = F.struct(name.alias("name"), value.alias("value"))
+        return F.when(~value.isin(*notation.MISSING_MARKERS), extra)
 
     complete = [F.isnotnull(n) | F.array_contains("absent", n) for n in rules.ESSENTIAL_COLUMNS]
-    kept = rules.drop_exact_duplicates(
+    comparable = rules.respell_numbers(
         rules.read_fields(rows)
-        .where(reduce(and_, complete))
+        .withColumn("is_complete", reduce(and_, complete))
         .withColumn("extras", F.array_compact(F.zip_with("unknown", "extras", labelled)))
         .withColumn("lacks_postal_code", F.array_contains("absent", "postal_code"))
         .drop("absent", "unknown")
     )
-    return (
-        with_derived_columns(rules.to_typed(kept))
-        .withColumn("postal_code", F.when(~F.col("lacks_postal_code"), F.col("postal_code")))
-        .withColumn("extra_fields", F.when(F.size("extras") > 0, F.array_join("extras", ";")))
-        .select("file_id", *CLEANED_COLUMNS, "extra_fields")
-    )
+    counted = comparable.groupBy(comparable.columns).agg(F.count("*").alias("copies"))
+    postal_code = F.when(~F.col("lacks_postal_code"), F.col("postal_code"))
+    return rules.to_typed(counted).withColumn("postal_code", postal_code).drop("lacks_postal_code")
 
 
 def _usable(parts: DataFrame, required: Sequence[str] = ()) -> DataFrame:

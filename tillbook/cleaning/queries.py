@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.cleaning import audit, derived, files, rules
+from tillbook.cleaning import audit, derived, files, resends, rules
 from tillbook.schema import DERIVED_COLUMNS, ORDER_COLUMNS
 from tillbook.sources import deliveries
 from tillbook.sources.storage import run_folder, save, scratch_folder
@@ -27,10 +27,10 @@ def csv_scan_raw(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output or run_folder(spark, "raw-scan")
     landing = scratch_folder(spark, "landing")
     deliveries.land_files(_delivered(spark, data_dir), landing)
-    parts = deliveries.parts_of_folder(spark, landing)
-    parts = parts.withColumn("file_id", deliveries.landed_file_id())
-    save(files.rejected_files(parts), f"{output}/rejected")
-    return files.raw_lines(parts)
+    survey, file_id = deliveries.survey_folder(spark, landing), deliveries.landed_file_id()
+    rejected = deliveries.read_parts(files.rejected_files(survey))
+    save(rejected.withColumn("file_id", file_id), f"{output}/rejected")
+    return files.raw_lines(deliveries.read_parts(survey).withColumn("file_id", file_id))
 
 
 def csv_encoding_fallback(
@@ -69,6 +69,11 @@ def clean_each_file(spark: SparkSession, data_dir: str, output: str | None = Non
     return as_doubles(files.clean_separately(parts))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered file, how many of its records had come before, and mostly in which."""
+    return resends.resent_files(read_table(spark, data_dir, "file_deliveries"))
+
+
 def clean_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows after all cleaning rules."""
     return as_doubles(rules.clean(_raw(spark, data_dir)))

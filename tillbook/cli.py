@@ -6,20 +6,21 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import named_queries
-from tillbook.changes.line_table import LineTable
 from tillbook.changes.loads import apply_loads
 from tillbook.errors import TillbookError
-from tillbook.plans import etl
+from tillbook.plans import etl, scripts
 from tillbook.plans.report_pack import save_report_pack
 from tillbook.plans.statements import run_statement
+from tillbook.reports import bi
 from tillbook.schema import LINE_UPDATE
 from tillbook.session import build_session
-from tillbook.sources.storage import save
-from tillbook.sources.warehouse import read_warehouse
+from tillbook.sources import warehouse
+from tillbook.sources.storage import save, save_report
 from tillbook.streaming.corrections import OrderTotals, UpsertLines
 from tillbook.streaming.intake import CleanLines, IngestFiles
 from tillbook.streaming.monitors import HourlyActivity, LiveDashboard, QualityMonitor
@@ -71,21 +72,40 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the six standard answers."""
-    return save_report_pack(spark, etl.Paths(args.home).table, f"{args.home}/answers")
+    return save_report_pack(_current_lines(spark, args), f"{args.home}/answers")
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a read-only SQL query on the warehouse table, which is called sales."""
-    return run_statement(spark, etl.Paths(args.home).table, args.statement, dict(args.parameter))
+    """Run a read-only SQL query on the current lines, which are called sales."""
+    return run_statement(_current_lines(spark, args), args.statement, dict(args.parameter))
+
+
+def script(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a UTF-8 file of SQL statements on the table sales, and save every answer."""
+    text = Path(args.file).read_text("utf-8-sig")
+    for answer in scripts.run_script(_current_lines(spark, args), text, f"{args.home}/answers"):
+        in_order = answer.rows.orderBy(scripts.POSITION).drop(scripts.POSITION)
+        in_order.show(args.show, truncate=60)
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enter a copy of the current lines in Spark's catalog, for other tools to query by name."""
+    warehouse.publish(_current_lines(spark, args), args.name, f"{args.home}/published")
+
+
+def visuals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give the five BI visuals of some years from a published table."""
+    return bi.from_catalog(spark, args.name, args.year)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Apply new loads of updates to a line table that starts from the warehouse table."""
-    first_lines = read_warehouse(spark, etl.Paths(args.home).table)
-    table = LineTable.open_or_create(f"{args.home}/current", first_lines)
+    """Apply the loads of updates that the current lines do not have yet."""
+    table = etl.line_table(spark, etl.Paths(args.home))
     audit = apply_loads(table, spark.read.schema(LINE_UPDATE).parquet(args.updates))
     if args.compact:
         table.compact()
+    counts = {"keyed_lines": table.expected_rows(), "unkeyed_lines": table.unkeyed().count()}
+    save_report(spark, args.home, "merge", counts)
     return audit
 
 
@@ -119,6 +139,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _current_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return etl.current_lines(spark, etl.Paths(args.home))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
@@ -157,6 +181,12 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("statement")
     querying.add_argument("parameter", nargs="*", type=_parameter, metavar="NAME=VALUE")
 
+    command(script, "home").add_argument("file")
+    serving = command(visuals)
+    serving.add_argument("year", nargs="*", type=int, help="default: all lines")
+    for named in (command(publish, "home"), serving):
+        named.add_argument("--name", default="sales", help="the table's name in the catalog")
+
     streaming = command(stream)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("inbox", help="folder in which the files arrive")

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.customers import baskets, lifecycle, value
+from tillbook.customers import baskets, lifecycle, returns, value
+from tillbook.operators.groups import join_groups
+from tillbook.schema import GOODS_GROUP
+from tillbook.sources.storage import run_folder, save
 from tillbook.sources.tables import as_doubles, order_lines, read_table
 
 
@@ -40,3 +43,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for bundles: product sets in at least five orders and one in a thousand."""
     return baskets.frequent_sets(order_lines(spark, data_dir))
+
+
+def returns_matching(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each return with the sale it undoes; the return rates of all sub-categories are saved too."""
+    lines, output = order_lines(spark, data_dir), output or run_folder(spark, "returns")
+    matched = save(returns.match_returns(lines), f"{output}/returns")
+    rates = save(returns.return_rates(lines, matched), f"{output}/rates")
+    return as_doubles(join_groups(matched, rates, GOODS_GROUP, "inner"))

@@ -19,3 +19,7 @@ class UnsafeOutputError(TillbookError):
 
 class StatementRefusedError(TillbookError):
     """A SQL text is not a single, valid, read-only query."""
+
+
+class StatementFailedError(TillbookError):
+    """One statement of a SQL script could not be run."""

@@ -61,10 +61,13 @@ def runs_of_records(text: Column, size: int) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{size}}}+"), 0)
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether a text that starts at a record's start stops in the middle of a quoted field."""
-    closed = rf'[^"]++|{_AT_FIELD_START}"{_INSIDE_QUOTES}"|(?<=[^,\n])"'
-    return text.rlike(rf'\A(?:{closed})*+"')
+def byte_patterns() -> tuple[bytes, bytes]:
+    """Python patterns for undecoded text that starts at a record's start.
+
+    The first runs up to a quote that is never closed, and the second up to the first line end too.
+    """
+    closed = rf'{_AT_FIELD_START}"{_INSIDE_QUOTES}"|(?<=[^,\n])"'
+    return rf'(?:[^"]++|{closed})*+'.encode(), rf'(?:[^"\n]++|{closed})*+'.encode()
 
 
 def fields(record: Column) -> Column:

@@ -5,14 +5,16 @@ Every stage replaces its whole output, so a run that stopped anywhere is simply
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.changes.line_table import LineTable
 from tillbook.cleaning import audit, files, rules
 from tillbook.cleaning.derived import with_derived_columns
 from tillbook.errors import MissingInputError, UnsafeOutputError, VerificationError
 from tillbook.quality import checks, profile
 from tillbook.quality.checks import CheckResult
+from tillbook.schema import CLEANED_COLUMNS, RAW_LINE
 from tillbook.sources import deliveries, extracts, storage, warehouse
 from tillbook.sources.tables import as_doubles
 
@@ -48,19 +50,27 @@ class CleaningOutcome:
     missing_values: dict[str, int]
 
 
-def clean_deliveries(spark: SparkSession, raw_folder: str, paths: Paths) -> CleaningOutcome:
+def clean_deliveries(
+    spark: SparkSession, raw_folder: str, paths: Paths, own_export: bool = False
+) -> CleaningOutcome:
     """Replace the cleaned extract with the lines of the CSV files in ``raw_folder``.
 
-    Files may differ in encoding and column order. Unusable ones are set aside. The counts are
-    observed while the extract is written, so they cost no pass of their own.
+    Files may differ in encoding and column order, and unusable ones are set aside whole. If the
+    folder is an ``own_export`` of ``write_raw_csv``, none of that can occur, and Spark's faster CSV
+    reader is used. The counts are observed while the extract is written, at no pass of their own.
     """
     for output in (paths.extract, paths.rejected):
         if storage.overlap(spark, raw_folder, output):
             raise UnsafeOutputError(f"{output} must lie apart from the raw files in {raw_folder}")
-    parts = deliveries.parts_of_folder(spark, raw_folder)
-    rejected = storage.save(files.rejected_files(parts), paths.rejected)
-
-    counted = audit.count_copies(files.raw_lines(parts).drop("file_id"))
+    if own_export:
+        raw, rejected_files = extracts.read_raw_csv(spark, raw_folder, RAW_LINE), 0
+    else:
+        survey = deliveries.survey_folder(spark, raw_folder)
+        rejected = storage.save(deliveries.read_parts(files.rejected_files(survey)), paths.rejected)
+        raw = files.raw_lines(deliveries.read_parts(survey)).drop("file_id")
+        rejected_files = rejected.where(F.col("part") == 0).count()
+
+    counted = audit.count_copies(raw)
     rows, nulls = Observation(), Observation()
     observed = counted.observe(rows, *audit.row_tallies(counted))
     observed = observed.observe(nulls, *audit.null_tallies(counted))
@@ -68,7 +78,7 @@ def clean_deliveries(spark: SparkSession, raw_folder: str, paths: Paths) -> Clea
     extracts.write_csv(with_derived_columns(cleaned), paths.extract)
 
     outcome = CleaningOutcome(
-        rejected_files=rejected.where(F.col("part") == 0).count(),
+        rejected_files=rejected_files,
         rows=rows.get,
         missing_values={name: count for name, count in nulls.get.items() if count},
     )
@@ -94,10 +104,8 @@ def load_extract(spark: SparkSession, paths: Paths) -> int:
     Raises ``VerificationError`` unless the stored table has as many rows as were read.
     """
     read = Observation()
-    extract = extracts.read_extract(spark, paths.extract)
-    warehouse.replace_table(extract.observe(read, F.count("*").alias("rows")), paths.table)
-
-    table_rows = warehouse.read_warehouse(spark, paths.table).count()
+    extract = extracts.read_extract(spark, paths.extract).observe(read, F.count("*").alias("rows"))
+    table_rows = warehouse.load_table(extract, paths.table)
     require_passed([checks.check_row_count(read.get["rows"], table_rows)])
     columns = [column._asdict() for column in warehouse.describe_table(spark, paths.table)]
     storage.save_report(spark, paths.home, "load", {"rows": table_rows, "columns": columns})
@@ -133,12 +141,32 @@ def require_passed(results: list[CheckResult]) -> None:
         raise VerificationError(f"Failed checks: {'; '.join(failed)}")
 
 
-def refresh(spark: SparkSession, raw_folder: str, paths: Paths) -> list[CheckResult]:
+def refresh(
+    spark: SparkSession, raw_folder: str, paths: Paths, own_export: bool = False
+) -> list[CheckResult]:
     """Clean, load and check in one run.
 
     A row count mismatch is an error. Blank or implausible values are in the source data, so they
     are reported and the table stays available.
     """
-    clean_deliveries(spark, raw_folder, paths)
+    clean_deliveries(spark, raw_folder, paths, own_export)
     load_extract(spark, paths)
     return check_load(spark, paths)
+
+
+def line_table(spark: SparkSession, paths: Paths) -> LineTable:
+    """The table that corrections are merged into. It starts anew from each full load."""
+    first_lines = warehouse.read_warehouse(spark, paths.table)
+    return LineTable.open_or_create(_line_table_root(spark, paths), first_lines)
+
+
+def current_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """What reports read: the last full load, with whatever corrections were merged since."""
+    if not LineTable.exists(spark, root := _line_table_root(spark, paths)):
+        return warehouse.read_warehouse(spark, paths.table)
+    table = LineTable(spark, root)
+    return table.read().select(*CLEANED_COLUMNS).unionByName(table.unkeyed())
+
+
+def _line_table_root(spark: SparkSession, paths: Paths) -> str:
+    return f"{paths.home}/current/{warehouse.load_name(spark, paths.table)}"

@@ -3,8 +3,9 @@
 Each writes under ``output``, or else into a new folder on the shared storage.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from decimal import Decimal
+from pathlib import Path
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 from tillbook.cleaning.derived import with_derived_columns
 from tillbook.cleaning.rules import clean
 from tillbook.functions.exact import quotient
-from tillbook.plans import etl, star, statements
+from tillbook.plans import etl, evolving, scripts, star, statements
 from tillbook.plans.quarantine import quarantine_rows
 from tillbook.plans.report_pack import save_report_pack
-from tillbook.quality import checks
+from tillbook.quality import checks, profile
+from tillbook.reports import bi
 from tillbook.schema import DATE_COLUMNS, ORDER_LINE, TEXT, struct_of
 from tillbook.sources import deliveries, extracts, warehouse
 from tillbook.sources.storage import run_folder, scratch_folder
-from tillbook.sources.tables import as_doubles, order_lines, read_table, small_table, spread
+from tillbook.sources.tables import as_doubles, order_lines, read_table, small_table
 
 DEEP_DISCOUNTS_SINCE_2021 = MappingProxyType({"from_year": 2021, "min_discount": Decimal("0.2")})
 
@@ -35,14 +37,13 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_extract(spark: SparkSession, data_dir: str, output: str | None) -> etl.Paths:
     paths = _paths(spark, output)
-    extracts.write_csv(with_derived_columns(spread(order_lines(spark, data_dir))), paths.extract)
+    extracts.write_csv(with_derived_columns(order_lines(spark, data_dir)), paths.extract)
     return paths
 
 
-def _write_table(spark: SparkSession, data_dir: str, output: str | None) -> etl.Paths:
-    paths = _paths(spark, output)
+def _loaded_table(spark: SparkSession, data_dir: str, paths: etl.Paths) -> DataFrame:
     warehouse.replace_table(with_derived_columns(order_lines(spark, data_dir)), paths.table)
-    return paths
+    return warehouse.read_warehouse(spark, paths.table)
 
 
 def clean_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,8 +75,8 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None
     """Land the raw rows as CSV, run the full refresh and return what each month now holds."""
     paths = _paths(spark, output)
     landing = f"{paths.home}/raw"
-    extracts.write_raw_csv(spread(_raw(spark, data_dir)), landing)
-    etl.refresh(spark, landing, paths)
+    extracts.write_raw_csv(_raw(spark, data_dir), landing)
+    etl.refresh(spark, landing, paths, own_export=True)
     mean_days = quotient("sum(order_to_ship_days)", "count(order_to_ship_days)", 1)
     months = warehouse.read_warehouse(spark, paths.table).groupBy("order_year", "order_month")
     return as_doubles(
@@ -94,7 +95,7 @@ def etl_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None
 def csv_sink_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the order lines as raw CSV and read them back, with the dates as written."""
     folder = f"{_paths(spark, output).home}/raw"
-    extracts.write_raw_csv(spread(order_lines(spark, data_dir)), folder)
+    extracts.write_raw_csv(order_lines(spark, data_dir), folder)
     kinds = {field.name: field.dataType for field in ORDER_LINE} | dict.fromkeys(DATE_COLUMNS, TEXT)
     return as_doubles(extracts.read_raw_csv(spark, folder, struct_of(**kinds)))
 
@@ -114,13 +115,16 @@ def csv_scan_cleaned(spark: SparkSession, data_dir: str, output: str | None = No
 
 def table_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the warehouse table straight from the order lines, and return the table."""
-    return as_doubles(warehouse.read_warehouse(spark, _write_table(spark, data_dir, output).table))
+    return as_doubles(_loaded_table(spark, data_dir, _paths(spark, output)))
 
 
-def table_schema_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the order lines and describe the columns of the warehouse table."""
-    columns = warehouse.describe_table(spark, _write_table(spark, data_dir, output).table)
-    return small_table(spark, columns, warehouse.COLUMN_DESCRIPTION)
+def table_schema_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The columns of an existing Parquet ``table``, by default the order lines, and their nulls."""
+    table = table or f"{data_dir}/order_lines.parquet"
+    columns = warehouse.describe_table(spark, table)
+    filled = profile.filled_rows(warehouse.read_as_stored(spark, table))
+    described = small_table(spark, columns, warehouse.COLUMN_DESCRIPTION)
+    return described.join(filled, "position").orderBy("position")
 
 
 def check_row_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -134,11 +138,17 @@ def check_row_count(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def check_required_columns(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, extract: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """Write an extract of the order lines, and look for the derived columns in its header."""
-    extract = extracts.read_extract_as_found(spark, _write_extract(spark, data_dir, output).extract)
-    return small_table(spark, [checks.check_required_columns(extract)], checks.CHECK_RESULT)
+    """Look for the derived columns in an existing CSV ``extract`` or Parquet ``table``.
+
+    Only its header is read. By default that is the order lines, which lack them until loaded.
+    """
+    if extract:
+        stored = extracts.read_extract_as_found(spark, extract)
+    else:
+        stored = warehouse.read_as_stored(spark, table or f"{data_dir}/order_lines.parquet")
+    return small_table(spark, [checks.check_required_columns(stored)], checks.CHECK_RESULT)
 
 
 def table_sql_query(
@@ -149,14 +159,51 @@ def table_sql_query(
     parameters: Mapping[str, object] = DEEP_DISCOUNTS_SINCE_2021,
 ) -> DataFrame:
     """Load the order lines and run a statement on them: by default, deeply discounted sales."""
-    table = _write_table(spark, data_dir, output).table
-    return as_doubles(statements.run_statement(spark, table, statement, parameters))
+    lines = _loaded_table(spark, data_dir, _paths(spark, output))
+    return as_doubles(statements.run_statement(lines, statement, parameters))
+
+
+def run_sql_script(
+    spark: SparkSession, data_dir: str, output: str | None = None, script_file: str | None = None
+) -> DataFrame:
+    """Load the order lines, run a script on them (by default about losses) and list every cell."""
+    paths = _paths(spark, output)
+    script = script_file and Path(script_file).read_text("utf-8-sig")
+    answers = scripts.run_script(
+        _loaded_table(spark, data_dir, paths),
+        script or scripts.LOSSES_BY_YEAR_AND_REGION,
+        f"{paths.home}/answers",
+    )
+    return scripts.cells(answers)
 
 
 def sql_report_pack(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the order lines, save the six standard answers and return an overview of them."""
-    paths = _write_table(spark, data_dir, output)
-    return as_doubles(save_report_pack(spark, paths.table, f"{paths.home}/answers"))
+    paths = _paths(spark, output)
+    lines = _loaded_table(spark, data_dir, paths)
+    return as_doubles(save_report_pack(lines, f"{paths.home}/answers"))
+
+
+def serve_bi_from_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    name: str = "sales",
+    years: Collection[int] = (2021, 2022),
+) -> DataFrame:
+    """Publish the order lines under a name, and serve the BI visuals from another session."""
+    home = _paths(spark, output).home
+    warehouse.publish(with_derived_columns(order_lines(spark, data_dir)), name, f"{home}/published")
+    return as_doubles(bi.from_catalog(spark.newSession(), name, years))
+
+
+def load_evolving_schema(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the delivered files with all their extra columns, and say what each column holds."""
+    delivered = read_table(spark, data_dir, "file_deliveries")
+    table = evolving.load_with_extra_columns(delivered, _paths(spark, output))
+    return evolving.column_contents(table)
 
 
 def quarantine_bad_lines(

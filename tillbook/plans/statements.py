@@ -3,10 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillbook.errors import StatementRefusedError
-from tillbook.sources.warehouse import read_warehouse
 
 VIEW = "sales"
 
@@ -23,15 +22,15 @@ DISCOUNTED_SALES_BY_QUARTER = """
 
 
 def run_statement(
-    spark: SparkSession, table: str, statement: str, parameters: Mapping[str, object] | None = None
+    lines: DataFrame, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run a query in Spark SQL in which the stored table is called ``sales``.
+    """Run a query in Spark SQL in which ``lines`` are called ``sales``.
 
     ``:name`` markers are bound to ``parameters`` as values, never pasted into the text. Anything
     but a single query raises ``StatementRefusedError`` before it can take effect.
     """
-    read_warehouse(spark, table).createOrReplaceTempView(VIEW)
-    values = dict(parameters or {})
+    lines.createOrReplaceTempView(VIEW)
+    spark, values = lines.sparkSession, dict(parameters or {})
     try:
         # This command's grammar admits queries only, and it does not run them.
         spark.sql(f"DESCRIBE QUERY {statement}", args=values)

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, LongType
 
 from tillbook.functions.exact import quotient
 from tillbook.functions.line import profit_margin
-from tillbook.schema import TEXT, struct_of
+from tillbook.schema import DERIVED, TEXT, struct_of
 
 # Every standard report groups by or sums one of these, so none may be blank.
 CRITICAL_COLUMNS = ("order_id", "sales", "profit", "quantity", "category", "region", "segment")
@@ -85,10 +85,14 @@ def check_row_count(extract_rows: int, table_rows: int) -> CheckResult:
 
 
 def check_required_columns(extract: DataFrame) -> CheckResult:
-    """The derived columns must be there. Only the schema is read."""
-    lacking = [name for name in REQUIRED_COLUMNS if name not in extract.columns]
-    detail = f"lacks {', '.join(lacking)}" if lacking else "all derived columns are there"
-    return _result("required_columns", len(lacking), detail)
+    """The derived columns must be there, with their declared types. Only the schema is read."""
+    found = dict(extract.dtypes)
+    faults = [
+        f"{name} is {found.get(name, 'missing')}"
+        for name in REQUIRED_COLUMNS
+        if found.get(name) != DERIVED[name].dataType.simpleString()
+    ]
+    return _result("required_columns", len(faults), ", ".join(faults) or "all are there")
 
 
 def run_all(extract: DataFrame, table: DataFrame) -> list[CheckResult]:

@@ -9,7 +9,7 @@ from tillbook.functions.exact import quotient, ratio, sum_or_zero
 from tillbook.functions.line import profit_margin, ship_days
 from tillbook.operators.groups import join_groups
 from tillbook.operators.quantiles import interpolated_percentile, ranked_histogram
-from tillbook.schema import GOODS_GROUP, TEXT, struct_of
+from tillbook.schema import GOODS_GROUP, TEXT, quoted, struct_of
 from tillbook.sources.storage import materialize
 from tillbook.sources.tables import small_table
 
@@ -72,6 +72,17 @@ def summary_statistics(lines: DataFrame) -> DataFrame:
     )
 
 
+def filled_rows(table: DataFrame) -> DataFrame:
+    """For each column's ``position`` from 1, the ``filled_rows`` and the ``null_rows``."""
+    counts = table.agg(
+        F.count("*").alias("rows"),
+        F.array(*[F.count(quoted(name)) for name in table.columns]).alias("filled"),
+    )
+    return counts.select("rows", F.posexplode("filled")).selectExpr(
+        "pos + 1 AS position", "col AS filled_rows", "rows - col AS null_rows"
+    )
+
+
 def approximate_statistics(lines: DataFrame) -> DataFrame:
     """Count, range and sketched quartiles of the five measures, with no shuffle of values."""
     measures = _measures()

@@ -1,12 +1,12 @@
 """Named queries that answer business questions from a folder of tables."""
 
-import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.reports import (
     bi,
+    bridge,
     dashboard,
     estimates,
     fulfilment,
@@ -19,8 +19,6 @@ from tillbook.sources.extracts import write_csv
 from tillbook.sources.storage import run_folder, save
 from tillbook.sources.tables import as_doubles, order_lines, read_table
 
-log = logging.getLogger(__name__)
-
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline orders, lines, revenue, profit, margin, discount and shipping days."""
@@ -77,39 +75,48 @@ def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(dashboard.bundle(order_lines(spark, data_dir)))
 
 
-def bi_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The BI report's cards, rounded for display."""
-    return as_doubles(bi.kpi_cards(order_lines(spark, data_dir)))
+def _selected(spark: SparkSession, data_dir: str, years: Collection[int]) -> DataFrame:
+    return bi.select_years(order_lines(spark, data_dir), years)
+
 
+def bi_kpi_cards(spark: SparkSession, data_dir: str, years: Collection[int] = ()) -> DataFrame:
+    """The BI report's cards for the selected years, or for all, rounded for display."""
+    return as_doubles(bi.kpi_cards(_selected(spark, data_dir, years)))
 
-def bi_monthly_revenue_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The BI report's trend chart, by year and by month."""
-    return as_doubles(bi.monthly_revenue_profit(order_lines(spark, data_dir)))
 
+def bi_monthly_revenue_profit(
+    spark: SparkSession, data_dir: str, years: Collection[int] = ()
+) -> DataFrame:
+    """The BI report's trend chart of the selected years, or of all, by year and by month."""
+    return as_doubles(bi.monthly_revenue_profit(_selected(spark, data_dir, years)))
 
-def bi_subcategory_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The BI report's bar chart of profit by sub-category and category."""
-    return as_doubles(bi.subcategory_profit(order_lines(spark, data_dir)))
 
+def bi_subcategory_profit(
+    spark: SparkSession, data_dir: str, years: Collection[int] = ()
+) -> DataFrame:
+    """The BI report's bar chart of profit by sub-category, in the selected years or in all."""
+    return as_doubles(bi.subcategory_profit(_selected(spark, data_dir, years)))
 
-def bi_geo_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The BI report's map, by region and by state."""
-    return as_doubles(bi.geo_sales(order_lines(spark, data_dir)))
+
+def bi_geo_sales(spark: SparkSession, data_dir: str, years: Collection[int] = ()) -> DataFrame:
+    """The BI report's map of the selected years, or of all, by region and by state."""
+    return as_doubles(bi.geo_sales(_selected(spark, data_dir, years)))
 
 
 def bi_year_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years that the BI report's slicer offers, with the lines behind each."""
+    """The years that the slicer offers, with their lines; every visual takes any as ``years``."""
     return bi.years_offered(order_lines(spark, data_dir))
 
 
 def bi_segment_share(
-    spark: SparkSession, data_dir: str, years: Collection[int] = (2021, 2022)
+    spark: SparkSession,
+    data_dir: str,
+    years: Collection[int] = (2021, 2022),
+    output: str | None = None,
 ) -> DataFrame:
-    """Each segment's share of the revenue of the years selected on the slicer."""
-    lines = order_lines(spark, data_dir)
-    offered = [tile.order_year for tile in bi.years_offered(lines).collect()]
-    log.info("The slicer offers %s; selected: %s", offered, sorted(years) or "all")
-    return as_doubles(bi.segment_share(bi.select_years(lines, years)))
+    """Save the slicer's years, and give each segment's share of the revenue of those selected."""
+    save(bi_year_slicer(spark, data_dir), f"{output or run_folder(spark, 'bi-slicer')}/years")
+    return as_doubles(bi.segment_share(_selected(spark, data_dir, years)))
 
 
 def bi_overview_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -210,3 +217,8 @@ def approx_customer_reach(
     output = output or run_folder(spark, "customer-reach")
     sketches = estimates.monthly_customer_sketches(order_lines(spark, data_dir))
     return estimates.customer_reach(save(sketches, f"{output}/sketches"))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sub-category's yearly change in revenue as price, volume, mix and other effects."""
+    return as_doubles(bridge.revenue_bridge(order_lines(spark, data_dir)))

@@ -26,6 +26,11 @@ def struct_of(*parts: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def quoted(name: str) -> str:
+    """Any column name in the form in which Spark takes it literally."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 ORDER_LINE = struct_of(
     row_id=LongType(),
     order_id=TEXT,
@@ -108,6 +113,15 @@ TABLES = {
     "raw_order_lines": RAW_LINE,
     "line_updates": LINE_UPDATE,
     "export_files": struct_of(file_id=LongType(), file_name=TEXT, content=BinaryType()),
+    "line_deletions": struct_of(
+        deletion_id=LongType(),
+        load_date=DateType(),
+        deleted_at=TimestampNTZType(),
+        row_id=LongType(),
+    ),
+    "file_deliveries": struct_of(
+        file_id=LongType(), file_name=TEXT, received_at=TimestampNTZType(), content=BinaryType()
+    ),
     "customer_accounts": struct_of(customer_id=TEXT, customer_name=TEXT, segment=TEXT),
     "product_catalog": struct_of(
         product_id=TEXT, product_name=TEXT, category=TEXT, sub_category=TEXT

@@ -8,19 +8,22 @@ none) and ``body``. Every file has a part 0; only large files have more.
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tillbook.errors import MissingInputError
 from tillbook.functions import csv_text
-from tillbook.schema import TEXT, struct_of
-from tillbook.sources import storage
-from tillbook.sources.tables import small_table
+from tillbook.functions.exact import sum_or_zero
+from tillbook.schema import struct_of
+from tillbook.sources import byte_ranges, storage
 
-WHOLE_FILE_BYTES = 32 * 2**20
+BLOCK_BYTES = 4 * 2**20
+BYTES_PER_TASK = 128 * 2**20
 RECORDS_PER_PART = 5_000
 
 
@@ -54,37 +57,64 @@ def parts_of_table(files: DataFrame, records_per_part: int = RECORDS_PER_PART) -
     return _cut(whole_files(files), records_per_part).repartition("file_id", "part")
 
 
-def parts_of_folder(
-    spark: SparkSession,
-    folder: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    records_per_part: int = RECORDS_PER_PART,
-) -> DataFrame:
-    """The files under ``folder`` as parts, with their paths as ``file_id``.
+def survey_folder(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The parts of the files under ``folder``, each with a ``start`` and ``end`` for its body.
 
-    Files above ``whole_file_bytes`` are read by many tasks, so their size has no limit.
+    Files of every size are treated alike. Each block of bytes reports whether it is UTF-8 and what
+    its quotes do; only those few values are shuffled, to find where records begin. The ``file_id``
+    is the path. Files that Spark would pass over for a leading dot or underscore are ``hidden``.
     """
     if not storage.exists(spark, folder):
         raise MissingInputError(f"There are no delivered files at {folder}")
-    path = F.col("_metadata.file_path").alias("file_id")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    filled_files, large_files = found.agg(F.count("*"), F.count_if(is_large)).first()
-    small = found.where(~is_large).select(path, "content")
-
-    # Spark lists empty files but never reads them, and they must be reported like any other.
-    listed = [re.sub(r"^file:/+", "file:/", name) for name in storage.input_files(found)]
-    if len(listed) > filled_files:
-        every_file = small_table(spark, zip(listed), struct_of(file_id=TEXT))
-        empty = every_file.join(found.select(path), "file_id", "left_anti")
-        small = small.union(storage.materialize(empty.withColumn("content", F.lit(b"")), "empty"))
-
-    parts = _cut(whole_files(small), records_per_part)
-    if not large_files:
-        return parts
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    pieces = storage.materialize(_pieces_of_lines(lines, records_per_part), "pieces")
-    return parts.unionByName(_parts_of_pieces(pieces))
+    listing = partial(byte_ranges.list_blocks, _uri(spark, folder), block_bytes)
+    blocks = spark.range(0, 1, 1, 1).mapInArrow(listing, byte_ranges.BLOCK)
+    described = _dealt_out(storage.materialize(blocks, "blocks")).mapInArrow(
+        partial(byte_ranges.describe_blocks, *csv_text.byte_patterns()), byte_ranges.DESCRIBED
+    )
+
+    same_file = Window.partitionBy("file_id")
+    so_far = same_file.orderBy("start", "end")
+    # A block that ends the same way whether or not it begins inside quotes settles the question.
+    # From there on, each block that opens a quote flips the answer.
+    flips = F.count_if("opens_quote").over(so_far)
+    settles = F.col("opens_quote") == F.col("keeps_quote_open")
+    flips_before = F.last(F.when(settles, F.col("flips") - F.col("opens_quote").cast("int")), True)
+    ends_inside = (F.col("flips") - F.zeroifnull(flips_before.over(so_far))) % 2 == 1
+    first_record = F.when(F.lag("ends_inside").over(so_far), F.col("resumes_at"))
+    parts = (
+        described.withColumn("flips", flips)
+        .withColumn("ends_inside", ends_inside)
+        .select(
+            "file_id",
+            csv_text.encoding_name(F.bool_and("is_utf8").over(same_file)).alias("encoding"),
+            F.max("head").over(same_file).alias("head"),
+            "hidden",
+            first_record.otherwise(F.col("start")).alias("start"),
+            F.max("end").over(same_file).alias("end"),
+        )
+        .dropna(subset="start")
+        .select(
+            "file_id",
+            (F.row_number().over(so_far) - 1).alias("part"),
+            "encoding",
+            csv_text.first_record(_text_of("head", from_start=F.lit(True))).alias("header"),
+            "hidden",
+            "start",
+            F.coalesce(F.lead("start").over(so_far), "end").alias("end"),
+        )
+    )
+    return storage.materialize(parts, "survey")
+
+
+def read_parts(survey: DataFrame) -> DataFrame:
+    """Give rows of ``survey_folder`` their ``body``. Each task reads its own byte ranges."""
+    filled = _dealt_out(survey).mapInArrow(
+        byte_ranges.with_content, struct_of(survey.schema, content=BinaryType())
+    )
+    is_first, text = F.col("part") == 0, F.col("text")
+    body = F.when(is_first, csv_text.after(text, F.col("header"))).otherwise(text)
+    decoded = filled.withColumn("text", _text_of("content", from_start=is_first))
+    return decoded.withColumn("body", body).drop("start", "end", "content", "text")
 
 
 def land_files(files: DataFrame, folder: str) -> int:
@@ -95,7 +125,7 @@ def land_files(files: DataFrame, folder: str) -> int:
     """
     spark = files.sparkSession
     storage.make_folder(spark, folder)
-    uri = re.sub(r"^s3a:", "s3:", storage.qualified(spark, folder)).removeprefix("file:")
+    uri = _uri(spark, folder)
     open_folder = pyarrow.fs.FileSystem.from_uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,72 +152,19 @@ def _cut(files: DataFrame, records_per_part: int) -> DataFrame:
     return files.select("file_id", "encoding", "header", numbered).fillna({"part": 0, "body": ""})
 
 
-def _pieces_of_lines(lines: DataFrame, size: int) -> DataFrame:
-    """Consecutive lines joined into pieces, which may begin or end inside a quoted field.
+def _text_of(content: str, from_start: Column) -> Column:
+    text = csv_text.decode(F.col(content), F.col("encoding"))
+    return F.when(from_start, csv_text.without_byte_order_mark(text)).otherwise(text)
 
-    Which of the two a piece begins in is not known yet, so it says how it ends in either case.
-    """
-    numbered = lines.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat("value", F.lit("\n")).alias("value"),
-    )
-    piece = F.struct("block", F.expr(f"line div {size}").alias("run")).alias("piece")
-    joined = numbered.groupBy("file_id", piece).agg(_concatenated("value", "line").alias("content"))
-    text = F.col("content").cast("string")
-    return joined.withColumns(
-        {
-            "is_utf8": csv_text.is_utf8(F.col("content")),
-            "opens_quote": csv_text.ends_inside_quotes(text),
-            "keeps_quote_open": csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)),
-        }
-    )
 
-
-def _parts_of_pieces(pieces: DataFrame) -> DataFrame:
-    """Attach every piece that begins inside a quoted field to the one before, then decode."""
-    same_file = Window.partitionBy("file_id")
-    so_far = same_file.orderBy("piece")
-    # A piece that ends the same way from both beginnings settles the question. From there on, each
-    # piece that opens a quote flips the answer.
-    settles = F.col("opens_quote") == F.col("keeps_quote_open")
-    since_settled = Window.partitionBy("file_id", "settled").orderBy("piece")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    assigned = (
-        pieces.withColumn("settled", F.count_if(settles).over(so_far))
-        .withColumn("ends_record", F.count_if("opens_quote").over(since_settled) % 2 == 0)
-        .select(
-            "file_id",
-            "piece",
-            F.count_if("ends_record").over(earlier).cast("int").alias("part"),
-            csv_text.encoding_name(F.bool_and("is_utf8").over(same_file)).alias("encoding"),
-        )
-    )
-    texts = (
-        pieces.join(assigned, ["file_id", "piece"])
-        .groupBy("file_id", "part", "encoding")
-        .agg(csv_text.decode(_concatenated("content", "piece"), F.col("encoding")).alias("text"))
-    )
-    texts = storage.materialize(texts, "parts")
-    headers = (
-        texts.withColumn("header", csv_text.first_record(F.col("text")))
-        .where(F.col("header") != "")
-        .groupBy("file_id")
-        .agg(F.min_by("header", "part").alias("header"), F.min("part").alias("header_part"))
-    )
-    text = F.col("text")
-    body = F.when(F.col("part") == F.col("header_part"), csv_text.after(text, F.col("header")))
-    return texts.join(storage.materialize(headers, "headers"), "file_id", "left").select(
-        "file_id",
-        "part",
-        "encoding",
-        F.coalesce("header", F.lit("")).alias("header"),
-        body.otherwise(text).alias("body"),
-    )
+def _dealt_out(ranges: DataFrame) -> DataFrame:
+    """Stored byte ranges, in as many partitions as a file scan of their size would have."""
+    spark = ranges.sparkSession
+    count, size = ranges.agg(F.count("*"), sum_or_zero("end - start")).first()
+    tasks = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
+    return ranges.repartition(max(1, min(count, tasks)))
 
 
-def _concatenated(value: str, order: str) -> Column:
-    """Aggregate: the bytes of ``value`` in ``order``. Casts to text and back leave bytes alone."""
-    ordered = F.sort_array(F.collect_list(F.struct(order, F.col(value).cast("string").alias("v"))))
-    return F.array_join(ordered["v"], "").cast("binary")
+def _uri(spark: SparkSession, folder: str) -> str:
+    """A folder as Arrow's file systems name it."""
+    return re.sub(r"^s3a:", "s3:", storage.qualified(spark, folder)).removeprefix("file:")

@@ -21,15 +21,6 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lines")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a table that has too few splits to occupy the cluster, ahead of heavy row work.
-
-    A table of any real size is returned as it is, with no shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A handful of Python rows as a frame that is read without starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

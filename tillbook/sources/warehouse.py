@@ -1,6 +1,7 @@
 """The warehouse table: plain Parquet, stored by order year so that year filters skip files."""
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from tillbook.errors import MissingInputError
-from tillbook.schema import CLEANED_LINE, TEXT, struct_of
+from tillbook.schema import CLEANED_LINE, TEXT, quoted, struct_of
 from tillbook.sources import storage
 from tillbook.sources.tables import small_table
 
@@ -22,6 +23,7 @@ COLUMN_DESCRIPTION = struct_of(
     is_key=BooleanType(),
 )
 
+_LOAD = "_LOAD"
 _UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -42,19 +44,60 @@ def read_warehouse(spark: SparkSession, table: str, schema: StructType = CLEANED
     return spark.read.schema(schema).parquet(table).selectExpr(*schema.names)
 
 
-def replace_table(lines: DataFrame, table: str) -> None:
+def read_as_stored(spark: SparkSession, table: str) -> DataFrame:
+    """Any Parquet table with the columns and types that its files have, declared or not.
+
+    Only the year is put back before the month: as the name of the folders it would come last.
+    """
+    if not storage.exists(spark, table):
+        raise MissingInputError(f"There is no table at {table}")
+    stored = spark.read.parquet(table)
+    names = stored.columns
+    if YEAR in names and "order_month" in names:
+        names.remove(YEAR)
+        names.insert(names.index("order_month"), YEAR)
+    if (YEAR, "void") in stored.dtypes:
+        stored = stored.withColumn(YEAR, F.lit(None).cast("int"))
+    return stored.select(*map(quoted, names))
+
+
+def replace_table(lines: DataFrame, table: str, stored_by: Sequence[str] = (YEAR,)) -> None:
     """Create the table or replace all it holds, including years that ``lines`` lacks."""
-    _overwrite(lines, table, "static")
+    _overwrite(lines, table, "static", stored_by)
+
+
+def load_table(lines: DataFrame, table: str) -> int:
+    """Replace the table as a new load and return its size. An empty one keeps its columns."""
+    spark = lines.sparkSession
+    replace_table(lines, table)
+    rows = spark.read.schema(lines.schema).parquet(table).count()
+    if not rows:
+        _overwrite(small_table(spark, [], lines.schema), table, "static", ())
+    storage.mark(spark, table, _LOAD, uuid.uuid4().hex)
+    return rows
+
+
+def load_name(spark: SparkSession, table: str) -> str:
+    """A name that tells the table's present load from all earlier ones."""
+    is_named = storage.exists(spark, f"{table}/{_LOAD}")
+    return storage.read_mark(spark, table, _LOAD) if is_named else "unnamed"
+
+
+def publish(lines: DataFrame, name: str, table: str) -> None:
+    """Store ``lines`` at ``table`` and enter them in the session's catalog, replacing ``name``."""
+    writer = storage.overwriting(lines, table).option("partitionOverwriteMode", "static")
+    location = storage.qualified(lines.sparkSession, table)
+    writer.saveAsTable(name, format="parquet", partitionBy=YEAR, path=location)
 
 
-def replace_years(lines: DataFrame, table: str) -> None:
-    """Replace the years that occur in ``lines``. The files of other years are not touched."""
-    _overwrite(lines, table, "dynamic")
+def replace_partitions(lines: DataFrame, table: str, stored_by: Sequence[str]) -> None:
+    """Replace the partitions that occur in ``lines``. The files of others are not touched."""
+    _overwrite(lines, table, "dynamic", stored_by)
 
 
-def empty_year(spark: SparkSession, table: str, year: int | None) -> None:
-    """Replace one year with no lines, which ``replace_years`` has no way to say."""
-    _overwrite(small_table(spark, [], CLEANED_LINE), year_folder(table, year), "static")
+def empty_partition(spark: SparkSession, folder: str) -> None:
+    """Replace one partition with no lines, which ``replace_partitions`` has no way to say."""
+    replace_table(small_table(spark, [], CLEANED_LINE), folder)
 
 
 def year_folder(table: str, year: int | None) -> str:
@@ -71,16 +114,16 @@ def in_years(years: Collection[int | None]) -> Column:
 def describe_table(spark: SparkSession, table: str) -> list[ColumnDescription]:
     """Position, name, type, not-null flag and key flag of each column of the stored table.
 
-    Parquet enforces no key, so the key flag is always false.
+    Only a file footer is read. Parquet enforces no key, so the key flag is always false.
     """
     return [
         ColumnDescription(
             position, field.name, field.dataType.simpleString(), not field.nullable, is_key=False
         )
-        for position, field in enumerate(read_warehouse(spark, table).schema, start=1)
+        for position, field in enumerate(read_as_stored(spark, table).schema, start=1)
     ]
 
 
-def _overwrite(lines: DataFrame, path: str, mode: str) -> None:
+def _overwrite(lines: DataFrame, path: str, mode: str, stored_by: Sequence[str]) -> None:
     writer = storage.overwriting(lines, path).option("partitionOverwriteMode", mode)
-    writer.partitionBy(YEAR).parquet(path)
+    writer.partitionBy(list(stored_by)).parquet(path)

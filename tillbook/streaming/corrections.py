@@ -28,12 +28,13 @@ class UpsertLines(StreamJob):
     """Keep a line table current. Replayed batches and outdated updates change nothing."""
 
     source = "line_updates"
+    by_order = False
 
     def table(self, first_lines: DataFrame | None = None) -> LineTable:
         """The job's table. On first use it starts with ``first_lines``, or else empty."""
         if first_lines is None:
             first_lines = small_table(self.spark, [], ORDER_LINE)
-        return LineTable.open_or_create(f"{self.home}/table", first_lines)
+        return LineTable.open_or_create(f"{self.home}/table", first_lines, self.by_order)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals().writeStream.foreachBatch(self._apply)
@@ -48,6 +49,8 @@ class UpsertLines(StreamJob):
 class OrderTotals(UpsertLines):
     """Keep each order's totals current while its lines arrive, change and move to other orders."""
 
+    by_order = True
+
     @property
     def published(self) -> BatchLog:
         """Per batch, the orders it changed. One that lost its last line is there with no lines."""
@@ -62,14 +65,14 @@ class OrderTotals(UpsertLines):
         joined_or_left = F.explode(F.array("order_id", "previous.order_id")).alias("order_id")
         changed = applied.select(joined_or_left).dropna().distinct()
         with staging_folder(self.spark, "changed-orders") as staging:
-            self.published.append(batch_id, _totals(save(changed, staging), table.read()))
+            orders = save(changed, staging)
+            self.published.append(batch_id, _totals(orders, table.of_orders(orders)))
 
 
 def _totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Summed afresh, because an order's latest change cannot be adjusted when a line leaves it."""
     return (
-        lines.join(orders, "order_id", "left_semi")
-        .unionByName(orders, allowMissingColumns=True)
+        lines.unionByName(orders, allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
             F.count("row_id").alias("lines"),
