@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.llm.corpus import records
-from tillbook.llm import tool_arguments
+from tillbook.llm import joins, tool_arguments
 from tillbook.llm.tool_calls import link_tool_calls, transcripts
 
 TOOLS = {
@@ -107,7 +107,7 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     ]
 
 
-def test_a_long_conversation_with_ties_is_ordered_across_partitions(spark, contrary_spark):
+def test_a_long_conversation_with_ties_is_ordered_in_any_plan(spark, contrary_spark, monkeypatch):
     rng, ids, log = random.Random(1), [], []
     for turn in range(60):
         made = []
@@ -122,8 +122,9 @@ def test_a_long_conversation_with_ties_is_ordered_across_partitions(spark, contr
         rng.shuffle(log)
         return sorted(records(transcripts(linked(session, log), 100)), key=lambda row: row["part"])
 
-    found, known = parts(contrary_spark), set()
-    assert found == parts(spark)
+    found, known = parts(spark), set()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    assert found == parts(contrary_spark)
     assert [(row["n_messages"], row["valid"]) for row in found] == [(100, True)] * 5 + [(40, True)]
     for message in (message for row in found for message in json.loads(row["json"])):
         assert set(tool_arguments.references(message)) <= known

@@ -1,7 +1,10 @@
 """Joins that leave documents where they are if the other side is measured to be small."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.operators.groups import join_groups
 
@@ -9,9 +12,11 @@ BROADCAST_BYTES = 32 << 20
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table of flat columns takes at most ``BROADCAST_BYTES`` in memory."""
+    """Whether a stored table takes at most ``BROADCAST_BYTES``. Structs may only hold numbers."""
     varying = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
-    width = sum(map(F.zeroifnull, varying), F.lit(24 + 8 * len(table.columns)))
+    nested = [field.dataType for field in table.schema if isinstance(field.dataType, StructType)]
+    slots = 3 + len(table.columns) + sum(1 + len(struct) for struct in nested)
+    width = sum(map(F.zeroifnull, varying), F.lit(8 * slots))
     return table.agg(F.zeroifnull(F.sum(width))).first()[0] <= BROADCAST_BYTES
 
 
@@ -27,15 +32,18 @@ def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(listed, match, "left_semi"), rows.join(listed, match, "left_anti")
 
 
-def with_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Add the one row of a stored ``table`` per ``key``, which many of ``rows`` may share.
+def with_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, small: bool
+) -> DataFrame:
+    """Add the one row, if any, that ``table`` has for ``keys``, which many of ``rows`` may share.
 
-    If the table is too large to broadcast, rows are salted by ``spread_by``, and each entry is
-    repeated for the salts that ask for it. Null matches null.
+    Either way this is a hash join in which null matches null. A table that was not measured to be
+    ``small`` is shuffled: rows are salted by ``spread_by``, and each entry is repeated for the
+    salts that ask for it.
     """
-    if is_small(table):
-        return join_groups(rows, F.broadcast(table), [key], "inner")
+    if small:
+        return join_groups(rows, F.broadcast(table), keys, "left")
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    asked = join_groups(salted.select(key, "_salt").distinct(), table, [key], "inner")
-    return join_groups(salted, asked, [key, "_salt"], "inner").drop("_salt")
+    asked = join_groups(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return join_groups(salted, asked.hint("shuffle_hash"), [*keys, "_salt"], "left").drop("_salt")

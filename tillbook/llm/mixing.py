@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.hashing import Draws
 from tillbook.llm.blocks import whole_text
-from tillbook.llm.joins import broadcast_if_small, with_lookup
+from tillbook.llm.joins import broadcast_if_small, is_small, with_lookup
 from tillbook.llm.words import word_array
 from tillbook.operators.groups import join_groups
 from tillbook.operators.ordered import slice_in_order, with_position, with_window_columns
@@ -85,7 +85,8 @@ def plan_mix(
     targets = source_targets(sizes, weights, scale, max_copies)
 
     rate = F.when(words > 0, F.col("target") / F.col("source_size")).otherwise(0).cast(_EXACT)
-    rated = with_lookup(units, targets, "source", "doc_id").withColumn("expected", rate)
+    with_target = with_lookup(units, targets, ["source"], "doc_id", is_small(targets))
+    rated = with_target.withColumn("expected", rate)
     order = [words.desc(), F.xxhash64("doc_id", F.lit(seed)), *_IDENTITY]
     laid_out = with_window_columns(
         slice_in_order(rated, ["source"], order), running={"reached": "expected"}

@@ -10,7 +10,7 @@ topological order, and each is followed by its result, so whatever a call uses s
 No step gathers a whole conversation, however long.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
 from functools import partial
 from graphlib import CycleError, TopologicalSorter
@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.blocks import whole_text
+from tillbook.llm.joins import is_small, with_lookup
 from tillbook.llm.tool_arguments import canonical, check_schema, parse, references, violations
 from tillbook.operators.groups import join_groups
 from tillbook.operators.ordered import slice_in_order, with_window_columns
@@ -59,7 +60,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     calling = log.where(has_calls).select("conv_id", "turn", "message", "role", "tool_calls")
     calls = calling.mapInArrow(partial(_read_calls, dict(tools), to_arrow_schema(schema)), schema)
     calls, results = materialize(calls, "calls"), log.where(is_result)
-    called, answered = _first_places(calls, "called"), _first_places(results, "answered")
+    links = materialize(_links(calls, results), "links")
+    small = is_small(links)
+    linked = partial(with_lookup, table=links, keys=_CALL, spread_by="message", small=small)
 
     texts = log.where(~is_result & (~has_calls | (F.col("text") != ""))).select(
         "conv_id",
@@ -68,9 +71,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         _json(content=F.col("text"), role=F.col("role")),
         F.array().cast("array<string>").alias("problems"),
     )
-    events = texts.unionByName(_call_events(calls, called, answered)).unionByName(
-        _result_events(results, called, answered)
-    )
+    events = texts.union(_call_events(calls, linked)).union(_result_events(linked(results)))
     in_order = slice_in_order(events, ["conv_id"], ["place", "kind"])
     numbered = with_window_columns(in_order, running={"number": F.lit(1)})
     position = (F.col("number") - 1).alias("position")
@@ -121,20 +122,22 @@ def _place() -> Column:
     return F.struct(*_PLACE)
 
 
-def _first_places(rows: DataFrame, name: str) -> DataFrame:
-    """Where each id first occurs. With one narrow row per id, this is the side that is hashed."""
-    identified = rows.where(F.col("call_id").isNotNull())
-    return identified.groupBy(*_CALL).agg(F.min(_place()).alias(name)).hint("shuffle_hash")
-
-
-def _linked(rows: DataFrame, called: DataFrame, answered: DataFrame) -> DataFrame:
-    return join_groups(join_groups(rows, called, _CALL, "left"), answered, _CALL, "left")
+def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Per id, where it is first ``called`` and first ``answered``: the table that is hashed."""
+    called = calls.select(*_CALL, _place().alias("called"))
+    answered = results.select(*_CALL, _place().alias("answered"))
+    return (
+        called.unionByName(answered, allowMissingColumns=True)
+        .dropna(subset="call_id")
+        .groupBy(*_CALL)
+        .agg(F.min("called").alias("called"), F.min("answered").alias("answered"))
+    )
 
 
-def _call_events(calls: DataFrame, called: DataFrame, answered: DataFrame) -> DataFrame:
+def _call_events(calls: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     needs = calls.select("conv_id", *_PLACE, F.explode("needs").alias("call_id"))
     unmet = (
-        join_groups(needs, called, _CALL, "left")
+        linked(needs)
         .where(F.col("called").isNull() | (F.col("called") > _place()))
         .select("conv_id", *_PLACE, F.lit(True).alias("unmet"))
         .distinct()
@@ -144,8 +147,7 @@ def _call_events(calls: DataFrame, called: DataFrame, answered: DataFrame) -> Da
         missing_result=F.col("answered").isNull(),
         repeated_call_id=F.col("called") != _place(),
     )
-    checked = join_groups(calls, unmet, ["conv_id", *_PLACE], "left")
-    return _linked(checked, called, answered).select(
+    return join_groups(linked(calls), unmet, ["conv_id", *_PLACE], "left").select(
         "conv_id",
         _place().alias("place"),
         F.lit("call").alias("kind"),
@@ -154,9 +156,9 @@ def _call_events(calls: DataFrame, called: DataFrame, answered: DataFrame) -> Da
     )
 
 
-def _result_events(results: DataFrame, called: DataFrame, answered: DataFrame) -> DataFrame:
+def _result_events(linked_results: DataFrame) -> DataFrame:
     orphan, repeated = F.col("called").isNull(), F.col("answered") != _place()
-    return _linked(results, called, answered).select(
+    return linked_results.select(
         "conv_id",
         F.when(orphan | repeated, _place()).otherwise(F.col("called")).alias("place"),
         F.lit("result").alias("kind"),
