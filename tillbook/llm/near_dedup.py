@@ -44,7 +44,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPY) -
     members = _shared_buckets(first_per_group(comparable, ["digest"], "doc_id"))
     contested = materialize(members.select("doc_id").distinct(), "contested")
     sketches = split_by_id(comparable, contested)[0].select("doc_id", "sketch").distinct()
-    links_in = partial(_links, similarity, sketches, texts)
+    contested_texts = materialize(split_by_id(texts, contested)[0], "texts", compression="zstd")
+    links_in = partial(_links, similarity, sketches, contested_texts)
 
     equal_sets = with_group_totals(
         comparable.select("doc_id", "digest"), ["digest"], ["doc_id"], first=(F.min, "doc_id")
