@@ -69,8 +69,8 @@ def test_without_two_classes_scores_follow_the_labels(spark, classifier, labels,
 def test_the_sample_keeps_to_its_bounds_and_takes_copies_once(spark):
     docs = documents(spark, ["copy"] * 20 + [f"text {n:05}" for n in range(20)] + ["x" * 500])
     labels = labels_of(spark, [1] * 38 + [None, 7, 0, 0])
-    assert labelled_sample(docs, labels, max_documents=100).count() == 20
-    assert 0 < labelled_sample(docs, labels, max_documents=5).count() <= 5
+    assert labelled_sample(docs, labels, max_documents=100, max_bytes=999).count() == 20
+    assert 0 < labelled_sample(docs, labels, max_documents=5, max_bytes=999).count() <= 5
     assert 45 < sum(len(text) for _, text in tuples(labelled_sample(docs, labels, 100, 55))) <= 55
 
 

@@ -38,13 +38,17 @@ class Voters(NamedTuple):
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 8192, dimensions: int = 48
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 8192,
+    max_bytes: int = 1 << 30,
+    dimensions: int = 48,
 ) -> Voters:
     """Embed a ``labelled_sample`` in which 1 is good.
 
     ``max_documents`` bounds what is collected, at 2 KB each, and broadcast, at 8 bytes a dimension.
     """
-    sample = labelled_sample(docs, labels, max_documents)
+    sample = labelled_sample(docs, labels, max_documents, max_bytes)
     described = map_texts(
         sample, lambda texts: {"terms": as_binary(_term_vectors(texts))}, "terms binary"
     )

@@ -8,7 +8,7 @@ from tillbook.sources.storage import materialize
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int | None = None
+    docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
 ) -> DataFrame:
     """``label`` and whole ``text`` of up to ``max_documents``, and ``max_bytes`` of text in all.
 
@@ -27,11 +27,10 @@ def labelled_sample(
     )
     examples = texts.join(F.broadcast(chosen), "doc_id").select("label", "text").distinct()
     sample = materialize(examples.withColumn("draw", F.xxhash64("label", "text")), "examples")
-    if max_bytes is not None:
-        sizes = sample.select("draw", F.octet_length("text").alias("size"))
-        sizes = sizes.where(F.col("size") <= max_bytes).orderBy("draw").limit(max_documents)
-        so_far = F.sum("size").over(Window.orderBy("draw"))
-        fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-        sample = sample.join(F.broadcast(fitting), "draw", "left_semi")
+    sizes = sample.select("draw", F.octet_length("text").alias("size"))
+    sizes = sizes.where(F.col("size") <= max_bytes).orderBy("draw").limit(max_documents)
+    so_far = F.sum("size").over(Window.orderBy("draw"))
+    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+    sample = sample.join(F.broadcast(fitting), "draw", "left_semi")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return sample.repartition(cores, "draw").select("label", "text")
