@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from tests.support import column, lines, tuples
+from tillbook.quality.profile import summary_statistics
 from tillbook.reports import bi, dashboard, standard, trends
 
 
@@ -62,3 +63,11 @@ def test_a_customer_stays_active_for_exactly_the_trailing_days(spark):
     bought = lines(spark, *[{"customer_id": c, "order_date": date(2021, 1, d)} for c, d in visits])
     daily = trends.rolling_daily_revenue(bought, days=3).orderBy("day")
     assert column(daily, "customers_3d") == [1, 2, 2, 2, 0, 1, 1, 1, 0]
+
+
+def test_statistics_stay_exact_beside_amounts_too_large_for_the_fast_form(spark):
+    huge = Decimal("9000000000000000.01")
+    sold = lines(spark, *[{"sales": amount} for amount in (huge, -huge, "0.01", "0.02", None)])
+    sales = summary_statistics(sold).where("measure = 'sales'").first()
+    assert (sales.value_count, sales.min_value, sales.max_value) == (4, -huge, huge)
+    assert (sales.mean, sales.median) == (Decimal("0.008"), Decimal("0.015"))

@@ -9,9 +9,9 @@ from tillbook.functions.exact import quotient, ratio, sum_or_zero
 from tillbook.functions.line import profit_margin, ship_days
 from tillbook.operators.groups import join_groups
 from tillbook.operators.quantiles import interpolated_percentile, ranked_histogram
-from tillbook.schema import GOODS_GROUP, TEXT, quoted, struct_of
+from tillbook.operators.selection import select_percentiles
+from tillbook.schema import GOODS_GROUP, quoted
 from tillbook.sources.storage import materialize
-from tillbook.sources.tables import small_table
 
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
 SAMPLE_COLUMNS = (
@@ -39,36 +39,58 @@ def _measures() -> dict[str, Column]:
     }
 
 
+def _cell(group: int, name: str) -> Column:
+    """A value as a decimal that fits into a long, which is fast to count, or else as a wide one."""
+    narrow = f"try_cast({name} AS decimal(18,4))"
+    wide = f"if({narrow} IS NULL, cast({name} AS decimal(23,4)), NULL)"
+    return F.expr(f"struct({group} AS `group`, {narrow} AS narrow, {wide} AS wide) AS {name}")
+
+
 def summary_statistics(lines: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of the five measures.
 
     All come from one histogram, and so from one scan. They are rounded half to even at 3 decimals.
     """
     measures = _measures()
-    values = lines.select(
-        *[value.cast("decimal(23,4)").alias(name) for name, value in measures.items()]
-    ).unpivot([], None, "measure", "value")
-    histogram = ranked_histogram(values, ["measure"])
-
-    count, total = "sum(frequency)", "sum(value * frequency)"
-    # Squares are taken around the mean, where they lose no digits.
-    squares = "sum(pow(value - double(group_sum) / group_size, 2) * frequency)"
-    variance = ratio(squares, f"{count} - 1")
+    histogram = materialize(
+        lines.select(*[value.alias(name) for name, value in measures.items()])
+        .select(*[_cell(group, name) for group, name in enumerate(measures)])
+        .unpivot([], None, "name", "cell")
+        .select("cell.*")
+        .groupBy("group", "narrow", "wide")
+        .agg(F.expr("count_if(isnotnull(narrow) OR isnotnull(wide)) AS frequency"))
+        .where("frequency > 0")
+        .select("group", F.coalesce("wide", "narrow").alias("value"), "frequency"),
+        "histogram",
+    )
+    quartiles = select_percentiles(histogram, list(QUARTILES.values()))
+
+    def quartile(pct: int) -> str:
+        values = [quartiles.get((group, pct), "NULL") for group in range(len(measures))]
+        listed = ", ".join(f"cast({value} AS decimal(25,6))" for value in values)
+        return f"array({listed})[`group`]"
+
+    # Deviations are taken from the median, near which their squares lose no digits.
+    count, deviation = "sum(frequency)", f"double(value - {quartile(50)})"
+    off_centre = f"pow(sum({deviation} * frequency), 2) / {count}"
+    squares = f"sum(pow({deviation}, 2) * frequency) - {off_centre}"
     unrounded = {
-        "std": F.sqrt(variance).cast("decimal(32,12)"),
+        "std": F.sqrt(ratio(squares, f"{count} - 1")).cast("decimal(32,12)"),
         "min_value": F.min("value"),
-        **{name: interpolated_percentile(pct) for name, pct in QUARTILES.items()},
+        **{name: F.expr(quartile(pct)) for name, pct in QUARTILES.items()},
         "max_value": F.max("value"),
     }
-    names = small_table(lines.sparkSession, zip(measures), struct_of(measure=TEXT))
+    every_group = lines.sparkSession.range(0, len(measures), 1, 1).selectExpr("int(id) AS `group`")
     return (
-        histogram.unionByName(names, allowMissingColumns=True)
-        .groupBy("measure")
+        histogram.unionByName(every_group, allowMissingColumns=True)
+        .groupBy("group")
         .agg(
+            F.get(F.lit(list(measures)), "group").alias("measure"),
             sum_or_zero("frequency").alias("value_count"),
-            quotient(total, count, 3, half_even=True).alias("mean"),
+            quotient("sum(value * frequency)", count, 3, half_even=True).alias("mean"),
             *[F.bround(figure, 3).alias(name) for name, figure in unrounded.items()],
         )
+        .drop("group")
     )
 
 
