@@ -1,8 +1,5 @@
 """Where order lines contradict each other or the lookups."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,27 +47,35 @@ def reissued_lines(lines: DataFrame) -> DataFrame:
 
 def attribute_conflicts(lines: DataFrame) -> DataFrame:
     """Orders, customers and products whose lines give several values for a fixed attribute."""
-    found = [_conflicts(lines, entity, fixed) for entity, fixed in FIXED_ATTRIBUTES.items()]
-    return reduce(DataFrame.unionByName, found)
-
-
-def _conflicts(lines: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
-    entity_id = F.col(f"{entity}_id").alias("entity_id")
-    variants = lines.groupBy(entity_id, *attributes).count().dropna(subset="entity_id")
+    keys = ["entity", "entity_id"]
+    versions = [
+        F.struct(
+            F.lit(entity).alias("entity"),
+            F.col(f"{entity}_id").alias("entity_id"),
+            F.array(*[F.col(name).cast("string") for name in fixed]).alias("version"),
+        )
+        for entity, fixed in FIXED_ATTRIBUTES.items()
+    ]
+    stated = lines.select(F.inline(F.array(*versions))).dropna(subset="entity_id")
+    variants = stated.groupBy(*keys, "version").count()
     # Nearly all ids have a single variant. Dropping them first spares a row per attribute.
     counted = with_group_totals(
-        variants, ["entity_id"], attributes, all_lines=(F.sum, "count"), most_lines=(F.max, "count")
+        variants, keys, ["version"], all_lines=(F.sum, "count"), most_lines=(F.max, "count")
     )
+    names = [
+        F.when(F.col("entity") == entity, F.lit(list(fixed)))
+        for entity, fixed in FIXED_ATTRIBUTES.items()
+    ]
+    named = F.explode(F.map_from_arrays(F.coalesce(*names), "version"))
     values = (
         counted.where(F.col("all_lines") > F.col("most_lines"))
-        .withColumns({name: F.col(name).cast("string") for name in attributes})
-        .unpivot(["entity_id", "count"], list(attributes), "attribute", "value")
+        .select(*keys, "count", named.alias("attribute", "value"))
         .dropna(subset="value")
-        .groupBy("entity_id", "attribute", "value")
+        .groupBy(*keys, "attribute", "value")
         .agg(F.sum("count").alias("count"))
     )
     return (
-        values.groupBy(F.lit(entity).alias("entity"), "entity_id", "attribute")
+        values.groupBy(*keys, "attribute")
         .agg(
             F.count("*").alias("distinct_values"),
             F.sum("count").alias("lines"),
