@@ -3,7 +3,7 @@
 from dataclasses import dataclass, fields
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.hashing import Draws
@@ -73,8 +73,10 @@ def generate_lines(lookups: Lookups, orders: int, seed: int) -> DataFrame:
 
 def _with_buyers(accounts: DataFrame, orders: int, draw: Draws) -> DataFrame:
     """Accounts grow with the business, so they are numbered and joined. Lots fall evenly."""
-    numbered = materialize(with_position(accounts, "lot", ["customer_id"]), "accounts")
-    count = numbered.count()
+    counted = Observation()
+    in_order = with_position(accounts, "lot", ["customer_id"])
+    numbered = materialize(in_order.observe(counted, F.count("*").alias("rows")), "accounts")
+    count = counted.get["rows"]
     if orders and not count:
         raise ValueError("There are no accounts to place the orders")
     lot = draw.integer("account", 1, max(count, 1))
@@ -83,7 +85,7 @@ def _with_buyers(accounts: DataFrame, orders: int, draw: Draws) -> DataFrame:
 
 
 def _with_shipment(headers: DataFrame, ship_modes: DataFrame, draw: Draws) -> DataFrame:
-    modes = sorted(_checked(ship_modes, "ship modes").collect())
+    modes = sorted(_checked(ship_modes, "ship modes"))
     chosen = draw.weighted("ship mode", {index: mode.weight for index, mode in enumerate(modes)})
 
     def of_mode(name: str) -> Column:
@@ -101,7 +103,8 @@ def _with_shipment(headers: DataFrame, ship_modes: DataFrame, draw: Draws) -> Da
 
 
 def _with_address(headers: DataFrame, territories: DataFrame, draw: Draws) -> DataFrame:
-    by_region = _checked(territories, "territories").groupBy("region")
+    _checked(territories, "territories")
+    by_region = territories.coalesce(1).groupBy("region")
     regions = by_region.agg(_sorted_list("state", "country", "cities").alias("states"))
     listed_city = F.when(F.size("place.cities") > 0, draw.element("city", F.col("place.cities")))
     return (
@@ -125,10 +128,11 @@ def _with_products(headers: DataFrame, terms: DataFrame, draw: Draws) -> DataFra
     Floyd's sampling gives a uniform set of distinct products with one draw each: the pool grows by
     one per slot, and a draw that repeats an earlier one takes the pool's newest product instead.
     """
-    catalog = dimensions.products(_checked(terms, "sub-category terms"))
+    products = len(_checked(terms, "sub-category terms")) * dimensions.PRODUCTS_PER_SUBCATEGORY
+    catalog = dimensions.products(terms.coalesce(1))
     size, picks = F.col("size"), []
     baskets = headers.withColumn("size", draw.weighted("basket size", BASKET_SIZE_SHARES))
-    first_pool_end = catalog.count() - size
+    first_pool_end = products - size
     for slot in range(max(BASKET_SIZE_SHARES)):
         drawn = draw.integer(f"product {slot}", 0, first_pool_end + slot)
         pick = F.when(drawn.isin(picks), first_pool_end + slot).otherwise(drawn)
@@ -160,10 +164,11 @@ def _with_amounts(lines: DataFrame, draw: Draws) -> DataFrame:
     )
 
 
-def _checked(parameters: DataFrame, what: str) -> DataFrame:
-    if not 0 < parameters.count() <= MAX_PARAMETER_ROWS:
+def _checked(parameters: DataFrame, what: str) -> list[Row]:
+    rows = parameters.take(MAX_PARAMETER_ROWS + 1)
+    if not 0 < len(rows) <= MAX_PARAMETER_ROWS:
         raise ValueError(f"Expected 1 to {MAX_PARAMETER_ROWS:,} rows of {what}")
-    return parameters
+    return rows
 
 
 def _sorted_list(*columns: str) -> Column:
