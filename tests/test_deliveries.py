@@ -41,7 +41,7 @@ def test_files_in_a_table_are_cut_at_record_ends(spark):
 
 
 def parts_of_folder(spark, folder, block_bytes=deliveries.BLOCK_BYTES):
-    return deliveries.read_parts(deliveries.survey_folder(spark, str(folder), block_bytes))
+    return deliveries.read_parts(deliveries.manifest_of(spark, str(folder), block_bytes))
 
 
 @pytest.mark.parametrize("block_bytes", [5, 70])
@@ -85,9 +85,9 @@ def test_only_byte_ranges_are_shuffled_on_the_way_to_the_rows(spark, tmp_path, c
 def test_hidden_data_files_are_rejected_and_markers_ignored(spark, tmp_path):
     for name in ("a.csv", "_b.csv", ".c.csv", "_SUCCESS", ".a.csv.crc"):
         (tmp_path / name).write_text(f"City\n{name}\n")
-    survey = deliveries.survey_folder(spark, str(tmp_path))
-    assert column(files.raw_lines(deliveries.read_parts(survey)), "city") == ["a.csv"]
-    assert sorted(tuples(files.rejected_files(survey).select("file_id", "reason"))) == [
+    manifest = deliveries.manifest_of(spark, str(tmp_path))
+    assert column(files.raw_lines(deliveries.read_parts(manifest)), "city") == ["a.csv"]
+    assert sorted(tuples(files.rejected_files(manifest).select("file_id", "reason"))) == [
         (f"{tmp_path}/{name}", "hidden file name") for name in (".c.csv", "_b.csv")
     ]
 

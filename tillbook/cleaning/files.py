@@ -39,7 +39,7 @@ def with_verdict(parts: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 
 
 def rejected_files(parts: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The parts of unusable files, read or only surveyed, with the ``reason``."""
+    """The parts of unusable files, with or without their bodies, and the ``reason``."""
     return with_verdict(parts, required).dropna(subset="reason").select(*parts.columns, "reason")
 
 

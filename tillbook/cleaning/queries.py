@@ -27,10 +27,10 @@ def csv_scan_raw(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output or run_folder(spark, "raw-scan")
     landing = scratch_folder(spark, "landing")
     deliveries.land_files(_delivered(spark, data_dir), landing)
-    survey, file_id = deliveries.survey_folder(spark, landing), deliveries.landed_file_id()
-    rejected = deliveries.read_parts(files.rejected_files(survey))
+    manifest, file_id = deliveries.manifest_of(spark, landing), deliveries.landed_file_id()
+    rejected = deliveries.read_parts(files.rejected_files(manifest))
     save(rejected.withColumn("file_id", file_id), f"{output}/rejected")
-    return files.raw_lines(deliveries.read_parts(survey).withColumn("file_id", file_id))
+    return files.raw_lines(deliveries.read_parts(manifest).withColumn("file_id", file_id))
 
 
 def csv_encoding_fallback(

@@ -65,10 +65,10 @@ def clean_deliveries(
     if own_export:
         raw, rejected_files = extracts.read_raw_csv(spark, raw_folder, RAW_LINE), 0
     else:
-        survey = deliveries.survey_folder(spark, raw_folder)
-        rejected = storage.save(deliveries.read_parts(files.rejected_files(survey)), paths.rejected)
-        raw = files.raw_lines(deliveries.read_parts(survey)).drop("file_id")
-        rejected_files = rejected.where(F.col("part") == 0).count()
+        manifest = deliveries.manifest_of(spark, raw_folder)
+        rejected = deliveries.read_parts(files.rejected_files(manifest))
+        raw = files.raw_lines(deliveries.read_parts(manifest)).drop("file_id")
+        rejected_files = storage.save(rejected, paths.rejected).where(F.col("part") == 0).count()
 
     counted = audit.count_copies(raw)
     rows, nulls = Observation(), Observation()

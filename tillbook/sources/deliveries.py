@@ -57,7 +57,7 @@ def parts_of_table(files: DataFrame, records_per_part: int = RECORDS_PER_PART) -
     return _cut(whole_files(files), records_per_part).repartition("file_id", "part")
 
 
-def survey_folder(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def manifest_of(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The parts of the files under ``folder``, each with a ``start`` and ``end`` for its body.
 
     Files of every size are treated alike. Each block of bytes reports whether it is UTF-8 and what
@@ -103,13 +103,13 @@ def survey_folder(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYT
             F.coalesce(F.lead("start").over(so_far), "end").alias("end"),
         )
     )
-    return storage.materialize(parts, "survey")
+    return storage.materialize(parts, "manifest")
 
 
-def read_parts(survey: DataFrame) -> DataFrame:
-    """Give rows of ``survey_folder`` their ``body``. Each task reads its own byte ranges."""
-    filled = _dealt_out(survey).mapInArrow(
-        byte_ranges.with_content, struct_of(survey.schema, content=BinaryType())
+def read_parts(manifest: DataFrame) -> DataFrame:
+    """Give rows of ``manifest_of`` their ``body``. Each task reads its own byte ranges."""
+    filled = _dealt_out(manifest).mapInArrow(
+        byte_ranges.with_content, struct_of(manifest.schema, content=BinaryType())
     )
     is_first, text = F.col("part") == 0, F.col("text")
     body = F.when(is_first, csv_text.after(text, F.col("header"))).otherwise(text)
