@@ -1,19 +1,26 @@
-"""Jobs on files that arrive over time, with answers worked out by hand. The files are made up."""
+"""Jobs on files that arrive over time: by hand on made-up files, and against plain Python."""
 
+import csv
+import io
+import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from tests.support import tuples
+from tests.support import assert_same_rows, duck, tuples
 from tillbook.changes import file_loads
 from tillbook.changes.queries import etl_incremental_files
+from tillbook.cleaning.files import clean_separately
 from tillbook.cleaning.queries import resent_files
 from tillbook.cleaning.resends import resent_files as trace_resends
+from tillbook.functions.notation import MISSING_MARKERS
 from tillbook.plans import etl, evolving
 from tillbook.plans.queries import load_evolving_schema
-from tillbook.schema import TABLES
+from tillbook.schema import ORDER_COLUMNS, TABLES
 from tillbook.sources.batch_log import BatchLog
-from tillbook.sources.tables import small_table
+from tillbook.sources.deliveries import parts_of_table
+from tillbook.sources.tables import as_doubles, read_table, small_table
 
 
 def received(spark, *files):
@@ -92,3 +99,62 @@ def test_extra_columns_reach_the_table_exactly_as_delivered(spark, tmp_path):
 )
 def test_no_files_are_no_error(spark, empty_dir, query, rows):
     assert len(query(spark, empty_dir).collect()) == rows
+
+
+@pytest.fixture(scope="module")
+def plain_files(small_dir):
+    """Each file's records as dicts, oldest file first; ``None`` if its header is unusable."""
+
+    def records(content):
+        try:
+            text = content.decode("utf-8-sig")
+        except UnicodeDecodeError:
+            text = content.decode("latin-1")
+        header, *rows = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[""]]
+        joined = [re.sub(r"[\s/-]+", "_", title.strip().lower()) for title in header]
+        names = [re.sub("[^a-z0-9_]", "", name) for name in joined]
+        if "" in names or len(set(names)) < len(names):
+            return None
+        fields = (zip(names, row, strict=False) for row in rows)
+        return [{name: text for name, text in row if text not in MISSING_MARKERS} for row in fields]
+
+    in_order = "SELECT file_id, content FROM file_deliveries ORDER BY received_at, file_id"
+    return {file_id: records(content) for file_id, content in tuples(duck(small_dir, in_order))}
+
+
+@pytest.fixture(scope="module")
+def cleaned_lines(spark, small_dir):
+    parts = parts_of_table(read_table(spark, small_dir, "file_deliveries"))
+    return as_doubles(clean_separately(parts)).toArrow()
+
+
+def test_resends_equal_a_pass_over_the_files_in_order(spark, small_dir, plain_files):
+    origins, expected, order = {}, [], list(plain_files)
+    for file_id, rows in plain_files.items():
+        held = set(filter(any, [tuple(map(row.get, ORDER_COLUMNS)) for row in rows or []]))
+        earlier = Counter(origins[record] for record in held if record in origins)
+        main = min(earlier, key=lambda n: (-earlier[n], order.index(n)), default=None)
+        expected.append((file_id, len(held), earlier.total(), len(earlier), main))
+        origins = dict.fromkeys(held, file_id) | origins
+    assert_same_rows(tuples(resent_files(spark, small_dir).drop("status")), expected)
+
+
+def test_loads_equal_overwriting_by_row_id_in_order(spark, small_dir, plain_files, cleaned_lines):
+    lines = sorted(tuples(cleaned_lines), key=lambda line: list(plain_files).index(line[0]))
+    uses = Counter(line[:2] for line in lines)
+    table = {line[1]: (*line[1:-1], line[0]) for line in lines if uses[line[:2]] == 1}
+    table.pop(None, None)
+    found = etl_incremental_files(spark, small_dir).drop("loaded_at")
+    assert_same_rows(tuples(found), list(table.values()))
+
+
+def test_no_value_is_lost_on_the_way_through_the_extract(spark, small_dir, cleaned_lines):
+    found = tuples(load_evolving_schema(spark, small_dir))
+    labelled = [f";{text}" for text in cleaned_lines["extra_fields"].drop_null().to_pylist()]
+    assert any(is_extra for _, is_extra, *_ in found)
+    for name, is_extra, rows, filled, *_ in found:
+        assert rows == len(cleaned_lines)
+        if is_extra:
+            assert filled == sum(f";{name}=" in text for text in labelled)
+        else:
+            assert filled == rows - cleaned_lines[name].null_count
