@@ -24,7 +24,7 @@ def test_semicolons_in_quotes_and_comments_do_not_end_a_statement(statement):
 def test_a_large_answer_keeps_its_order_across_partitions(contrary_spark, tmp_path):
     table = lines(contrary_spark, *[{}] * 50)
     script = "SELECT row_id, NULL AS blank FROM sales ORDER BY row_id DESC"
-    found = scripts.cells(scripts.run_script(table, script, str(tmp_path)))
+    found = scripts.cells(contrary_spark, scripts.run_script(table, script, str(tmp_path)))
     assert sorted(tuples(found.where("column_name = 'row_id'"))) == [
         (1, position, "row_id", None, 51 - position) for position in range(1, 51)
     ]

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.sources.storage import input_files, materialize
+from tillbook.sources.storage import count_files, materialize
 
 _GROUP, _SLICE, _PLACE = BOOKKEEPING = ("_group", "_slice", "_place")
 
@@ -35,7 +35,7 @@ def slice_in_order(
         .drop("_source", *keys)
     )
     stored = materialize(sliced, "slices")
-    counted = stored.withMetadata(_SLICE, {"slices": len(input_files(stored))})
+    counted = stored.withMetadata(_SLICE, {"slices": count_files(stored)})
     return counted.select(*[f"{_GROUP}.{key}" for key in keys], "*")
 
 

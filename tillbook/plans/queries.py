@@ -168,13 +168,12 @@ def run_sql_script(
 ) -> DataFrame:
     """Load the order lines, run a script on them (by default about losses) and list every cell."""
     paths = _paths(spark, output)
-    script = script_file and Path(script_file).read_text("utf-8-sig")
-    answers = scripts.run_script(
-        _loaded_table(spark, data_dir, paths),
-        script or scripts.LOSSES_BY_YEAR_AND_REGION,
-        f"{paths.home}/answers",
-    )
-    return scripts.cells(answers)
+    script = scripts.LOSSES_BY_YEAR_AND_REGION
+    if script_file:
+        script = Path(script_file).read_text("utf-8-sig")
+    lines = _loaded_table(spark, data_dir, paths)
+    answers = scripts.run_script(lines, script, f"{paths.home}/answers")
+    return scripts.cells(spark, answers)
 
 
 def sql_report_pack(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,15 +7,23 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from tillbook.errors import StatementFailedError
 from tillbook.operators.ordered import with_position
 from tillbook.plans.statements import VIEW
-from tillbook.schema import quoted
+from tillbook.schema import TEXT, quoted, struct_of
 from tillbook.sources.storage import materialize, save
+from tillbook.sources.tables import small_table
 
 LOSSES_BY_YEAR_AND_REGION = """
     -- Where do we lose money; and when?
@@ -31,6 +39,13 @@ LOSSES_BY_YEAR_AND_REGION = """
 """
 
 POSITION = "_position"
+CELL = struct_of(
+    statement_number=IntegerType(),
+    position=LongType(),
+    column_name=TEXT,
+    text_value=TEXT,
+    number_value=DoubleType(),
+)
 
 # What a semicolon can hide in: line comments, raw and ordinary strings, quoted names, and the start
 # of a block comment.
@@ -82,8 +97,8 @@ def run_script(lines: DataFrame, script: str, output: str) -> list[Answer]:
     return answers
 
 
-def cells(answers: Sequence[Answer]) -> DataFrame:
-    """One or more answers of any shapes as one table, with a row per cell."""
+def cells(spark: SparkSession, answers: Sequence[Answer]) -> DataFrame:
+    """Answers of any shapes as one table, with a row per cell."""
 
     def cell(name: str, field: StructField) -> Column:
         def if_typed(kind: type) -> Column:
@@ -103,7 +118,7 @@ def cells(answers: Sequence[Answer]) -> DataFrame:
         )
         for answer in answers
     ]
-    return reduce(DataFrame.union, tables)
+    return reduce(DataFrame.union, tables, small_table(spark, [], CELL))
 
 
 def _numbered(result: DataFrame) -> DataFrame:

@@ -5,12 +5,10 @@ byte-order marks, unpacks by suffix and hides whether the last line ends.
 """
 
 import re
-import sys
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 
 BLOCK = "file_id string, hidden boolean, start long, end long"
 DESCRIBED = (
@@ -23,9 +21,6 @@ _BOOKKEEPING = r"/_SUCCESS$|/\.[^/]*\.crc$|/_temporary/|/_[0-9a-f]{32}$"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _LOOK_AHEAD = 1 << 14
 
-# These functions travel with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def list_blocks(folder: str, block_bytes: int, _: Iterable) -> Iterator[pa.RecordBatch]:
     """Every file under ``folder`` as rows of ``BLOCK``; an empty file has one empty block."""

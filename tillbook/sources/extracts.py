@@ -55,7 +55,7 @@ def read_raw_csv(spark: SparkSession, folder: str, schema: StructType = ORDER_LI
 
 def extract_exists(spark: SparkSession, extract: str) -> bool:
     """Whether ``extract`` holds a data file. A write that was cut short leaves none."""
-    return storage.exists(spark, extract) and bool(storage.input_files(spark.read.text(extract)))
+    return storage.exists(spark, extract) and storage.count_files(spark.read.text(extract)) > 0
 
 
 def read_extract(spark: SparkSession, extract: str) -> DataFrame:

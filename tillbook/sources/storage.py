@@ -191,10 +191,9 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(status.getPath().toString().split("/")[-2] for status in found)
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """Like ``rows.inputFiles()``, but in one call to the JVM instead of two per file."""
-    strings = _java(rows.sparkSession, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
+def count_files(rows: DataFrame) -> int:
+    """How many files ``rows`` reads. Their paths stay in the JVM."""
+    return len(rows._jdf.inputFiles())
 
 
 def _unused_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
