@@ -127,7 +127,7 @@ def test_a_long_conversation_with_ties_is_ordered_in_any_plan(spark, contrary_sp
     assert found == parts(contrary_spark)
     assert [(row["n_messages"], row["valid"]) for row in found] == [(100, True)] * 5 + [(40, True)]
     for message in (message for row in found for message in json.loads(row["json"])):
-        assert set(tool_arguments.references(message)) <= known
+        assert set(tool_arguments.results_used(message)) <= known
         known.add(message.get("tool_call_id"))
     assert known >= set(ids)
 

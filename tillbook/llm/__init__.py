@@ -8,10 +8,3 @@ rules, and each states what it adds:
 - Other columns are ignored, whatever their names. Functions that return documents keep them.
 - An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

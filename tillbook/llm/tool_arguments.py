@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator, Mapping
 from typing import Any
 
-REFERENCE = "$result"
+RESULT_KEY = "$result"
 
 _TYPES = {
     "null": (type(None),),
@@ -54,23 +54,23 @@ def canonical(value: Any) -> str:
     return text.encode(errors="backslashreplace").decode()
 
 
-def references(value: Any) -> Iterator[str]:
+def results_used(value: Any) -> Iterator[str]:
     """The ids of the calls whose results ``value`` uses, as in ``{"$result": "call_1"}``."""
-    if _is_reference(value):
-        yield value[REFERENCE]
+    if _is_placeholder(value):
+        yield value[RESULT_KEY]
     elif isinstance(value, dict | list):
         for part in value.values() if isinstance(value, dict) else value:
-            yield from references(part)
+            yield from results_used(part)
 
 
 def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
     """``path: keyword`` for each way in which ``value`` breaks ``schema``.
 
-    A reference fits any place that allows a value, since the result is not known yet.
+    The result of another call fits any place that allows a value, since it is not known yet.
     """
     if schema is False:
         yield f"{path}: not allowed"
-    if isinstance(schema, bool) or _is_reference(value):
+    if isinstance(schema, bool) or _is_placeholder(value):
         return
     kinds = schema.get("type", list(_TYPES))
     if not any(type(value) in _TYPES[kind] for kind in ([kinds] if type(kinds) is str else kinds)):
@@ -93,8 +93,8 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
             yield from violations(value[key], part, f"{path}.{canonical(key)[1:-1]}")
 
 
-def _is_reference(value: Any) -> bool:
-    return isinstance(value, dict) and len(value) == 1 and isinstance(value.get(REFERENCE), str)
+def _is_placeholder(value: Any) -> bool:
+    return isinstance(value, dict) and len(value) == 1 and isinstance(value.get(RESULT_KEY), str)
 
 
 def _number(text: str) -> int | float:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.blocks import whole_text
 from tillbook.llm.joins import is_small, with_lookup
-from tillbook.llm.tool_arguments import canonical, check_schema, parse, references, violations
+from tillbook.llm.tool_arguments import canonical, check_schema, parse, results_used, violations
 from tillbook.operators.groups import join_groups
 from tillbook.operators.ordered import slice_in_order, with_window_columns
 from tillbook.sources.storage import materialize
@@ -199,7 +199,7 @@ def _checked(tools: Mapping[str, Mapping], role: str | None, call: dict) -> dict
     try:
         arguments = parse(call["arguments"] or "{}")
         json = canonical({"role": role, "tool_call": call | {"arguments": arguments}})
-        needs = {need.encode(errors="replace").decode() for need in references(arguments)}
+        needs = {need.encode(errors="replace").decode() for need in results_used(arguments)}
         broken = violations(arguments, tools.get(call["name"], True))
         problems += [f"invalid_arguments {where}" for where in broken]
     except (ValueError, RecursionError):

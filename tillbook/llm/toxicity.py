@@ -82,7 +82,7 @@ class ToxicityModel:
         mass = self.pairs.find(hash_together([spellings[before], spellings[words.codes]]))
         return (mass + reserve * chance.take(words.codes, axis=0)) / (sums + reserve)
 
-    def judge(self, texts: pa.Array) -> dict:
+    def score_texts(self, texts: pa.Array) -> dict:
         """The ``log_ratio`` per word and the calibrated ``score`` of each text."""
         words = _bare_words(texts)
         ordinary, toxic = self.word_chances(words).T
@@ -127,7 +127,7 @@ def fit(
         _collected(histories, keys=1),
         [_collected(level.select("word", *_MASSES), keys=1) for level in levels],
     )
-    return _calibrated(model, _judged(sample, model).select("log_ratio", "label").toArrow())
+    return _calibrated(model, _scored(sample, model).select("log_ratio", "label").toArrow())
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -135,11 +135,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Case and punctuation do not count. A text without words has a ratio of 0.
     """
-    return _judged(texts_of(docs), model)
+    return _scored(texts_of(docs), model)
 
 
-def _judged(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    return map_texts(texts, model.judge, "score double, log_ratio double")
+def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    return map_texts(texts, model.score_texts, "score double, log_ratio double")
 
 
 def _bare_words(texts: pa.Array) -> Words:
@@ -205,9 +205,9 @@ def _collected(entries: DataFrame, keys: int) -> Table:
     return Table(np.pad(hashes[order], (0, 1)), np.pad(rows, [(0, 1), (0, 0)]), rows.sum(axis=0))
 
 
-def _calibrated(model: ToxicityModel, judged: pa.Table) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, scored: pa.Table) -> ToxicityModel:
     """Platt scaling by Newton's method; its softened targets let separable classes converge."""
-    ratios, toxic = judged["log_ratio"].to_numpy(), judged["label"].to_numpy() == 1
+    ratios, toxic = scored["log_ratio"].to_numpy(), scored["label"].to_numpy() == 1
     scale = float(np.median(np.abs(ratios[ratios != 0]))) if ratios.any() else 1.0
     features = _features(ratios, scale)
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
