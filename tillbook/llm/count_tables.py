@@ -2,11 +2,7 @@
 
 Rows are numpy matrices of unsigned 64-bit numbers: key columns, then counts. A task adds up its own
 rows first and sends one compressed run per shard, so a frequent key costs no more than a rare one.
-The task that owns a shard adds up the runs and writes one file.
-
-A file is a sorted array of 64-bit entries, followed by the distinct rows of values. An entry is the
-leading bits of a hash and then the number of its row. Few rows are distinct, so a key costs eight
-bytes and is mistaken for another about once in a billion lookups.
+The task that owns a shard adds up the runs and writes one file, a ``HashArray``.
 """
 
 import os
@@ -21,6 +17,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from tillbook.llm.hash_arrays import HashArray, encode
 from tillbook.llm.words import hash_together
 
 RUN_COLUMNS = "name string, shard int, width int, run binary"
@@ -77,7 +74,7 @@ class CountTables:
         self.edition = edition
         self.shards = shards
         self._widths = widths
-        self._mapped: dict[tuple[str, int], np.ndarray] = {}
+        self._mapped: dict[tuple[str, int], HashArray | None] = {}
 
     def location(self, name: str) -> str:
         """The folder of one table, which must exist before the table is written."""
@@ -97,16 +94,10 @@ class CountTables:
 
     def write(self, name: str, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
         """Store one shard. The file appears whole, and a repeated task writes the same table."""
-        numbers = pa.array(hash_together(values.T)).dictionary_encode().indices.to_numpy()
-        distinct = np.zeros((numbers.max() + 1, values.shape[1]), np.uint64)
-        distinct[numbers] = values
-        bits = len(distinct).bit_length()
-        entries = np.sort(hashes >> bits << bits | numbers.astype(np.uint64))
         file_system, folder = self._file_system(name)
         unfinished = f"{folder}/_{uuid.uuid4().hex}"
         with file_system.open_output_stream(unfinished) as stream:
-            for part in (np.array([len(entries)]), entries, distinct):
-                stream.write(part.astype("<u8").tobytes())
+            stream.write(encode(hashes, values))
         file_system.move(unfinished, f"{folder}/{shard}")
 
     def publish(self, spark: SparkSession, names: Iterable[str]) -> None:
@@ -116,19 +107,16 @@ class CountTables:
 
     def values(self, name: str, shard: int) -> np.ndarray:
         """The values of every key of a shard."""
-        entries, distinct, bits = self._open(name, shard)
-        return distinct[entries & (1 << bits) - 1]
+        array = self._open(name, shard)
+        return array.values() if array else np.zeros((0, self._widths[name]), np.int64)
 
     def lookup(self, name: str, hashes: np.ndarray, routes: np.ndarray | None = None) -> np.ndarray:
         """The values of each hash, or zeros. Give ``routes`` if those chose the shards."""
         found = np.zeros((len(hashes), self._widths[name]), np.int64)
         for shard, places in self._by_shard(hashes if routes is None else routes, hashes.argsort()):
-            entries, distinct, bits = self._open(name, shard)
-            if len(entries):
-                wanted = hashes[places] >> bits << bits
-                numbers = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
-                hit = numbers < len(distinct)
-                found[places[hit]] = distinct[numbers[hit]]
+            if array := self._open(name, shard):
+                present, rows = array.find(hashes[places])
+                found[places[present]] = rows
         return found
 
     def _by_shard(self, routes: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -138,16 +126,12 @@ class CountTables:
         starts = _starts(shards[order])
         return zip(shards[order[starts]].tolist(), np.split(order, starts[1:]), strict=False)
 
-    def _open(self, name: str, shard: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """A shard's entries, its distinct rows of values, and the bits that number those."""
+    def _open(self, name: str, shard: int) -> HashArray | None:
         if (name, shard) not in self._mapped:
             if len(self._mapped) >= _MAX_MAPPED_FILES:
                 self._mapped.popitem()
             self._mapped[name, shard] = _map_shard(self._local_folder(name), shard)
-        content = self._mapped[name, shard]
-        end = 1 + int(content[0])
-        distinct = content[end:].view("<i8").reshape(-1, self._widths[name])
-        return content[1:end], distinct, len(distinct).bit_length()
+        return self._mapped[name, shard]
 
     def _is_mounted(self) -> bool:
         return self.folder.startswith("file:")
@@ -163,13 +147,13 @@ class CountTables:
         return fs.FileSystem.from_uri(self.location(name).replace("s3a://", "s3://", 1))
 
 
-def _map_shard(folder: str, shard: int) -> np.ndarray:
+def _map_shard(folder: str, shard: int) -> HashArray | None:
     """A shard that got no key has no file, but a table without its folder is an error."""
     path = os.path.join(folder, str(shard))
     if os.path.isdir(folder) and not os.path.exists(path):
-        return np.zeros(1, "<u8")
+        return None
     with pa.memory_map(path) as mapping:
-        return np.frombuffer(mapping.read_buffer(), "<u8")
+        return HashArray(mapping.read_buffer())
 
 
 def _starts(ordered: np.ndarray) -> np.ndarray:
