@@ -44,9 +44,9 @@ def answers(turn, call_id, text="2", conversation=1):
     return conversation, turn, "tool", text, None, call_id
 
 
-def linked(spark, messages):
+def linked(spark, messages, **options):
     rows = [(*message, *["clash"] * 5) for message in messages]
-    return link_tool_calls(spark.createDataFrame(rows, MESSAGE).coalesce(2), TOOLS)
+    return link_tool_calls(spark.createDataFrame(rows, MESSAGE).coalesce(2), TOOLS, **options)
 
 
 def outline(events):
@@ -120,7 +120,8 @@ def test_a_long_conversation_with_ties_is_ordered_in_any_plan(spark, contrary_sp
 
     def parts(session):
         rng.shuffle(log)
-        return sorted(records(transcripts(linked(session, log), 100)), key=lambda row: row["part"])
+        events = linked(session, log, messages_per_part=100)
+        return sorted(records(transcripts(events)), key=lambda row: row["part"])
 
     found, known = parts(spark), set()
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
@@ -132,6 +133,34 @@ def test_a_long_conversation_with_ties_is_ordered_in_any_plan(spark, contrary_sp
     assert known >= set(ids)
 
 
+def test_the_size_of_the_parts_changes_no_event(spark):
+    log = [says(0, "alone", conversation=3)] + [says(0, "echo", conversation=4)] * 50
+    for conversation in (None, 1):
+        log += 2 * [
+            says(None, "a tie", conversation=conversation),
+            says(None, "another", conversation=conversation),
+            calls(1, call("y", using("x")), call("x"), call("x"), conversation=conversation),
+            answers(0, "y", conversation=conversation),
+            answers(2, "y", "again", conversation=conversation),
+        ]
+
+    def events(size):
+        rows = records(linked(spark, log, messages_per_part=size))
+        assert all(row.pop("part") == row["position"] // size for row in rows)
+        return sorted(rows, key=lambda row: (row["conv_id"] or 0, row["position"]))
+
+    whole = events(1000)
+    assert [row["position"] for row in whole] == [*range(7), *range(7), 0, 0]
+    assert events(3) == whole
+
+
+def test_short_conversations_are_ordered_and_written_in_one_shuffle(spark, capsys):
+    transcripts(linked(spark, [says(0, "Add"), calls(1, call("x")), answers(2, "x")])).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if " Exchange " in line]
+    assert sum("part#" in line for line in exchanges) == 1
+    assert not any("text#" in line or "rangepartitioning" in line for line in exchanges)
+
+
 def test_no_messages_give_no_transcripts(spark):
     assert transcripts(linked(spark, [])).collect() == []
 

@@ -25,10 +25,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose ``doc_id`` is in the stored table ``ids``, and all others."""
-    listed = broadcast_if_small(ids.select("doc_id")).alias("listed")
-    rows, match = docs.alias("docs"), F.expr("docs.doc_id <=> listed.doc_id")
+def split_by_id(
+    docs: DataFrame, ids: DataFrame, key: str = "doc_id"
+) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``key`` is in the stored table ``ids``, and all others."""
+    listed = broadcast_if_small(ids.select(key)).alias("listed")
+    rows, match = docs.alias("docs"), F.expr(f"docs.{key} <=> listed.{key}")
     return rows.join(listed, match, "left_semi"), rows.join(listed, match, "left_anti")
 
 

@@ -7,7 +7,10 @@ on another.
 
 Calls and results are hash-joined by conversation and id. The calls of a message are put in
 topological order, and each is followed by its result, so whatever a call uses stands before it.
-No step gathers a whole conversation, however long.
+
+No step gathers more than one part of a conversation. Most conversations fit into one, and a single
+shuffle then serves to drop their repeated rows, order them and write them out. Longer ones are first
+sorted across tasks, to find where their parts begin.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -16,13 +19,13 @@ from functools import partial
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.blocks import whole_text
-from tillbook.llm.joins import is_small, with_lookup
+from tillbook.llm.joins import is_small, split_by_id, with_lookup
 from tillbook.llm.tool_arguments import canonical, check_schema, parse, results_used, violations
 from tillbook.operators.groups import join_groups
 from tillbook.operators.ordered import slice_in_order, with_window_columns
@@ -38,9 +41,13 @@ _CALL_COLUMNS = (
 _TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+def link_tool_calls(
+    messages: DataFrame, tools: Mapping[str, Mapping], messages_per_part: int = 1024
+) -> DataFrame:
     """Per text, call and result: ``conv_id``, ``position``, ``kind``, ``json`` and ``problems``.
 
+    Each ``messages_per_part`` positions of a conversation form one ``part``, numbered from 0.
+
     ``tools`` maps each tool's name to the JSON Schema of its arguments. Nothing is dropped for
     being wrong. A call's problems may be ``unknown_tool``, ``malformed_arguments``,
     ``invalid_arguments <where>``, ``cyclic_dependency``, ``unmet_dependency``, ``missing_result``
@@ -52,40 +59,34 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     """
     for schema in tools.values():
         check_schema(schema)
-    log = materialize(_distinct_messages(messages), "messages", compression="zstd")
-    is_result = F.col("call_id").isNotNull() | F.col("role").eqNullSafe("tool")
-    has_calls = F.size("tool_calls") > 0
-
-    schema = StructType.fromDDL(_CALL_COLUMNS)
-    calling = log.where(has_calls).select("conv_id", "turn", "message", "role", "tool_calls")
-    calls = calling.mapInArrow(partial(_read_calls, dict(tools), to_arrow_schema(schema)), schema)
-    calls, results = materialize(calls, "calls"), log.where(is_result)
-    links = materialize(_links(calls, results), "links")
-    small = is_small(links)
-    linked = partial(with_lookup, table=links, keys=_CALL, spread_by="message", small=small)
-
-    texts = log.where(~is_result & (~has_calls | (F.col("text") != ""))).select(
-        "conv_id",
-        _place().alias("place"),
-        F.lit("text").alias("kind"),
-        _json(content=F.col("text"), role=F.col("role")),
-        F.array().cast("array<string>").alias("problems"),
+    log = _standard_messages(messages)
+    sizes = log.groupBy("conv_id").agg(F.sum(1 + F.size("tool_calls")).alias("at_most"))
+    long_ids = materialize(sizes.where(F.col("at_most") > messages_per_part), "long-conversations")
+    long, short = split_by_id(log, long_ids, "conv_id")
+    events = _events(short, tools).withColumn("part", F.lit(0).cast("long"))
+    if not long_ids.isEmpty():
+        long = materialize(long.distinct(), "messages", compression="zstd")
+        events = events.unionByName(_in_parts(_events(long, tools), messages_per_part))
+
+    in_part = Window.partitionBy("conv_id", "part").orderBy("place", "kind")
+    numbered = events.withColumns(
+        {
+            "position": F.col("part") * messages_per_part + F.dense_rank().over(in_part) - 1,
+            "is_repeat": F.row_number().over(in_part) > F.rank().over(in_part),
+        }
+    )
+    return numbered.where("NOT is_repeat").select(
+        "conv_id", "part", "position", "kind", "json", "problems"
     )
-    events = texts.union(_call_events(calls, linked)).union(_result_events(linked(results)))
-    in_order = slice_in_order(events, ["conv_id"], ["place", "kind"])
-    numbered = with_window_columns(in_order, running={"number": F.lit(1)})
-    position = (F.col("number") - 1).alias("position")
-    return numbered.select("conv_id", position, "kind", "json", "problems")
 
 
-def transcripts(events: DataFrame, messages_per_part: int = 1024) -> DataFrame:
+def transcripts(events: DataFrame) -> DataFrame:
     """Join the rows of ``link_tool_calls`` into one canonical JSON array per conversation.
 
-    One with more than ``messages_per_part`` continues in further rows, numbered by ``part``. Each
-    row has its counts of messages, calls and results, its distinct ``problems``, and ``valid``.
+    A long one continues in further rows, numbered by ``part``. Each row has its counts of messages,
+    calls and results, its distinct ``problems``, and ``valid``.
     """
-    part = F.expr(f"position div {messages_per_part}").alias("part")
-    parts = events.groupBy("conv_id", part).agg(
+    parts = events.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("position", "json", "problems"))).alias("events"),
         F.count("*").alias("n_messages"),
         F.count_if(F.col("kind") == "call").alias("n_calls"),
@@ -101,21 +102,52 @@ def transcripts(events: DataFrame, messages_per_part: int = 1024) -> DataFrame:
     ).drop("events")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _standard_messages(messages: DataFrame) -> DataFrame:
     def named(call: Column) -> Column:
         return F.struct(call["id"], call["name"], call["arguments"])
 
     calls = F.transform("tool_calls", named).cast(_TOOL_CALLS)
-    distinct = messages.select(
+    typed = messages.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         "role",
         whole_text().alias("text"),
         F.coalesce(calls, F.array().cast(_TOOL_CALLS)).alias("tool_calls"),
         F.col("tool_call_id").cast("string").alias("call_id"),
-    ).distinct()
+    )
     content = F.to_json(F.struct("role", "text", "tool_calls", "call_id"))
-    return distinct.withColumns({"message": F.xxhash64(content), "step": F.lit(0)})
+    return typed.withColumns({"message": F.xxhash64(content), "step": F.lit(0)})
+
+
+def _events(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """The texts, calls and results of whole conversations. Equal rows give equal events."""
+    is_result = F.col("call_id").isNotNull() | F.col("role").eqNullSafe("tool")
+    has_calls = F.size("tool_calls") > 0
+
+    schema = StructType.fromDDL(_CALL_COLUMNS)
+    calling = log.where(has_calls).select("conv_id", "turn", "message", "role", "tool_calls")
+    calls = calling.mapInArrow(partial(_read_calls, dict(tools), to_arrow_schema(schema)), schema)
+    calls, results = materialize(calls, "calls", compression="zstd"), log.where(is_result)
+    links = materialize(_links(calls, results), "links", compression="zstd")
+    small = is_small(links)
+    linked = partial(with_lookup, table=links, keys=_CALL, spread_by="message", small=small)
+
+    texts = log.where(~is_result & (~has_calls | (F.col("text") != ""))).select(
+        "conv_id",
+        _place().alias("place"),
+        F.lit("text").alias("kind"),
+        _json(content=F.col("text"), role=F.col("role")),
+        F.array().cast("array<string>").alias("problems"),
+    )
+    return texts.union(_call_events(calls, linked)).union(_result_events(linked(results)))
+
+
+def _in_parts(events: DataFrame, messages_per_part: int) -> DataFrame:
+    """Add the ``part`` to distinct events, of which one conversation may have any number."""
+    in_order = slice_in_order(events, ["conv_id"], ["place", "kind"])
+    numbered = with_window_columns(in_order, running={"number": F.lit(1)})
+    part = F.expr(f"(number - 1) div {messages_per_part}")
+    return numbered.select(*events.columns, part.alias("part"))
 
 
 def _place() -> Column:
