@@ -74,6 +74,13 @@ def test_spellings_of_one_value_stay_linked_and_checks_stay_true():
     assert not passes_luhn(pseudonym("4111111111111112"))
 
 
+@pytest.mark.parametrize("time", ["T10:15", "T10:15:00.250Z", "T10:15:00+01:00", " 10:15:00"])
+def test_the_date_of_a_timestamp_is_replaced(time):
+    hidden = pseudonym(f"2020-02-29{time}")
+    assert hidden == pseudonym("2020-02-29") + time
+    assert pseudonyms.rewrite(Feistel(KEY, inverse=True), hidden)[0] == f"2020-02-29{time}"
+
+
 @pytest.mark.parametrize(
     "text", ["CC BY-NC 4.0.", "2021-02-30", "1.2.3.4.5", "300.1.1.1", "000-12-3456", "a @ b, 1999"]
 )

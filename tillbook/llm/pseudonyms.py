@@ -131,7 +131,9 @@ FORMATS: tuple[tuple[str, str, Callable[[Feistel, str], str | None]], ...] = (
     ("card", r"\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
 )
 
-_PATTERNS = [re.compile(rf"(?a:{pattern})(?![^\W_])") for _, pattern, _ in FORMATS]
+# A value ends with its word, or where the time of an ISO timestamp begins.
+_END = r"(?:(?![^\W_])|(?=T[0-9]{2}:))"
+_PATTERNS = [re.compile(f"(?a:{pattern}){_END}") for _, pattern, _ in FORMATS]
 # Every format has a digit or an at sign near its start, and none starts in the middle of a word.
 _CLUE = re.compile("[0-9@]+")
 _LONGEST_LEAD = 256
@@ -145,6 +147,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
     A span gives a pseudonym's ``start`` and ``end``, in code points of the new text, and ``kind``.
     Values that fail validation, such as 30 February, stay as they are, and a null text stays null.
+    In a timestamp the date changes and the time of day stays.
     """
     return _rewritten(docs, Feistel(key))
 
