@@ -63,6 +63,23 @@ def test_a_hot_source_gets_the_same_copies_however_divided(spark, contrary_spark
     assert totals == {"hot": 100, "cold 0": 100, "cold 1": 0, "cold 2": 0}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_short_documents_make_up_for_a_very_long_one(contrary_spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    sources = [None, *"abcdefg"]
+    rows = [
+        (100 * place + n, "word " * (2 if n else 100), source)
+        for place, source in enumerate(sources)
+        for n in range(76)
+    ]
+    docs = frame_of(contrary_spark, rows)
+    plan = records(mixing.plan_mix(docs, mixing.cycling_weights(docs, [1]), scale=1.5))
+    assert {row["copies"] for row in plan if row["size"] == 100} == {1, 2}
+    assert {row["copies"] for row in plan} == {1, 2}
+    for source in sources:
+        assert abs(sum(row["taken"] for row in plan if row["source"] == source) - 375) <= 2
+
+
 def test_the_mix_holds_each_row_as_often_as_planned(spark):
     docs = frame_of(spark, odd_rows())
     plan = queries.standard_mix(docs)

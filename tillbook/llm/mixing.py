@@ -1,10 +1,13 @@
 """Mixing sources to target weights by systematic sampling.
 
-Every document of a source expects the same number of copies: the source's target over its size.
-Those expectations are laid end to end, shifted by one random offset per source, and a document is
-emitted once for each whole number that its stretch crosses. So it gets its expectation rounded
-either down or up. Documents lie in order of size, which keeps the words taken from a source
-within one document of its target.
+A document expects its source's rate of copies: the source's target over its size. Those
+expectations are laid end to end, shifted by one random offset per source, and a document is
+emitted once for each whole number that its stretch crosses. So it gets the rate rounded either
+down or up. Documents lie in order of size, which keeps the words taken from a source within one
+document of its target.
+
+One very long document can still be much of a source. So those of at most average size, which come
+last, expect just so much more or less as makes up for how the longer ones were rounded.
 """
 
 from collections.abc import Sequence
@@ -59,7 +62,7 @@ def source_targets(
     weight_left = F.col("all_weight") - F.col("spent") + F.col("weight")
     level = sums.agg(F.zeroifnull(F.max(words_left / weight_left))).first()[0]
     target = F.least("capacity", F.col("weight") * level)
-    return sources.select("source", "source_size", target.alias("target"))
+    return sources.select(*sizes.columns, target.alias("target"))
 
 
 def plan_mix(
@@ -81,25 +84,25 @@ def plan_mix(
     )
     units = materialize(measured.groupBy(measured.columns).agg(F.count("*").alias("rows")), "sizes")
     words = F.col("size") * F.col("rows")
-    sizes = units.groupBy("source").agg(F.sum(words).alias("source_size"))
+    sizes = units.groupBy("source").agg(
+        F.sum(words).alias("source_size"), (F.sum(words) / F.count("*")).alias("mean_size")
+    )
     targets = source_targets(sizes, weights, scale, max_copies)
 
     rate = F.when(words > 0, F.col("target") / F.col("source_size")).otherwise(0).cast(_EXACT)
     with_target = with_lookup(units, targets, ["source"], "doc_id", is_small(targets))
-    rated = with_target.withColumn("expected", rate)
-    order = [words.desc(), F.xxhash64("doc_id", F.lit(seed)), *_IDENTITY]
-    laid_out = with_window_columns(
-        slice_in_order(rated, ["source"], order), running={"reached": "expected"}
-    )
-    end = F.col("reached") + Draws(seed, "source").uniform("offset").cast(_EXACT)
-    copies = (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")
-    return _repeated(laid_out, F.col("rows")).select(
+    is_long = words > F.col("mean_size")
+    rated = with_target.withColumns({"words": words, "rate": rate, "is_long": is_long})
+    order = [F.desc("words"), F.xxhash64("doc_id", F.lit(seed)), *_IDENTITY]
+    in_order = slice_in_order(rated.drop("mean_size"), ["source"], order)
+    drawn = _with_copies(_with_expected(in_order, seed), "expected", seed)
+    return _repeated(drawn, F.col("rows")).select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (copies * F.col("size")).alias("taken"),
-        copies.alias("copies"),
+        (F.col("copies") * F.col("size")).alias("taken"),
+        "copies",
         "source",
         "content_hash",
     )
@@ -113,6 +116,25 @@ def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return _repeated(taken, F.col("copies")).select("document.*")
 
 
+def _with_expected(in_order: DataFrame, seed: int) -> DataFrame:
+    """Add the ``expected`` copies, which stay between the whole numbers around the ``rate``."""
+    long = _with_copies(in_order.where("is_long"), "rate", seed)
+    rate_left = "try_divide(max(target) - sum(copies * words), max(source_size) - sum(words))"
+    left = materialize(long.groupBy("source").agg(F.expr(rate_left).alias("rate_left")), "rates")
+    making_up = F.expr("least(greatest(coalesce(rate_left, rate), floor(rate)), ceil(rate))")
+    expected = F.when(F.col("is_long"), F.col("rate")).otherwise(making_up.cast(_EXACT))
+    with_rates = with_lookup(in_order, left, ["source"], "doc_id", is_small(left))
+    return with_rates.withColumn("expected", expected)
+
+
+def _with_copies(in_order: DataFrame, expected: str, seed: int) -> DataFrame:
+    """Add ``copies``: the whole numbers that each row's stretch of ``expected`` crosses."""
+    laid_out = with_window_columns(in_order, running={"reached": expected})
+    end = F.col("reached") + Draws(seed, "source").uniform("offset").cast(_EXACT)
+    copies = F.floor(end) - F.floor(end - F.col(expected))
+    return laid_out.withColumn("copies", copies.cast("long"))
+
+
 def _content_hash() -> Column:
     return F.xxhash64("source", F.isnull("source"), whole_text()).alias("content_hash")
 
