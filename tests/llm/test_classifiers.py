@@ -98,6 +98,15 @@ def test_each_class_model_leaves_some_probability_for_unknown_words(insult_model
     assert ((totals > 0.7) & (totals < 1)).all()
 
 
+def test_a_few_wrong_labels_do_not_flatten_the_calibration(insult_model):
+    ratios = np.concatenate([np.linspace(-0.03, -0.005, 300), np.linspace(0.02, 0.2, 30)])
+    labels = (ratios > 0).astype(int)
+    spoilt = labels.copy()
+    spoilt[[0, 50, 100, 150, -1]] ^= 1
+    clean, noisy = (toxicity.calibrated(insult_model, ratios, given) for given in (labels, spoilt))
+    assert noisy.coefficients == pytest.approx(clean.coefficients, rel=0.1)
+
+
 def test_blocked_votes_equal_those_of_one_sorted_list(spark, monkeypatch):
     monkeypatch.setattr(quality_votes, "_COSINES_PER_BLOCK", 100)
     texts = [prose(n, 30).upper() if n % 4 == 0 else prose(n, 30) for n in range(60)]

@@ -33,7 +33,10 @@ DISCOUNT = 0.75
 # An expression is toxic if its odds are above this multiple of the usual odds, by this many nats.
 TOXIC_ODDS = 4
 CONVINCING_NATS = 5
+LABEL_NOISE = 0.01
 
+_NEWTON_STEPS = 200
+_RIDGE = 0.05
 _BRANCHING = 32.0
 _START = " "
 _MASSES = ("ordinary", "toxic")
@@ -127,7 +130,8 @@ def fit(
         _collected(histories, keys=1),
         [_collected(level.select("word", *_MASSES), keys=1) for level in levels],
     )
-    return _calibrated(model, _scored(sample, model).select("log_ratio", "label").toArrow())
+    scored = _scored(sample, model).select("log_ratio", "label").toArrow()
+    return calibrated(model, scored["log_ratio"].to_numpy(), scored["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -205,17 +209,22 @@ def _collected(entries: DataFrame, keys: int) -> Table:
     return Table(np.pad(hashes[order], (0, 1)), np.pad(rows, [(0, 1), (0, 0)]), rows.sum(axis=0))
 
 
-def _calibrated(model: ToxicityModel, scored: pa.Table) -> ToxicityModel:
-    """Platt scaling by Newton's method; its softened targets let separable classes converge."""
-    ratios, toxic = scored["log_ratio"].to_numpy(), scored["label"].to_numpy() == 1
+def calibrated(model: ToxicityModel, ratios: np.ndarray, labels: np.ndarray) -> ToxicityModel:
+    """``model`` with the logistic curve that best turns these log ``ratios`` into their ``labels``.
+
+    A share ``LABEL_NOISE`` of labels is taken to be wrong. Each Newton step aims at the chance that
+    a text really is toxic, given its label and the curve so far, so that a few harmless texts
+    marked toxic do not flatten the curve. The ridge lets separable classes converge.
+    """
     scale = float(np.median(np.abs(ratios[ratios != 0]))) if ratios.any() else 1.0
     features = _features(ratios, scale)
-    targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    coefficients, ridge = np.zeros(2), 0.01
-    for _ in range(25):
-        fitted = _sigmoid(features @ coefficients)
-        curvature = features.T * (fitted * (1 - fitted)) @ features + ridge * np.eye(2)
-        gradient = features.T @ (targets - fitted) - ridge * coefficients
+    label_evidence = np.where(labels == 1, 1, -1) * np.log((1 - LABEL_NOISE) / LABEL_NOISE)
+    coefficients = np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        log_odds = features @ coefficients
+        fitted, targets = _sigmoid(log_odds), _sigmoid(log_odds + label_evidence)
+        curvature = features.T * (fitted * (1 - fitted)) @ features + _RIDGE * np.eye(2)
+        gradient = features.T @ (targets - fitted) - _RIDGE * coefficients
         coefficients += np.linalg.solve(curvature, gradient)
     return replace(model, scale=scale, coefficients=tuple(coefficients))
 
