@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType
 
 from tests.support import tuples
 from tillbook.functions import notation
-from tillbook.functions.exact import percent, quotient
+from tillbook.functions.exact import percent, quotient, row_quotient
 from tillbook.functions.hashing import fingerprint, row_hash
 from tillbook.schema import MONEY, TEXT, struct_of
 from tillbook.sources.tables import small_table
@@ -55,6 +55,26 @@ def test_whole_numbers_are_divided_exactly_too(spark):
         assert Fraction(share) == half_away(Fraction(100 * n, d), 2)
 
 
+@pytest.mark.parametrize("session", ["spark", "contrary_spark"])
+@pytest.mark.parametrize("places", [2, 4])
+def test_quotients_of_a_line_are_exact_at_halves_and_at_any_size(request, session, places):
+    rng = random.Random(places)
+
+    def amount():
+        return rng.choice([-1, 1]) * rng.randrange(10 ** rng.randint(1, 18))
+
+    pairs = [(amount(), amount()) for _ in range(5000)]
+    for size in (1, 7, 10**6, 10**12):
+        halves = [(odd * size + off) for odd in range(-99, 100, 2) for off in (-1, 0, 1)]
+        pairs += [(cents, 2 * size * 10**places) for cents in halves]
+    rows = [(Decimal(n).scaleb(-2), Decimal(d).scaleb(-2)) for n, d in pairs]
+    rows += [(None, Decimal(1)), (Decimal(1), None), (Decimal(1), Decimal(0))]
+    lines = small_table(request.getfixturevalue(session), rows, struct_of(n=MONEY, d=MONEY))
+    for n, d, found in tuples(lines.withColumn("found", row_quotient("n", "d", places))):
+        defined = n is not None and d
+        assert found == (round(Fraction(n) / Fraction(d), places) if defined else None)
+
+
 def test_a_zero_divisor_gives_null(divisions):
     assert set(tuples(divisions.select(percent("n", "d - d")))) == {(None,)}
 

@@ -7,6 +7,10 @@ keep that exactness through the final division.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Below this many units of the last place, a quotient of doubles is off by under a millionth of one.
+_CLEAR_UNITS = 1e9
+_CLEAR_OF_HALF = 0.4999
+
 
 def quotient(dividend: str, divisor: str, places: int, *, half_even: bool = False) -> Column:
     """The exact quotient rounded once to at most four ``places``; null on a zero divisor.
@@ -23,6 +27,20 @@ def quotient(dividend: str, divisor: str, places: int, *, half_even: bool = Fals
     return F.expr(f"if({off_by} > abs({divisor}) * 5E-{places + 1}BD, {other_way}, {rounded})")
 
 
+def row_quotient(dividend: Column | str, divisor: Column | str, places: int) -> Column:
+    """A line's amount over a number, half to even at up to four ``places``; null on a zero divisor.
+
+    Dividing decimals is slow, so it is left to the rows that need it. Unless a quotient is huge or
+    next to a half, doubles are far too precise to round it any other way.
+    """
+    as_doubles = (F.call_function("double", operand) for operand in (dividend, divisor))
+    units = F.try_divide(*as_doubles) * 10**places
+    nearest = F.rint(units)
+    is_clear = (F.abs(units) < _CLEAR_UNITS) & (F.abs(units - nearest) < _CLEAR_OF_HALF)
+    quick = nearest.try_cast("int") * F.expr(f"1E-{places}BD")
+    return F.when(is_clear, quick).otherwise(F.bround(F.try_divide(dividend, divisor), places))
+
+
 def percent(part: str, whole: str, places: int = 2) -> Column:
     """``part`` as a percentage of ``whole``, halves away from zero; null if ``whole`` is 0."""
     return quotient(f"({part}) * 100", whole, places)

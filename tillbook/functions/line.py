@@ -3,15 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.exact import row_quotient
+
 
 def profit_margin(profit: Column | str = "profit", sales: Column | str = "sales") -> Column:
     """Profit over sales as a decimal fraction, half to even at 4 places; null on zero sales."""
-    return F.bround(F.try_divide(profit, sales), 4)
+    return row_quotient(profit, sales, 4)
 
 
 def revenue_per_unit() -> Column:
     """Sales over quantity as a decimal, half to even at 2 places; null on zero quantity."""
-    return F.bround(F.try_divide("sales", "quantity"), 2)
+    return row_quotient("sales", "quantity", 2)
 
 
 def ship_days() -> Column:
