@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import exact_dedup, mixing, near_dedup, quality_rules
 from tillbook.llm.queries import read_documents, standard_mix, standard_packing
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import Passes
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the result before it from shared storage."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply the stages to ``documents``. Each reads the result before it from shared storage.
+
+    That result is removed once the stage has written its own, so at most two are stored at a time.
+    """
+    docs, results = read_documents(spark, sf_dir), Passes("stage")
+    for _, stage in STAGES:
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
