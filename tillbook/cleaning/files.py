@@ -64,12 +64,12 @@ def header_columns(parts: DataFrame) -> DataFrame:
     )
 
 
-def raw_lines(parts: DataFrame) -> DataFrame:
-    """One row per record of the usable files: ``file_id`` and the 21 order columns as text.
+def raw_lines(parts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record of the usable files: ``file_id``, ``keep`` and 21 order columns as text.
 
     A field is null if it is missing, or if its file or a short record lacks it.
     """
-    return rules.null_missing(_usable(parts).select("file_id", _one_row_per_record()))
+    return rules.null_missing(_usable(parts).select("file_id", *keep, _one_row_per_record()))
 
 
 def infer_column_types(parts: DataFrame) -> DataFrame:

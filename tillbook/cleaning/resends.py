@@ -20,12 +20,14 @@ def resent_files(delivered: DataFrame) -> DataFrame:
     records, ties to the earlier. Files are never paired: each record only learns its origin, so
     one that stands in most files costs no more than its copies.
     """
-    records = files.raw_lines(deliveries.parts_of_table(delivered))
+    # The time travels with the records. Spark takes parsed records for far smaller than they are,
+    # so a join with their files would broadcast them all.
+    carried = ["received_at"]
+    records = files.raw_lines(deliveries.parts_of_table(delivered, keep=carried), keep=carried)
     held = (
         records.dropna(how="all", subset=list(ORDER_COLUMNS))
-        .select("file_id", fingerprint(ORDER_COLUMNS).alias("record"))
+        .select("file_id", *carried, fingerprint(ORDER_COLUMNS).alias("record"))
         .distinct()
-        .join(delivered.select("file_id", "received_at"), "file_id")
     )
     traced = with_group_totals(
         materialize(held, "records"),

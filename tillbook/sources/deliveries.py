@@ -52,9 +52,14 @@ def whole_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def parts_of_table(files: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
-    """Rows of ``file_id`` and ``content`` as parts, dealt out so that no file ties up one task."""
-    return _cut(whole_files(files), records_per_part).repartition("file_id", "part")
+def parts_of_table(
+    files: DataFrame, records_per_part: int = RECORDS_PER_PART, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of ``file_id`` and ``content`` as parts, dealt out so that no file ties up one task.
+
+    Every part also carries its file's ``keep`` columns.
+    """
+    return _cut(whole_files(files, keep), records_per_part, keep).repartition("file_id", "part")
 
 
 def manifest_of(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -146,10 +151,11 @@ def landed_file_id() -> Column:
     return F.regexp_extract("file_id", r"/(-?\d+)\.csv\z", 1).try_cast("bigint")
 
 
-def _cut(files: DataFrame, records_per_part: int) -> DataFrame:
+def _cut(files: DataFrame, records_per_part: int, keep: Sequence[str]) -> DataFrame:
     runs = csv_text.runs_of_records(F.col("body"), records_per_part)
     numbered = F.posexplode_outer(runs).alias("part", "body")
-    return files.select("file_id", "encoding", "header", numbered).fillna({"part": 0, "body": ""})
+    parts = files.select("file_id", "encoding", "header", numbered, *keep)
+    return parts.fillna({"part": 0, "body": ""})
 
 
 def _text_of(content: str, from_start: Column) -> Column:
