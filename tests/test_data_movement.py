@@ -4,10 +4,15 @@ import io
 from contextlib import redirect_stdout
 from datetime import datetime
 
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.support import column, write_tables
+from tests.support import column, lines, tuples, write_tables
+from tillbook.cleaning.derived import with_derived_columns
 from tillbook.cleaning.queries import resent_files
-from tillbook.sources import storage
+from tillbook.schema import ORDER_COLUMNS
+from tillbook.sources import storage, warehouse
 
 
 def plan_of(rows):
@@ -35,3 +40,40 @@ def test_the_records_of_delivered_files_are_not_broadcast(spark, tmp_path, monke
     assert sorted(column(resent_files(spark, folder), "status")) == ["new", "resent"]
     assert plans
     assert not any("Broadcast" in plan for plan in plans)
+
+
+LINES = 40_000
+
+
+@pytest.fixture(scope="module")
+def many_lines(contrary_spark, tmp_path_factory):
+    """Stored lines with the ids from 0 on, dated 2020 and 2021 by turns."""
+    ids = contrary_spark.range(0, LINES, 1, 2).withColumnRenamed("id", "row_id")
+    rows = ids.crossJoin(F.broadcast(lines(contrary_spark, {}).drop("row_id")))
+    dated = rows.withColumn("order_date", F.expr("make_date(int(2020 + row_id % 2), 1, 5)"))
+    return storage.save(dated.select(*ORDER_COLUMNS), str(tmp_path_factory.mktemp("lines")))
+
+
+def test_a_table_is_stored_by_year_without_sorting_it(many_lines, tmp_path, monkeypatch):
+    spark, rows = many_lines.sparkSession, with_derived_columns(many_lines)
+    settings, write, plans = spark.conf.getAll, DataFrameWriter.parquet, []
+    spark.sql(
+        f"CREATE TABLE by_year ({rows.schema.toDDL()}) USING parquet"
+        f" PARTITIONED BY (order_year) LOCATION '{tmp_path}'"
+    )
+
+    def explained(writer, path):
+        """A writer cannot explain itself, so the same write is planned as a statement."""
+        insert = spark.sql("EXPLAIN INSERT INTO by_year BY NAME TABLE {rows}", rows=rows)
+        plans.append(insert.first().plan)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    warehouse.replace_table(rows, str(tmp_path))
+    spark.sql("DROP TABLE by_year")
+    (plan,) = plans
+    assert "WriteFiles" in plan
+    assert "Sort [" not in plan
+    years = warehouse.read_warehouse(spark, str(tmp_path)).groupBy("order_year").count()
+    assert sorted(tuples(years)) == [(2020, LINES / 2), (2021, LINES / 2)]
+    assert spark.conf.getAll == settings
