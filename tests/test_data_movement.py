@@ -1,18 +1,25 @@
 """Large tables stay where they are: what the jobs shuffle, sort and send to one place."""
 
 import io
+import re
 from contextlib import redirect_stdout
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import column, lines, tuples, write_tables
+from tests.support import column, lines, tuples, update, updates, write_tables
+from tillbook.changes import loads
+from tillbook.changes.line_table import LineTable
+from tillbook.changes.monthly_summary import maintain_summary, verify_summary
 from tillbook.cleaning.derived import with_derived_columns
 from tillbook.cleaning.queries import resent_files
-from tillbook.schema import ORDER_COLUMNS
+from tillbook.operators import key_filter
+from tillbook.schema import ORDER_COLUMNS, TABLES
 from tillbook.sources import storage, warehouse
+from tillbook.sources.tables import small_table
 
 
 def plan_of(rows):
@@ -77,3 +84,54 @@ def test_a_table_is_stored_by_year_without_sorting_it(many_lines, tmp_path, monk
     years = warehouse.read_warehouse(spark, str(tmp_path)).groupBy("order_year").count()
     assert sorted(tuples(years)) == [(2020, LINES / 2), (2021, LINES / 2)]
     assert spark.conf.getAll == settings
+
+
+# In a shuffle, an id with a count takes 24 bytes and a whole line over 250.
+ID_BYTES = 24
+
+
+def shuffled_bytes(rows):
+    """Compute ``rows`` and return how much was shuffled for them, before compression."""
+    rows.collect()
+    stages = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)"
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20}
+    return sum(float(size) * units[unit] for size, unit in re.findall(stages, plan_of(rows)))
+
+
+@pytest.fixture
+def few_updates(contrary_spark):
+    """Line 7 is corrected and one line is new, both in 2021."""
+    corrected, new = update(1, 9, 5, row_id=7, sales="1"), update(2, 9, 5, row_id=LINES)
+    return updates(contrary_spark, corrected, new)
+
+
+@pytest.mark.parametrize(("max_words", "most_candidates"), [(1 << 21, 1_300), (1, 20_001)])
+def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, max_words, most_candidates):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", max_words)
+    rows = spark.range(-10_000, 10_001).selectExpr("nullif(id, 10000) AS key")
+    wanted = spark.range(-10_000, 10_001, 20).selectExpr("int(nullif(id, 10000)) AS key")
+    candidates, others = (column(part, "key") for part in key_filter.sift(rows, wanted, "key"))
+    assert set(candidates) >= set(column(wanted, "key"))
+    assert len(candidates) <= most_candidates
+    assert len(candidates + others) == len({*candidates, *others}) == 20_001
+
+
+def test_updates_and_cancellations_move_only_their_own_lines(
+    many_lines, few_updates, tmp_path, monkeypatch
+):
+    table = LineTable.open_or_create(str(tmp_path), many_lines)
+    deletion = (1, date(2023, 1, 9), datetime(2023, 1, 5), 8)
+    deletions = small_table(table.spark, [deletion], TABLES["line_deletions"])
+    shuffled = watch_writes(monkeypatch, shuffled_bytes)
+    summary = maintain_summary(table, loads.with_cancellations(few_updates, deletions))
+    table.compact()
+    verify_summary(table, summary)
+    table.verify(LINES)
+    assert tuples(table.read().where("row_id IN (7, 8)").select("row_id", "sales")) == [(7, 1)]
+    assert 0 < sum(shuffled) < LINES * ID_BYTES / 10
+
+
+def test_lines_scattered_over_many_tasks_do_not_become_many_small_files(many_lines, tmp_path):
+    table = LineTable.open_or_create(str(tmp_path), many_lines.repartition(20, "row_id"))
+    table.verify(LINES)
+    assert len(list(Path(table.lines_path).rglob("*.parquet"))) == 2
