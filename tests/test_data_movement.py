@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import column, lines, tuples, update, updates, write_tables
-from tillbook.changes import loads
+from tillbook.changes import loads, versions
 from tillbook.changes.line_table import LineTable
 from tillbook.changes.monthly_summary import maintain_summary, verify_summary
 from tillbook.cleaning.derived import with_derived_columns
@@ -135,3 +135,10 @@ def test_lines_scattered_over_many_tasks_do_not_become_many_small_files(many_lin
     table = LineTable.open_or_create(str(tmp_path), many_lines.repartition(20, "row_id"))
     table.verify(LINES)
     assert len(list(Path(table.lines_path).rglob("*.parquet"))) == 2
+
+
+def test_reconciling_moves_only_the_updated_lines(many_lines, few_updates):
+    differences = versions.reconcile(many_lines, few_updates)
+    assert 0 < shuffled_bytes(differences) < LINES * ID_BYTES / 10
+    expected = [(7, "changed", "sales", -99, 0), (LINES, "added", None, 100, 20)]
+    assert sorted(tuples(differences)) == expected

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.exact import sum_or_zero
 from tillbook.functions.line import month_key, month_start
 from tillbook.operators.groups import first_per_group, once_per
+from tillbook.operators.key_filter import sift
 from tillbook.operators.ordered import slice_in_order, with_window_columns
 from tillbook.schema import ORDER_COLUMNS
 from tillbook.sources.storage import materialize
@@ -18,7 +19,7 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 def reconcile(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """The lines that the updates add or leave different, and how much money that moves."""
-    updated = lines.join(updates.select("row_id").distinct(), "row_id", "left_semi")
+    updated = sift(lines, updates, "row_id").candidates
     before = once_per(updated, "row_id").select("row_id", _whole_line().alias("before"))
     after = newest_updates(updates).select("row_id", _whole_line().alias("after"))
 
@@ -27,7 +28,7 @@ def reconcile(lines: DataFrame, updates: DataFrame) -> DataFrame:
         return difference.alias(f"{amount}_change")
 
     return (
-        after.join(before, "row_id", "left")
+        after.join(before.hint("merge"), "row_id", "left")
         .where(~F.col("after").eqNullSafe(F.col("before")))
         .select(
             "row_id",
