@@ -142,3 +142,14 @@ def test_reconciling_moves_only_the_updated_lines(many_lines, few_updates):
     assert 0 < shuffled_bytes(differences) < LINES * ID_BYTES / 10
     expected = [(7, "changed", "sales", -99, 0), (LINES, "added", None, 100, 20)]
     assert sorted(tuples(differences)) == expected
+
+
+def test_storing_and_upserting_move_only_the_ids_of_other_lines(
+    many_lines, few_updates, tmp_path, monkeypatch
+):
+    shuffled = watch_writes(monkeypatch, shuffled_bytes)
+    with_copies = many_lines.union(many_lines.where("row_id < 10"))
+    table = LineTable.open_or_create(str(tmp_path), with_copies)
+    loads.upsert(table, few_updates)
+    assert table.read().count() == table.expected_rows() == LINES + 1
+    assert 0 < sum(shuffled) < 2 * LINES * ID_BYTES
