@@ -153,3 +153,15 @@ def test_storing_and_upserting_move_only_the_ids_of_other_lines(
     loads.upsert(table, few_updates)
     assert table.read().count() == table.expected_rows() == LINES + 1
     assert 0 < sum(shuffled) < 2 * LINES * ID_BYTES
+
+
+def test_refreshing_a_year_moves_only_its_updated_lines(
+    many_lines, few_updates, tmp_path, monkeypatch
+):
+    table = LineTable.open_or_create(str(tmp_path), many_lines)
+    shuffled = watch_writes(monkeypatch, shuffled_bytes)
+    years = loads.refresh_years(table, many_lines, few_updates)
+    assert 0 < sum(shuffled) < LINES * ID_BYTES / 10
+    assert shuffled_bytes(years) < 2 * LINES * ID_BYTES
+    found = tuples(years.select("order_year", "rewritten", "lines_after"))
+    assert sorted(found) == [(2020, False, LINES / 2), (2021, True, LINES / 2 + 1)]
