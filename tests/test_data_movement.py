@@ -20,6 +20,8 @@ from tillbook.operators import key_filter
 from tillbook.schema import ORDER_COLUMNS, TABLES
 from tillbook.sources import storage, warehouse
 from tillbook.sources.tables import small_table
+from tillbook.streaming.backfill import backfill
+from tillbook.streaming.corrections import UpsertLines
 
 
 def plan_of(rows):
@@ -165,3 +167,12 @@ def test_refreshing_a_year_moves_only_its_updated_lines(
     assert shuffled_bytes(years) < 2 * LINES * ID_BYTES
     found = tuples(years.select("order_year", "rewritten", "lines_after"))
     assert sorted(found) == [(2020, False, LINES / 2), (2021, True, LINES / 2 + 1)]
+
+
+def test_a_stream_of_updates_moves_only_their_lines(many_lines, few_updates, tmp_path, monkeypatch):
+    job = UpsertLines(many_lines.sparkSession, f"{tmp_path}/inbox", str(tmp_path))
+    job.table(many_lines)
+    shuffled = watch_writes(monkeypatch, shuffled_bytes)
+    result = backfill(job, few_updates)
+    assert 0 < sum(shuffled) + shuffled_bytes(result) < LINES * ID_BYTES / 10
+    assert tuples(result.agg(F.count("*"), F.count("source_update_id"))) == [(LINES + 1, 2)]
