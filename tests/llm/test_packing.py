@@ -43,6 +43,16 @@ def test_remembered_chunks_give_the_ids_of_whole_texts(name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
 
 
+def test_new_words_reach_the_tokenizer_in_few_strings(monkeypatch):
+    encoder, strings = BlockEncoder(Path(tokenizer_file()).read_text("utf-8")), []
+    tokenise = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda runs: strings.extend(runs) or tokenise(runs))
+    texts = [" ".join(f"word{n}" for n in range(2000)), "to", "gether\n", "\nand\xa0", "  more"]
+    ids, bounds = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts)
+    assert len(strings) < 50
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3), (5, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     cells = np.array(list(itertools.product(range(1 << bits), repeat=dimensions)))

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from tillbook.llm.blocks import as_binary, from_binary
 
 REMEMBERED_BYTES = 32 << 20
-_CHUNKS_PER_CALL = 512
+_CHUNKS_PER_RUN = 64
+_RUNS_PER_CALL = 16
 
 
 class BlockEncoder:
@@ -62,10 +63,10 @@ class BlockEncoder:
 
     def _tokenise(self, chunks: pa.Array) -> pa.Array:
         """Many chunks go into one call, and their tokens are told apart by counting bytes."""
-        strings = chunks.to_numpy(zero_copy_only=False).tolist()
+        runs = _join_into_runs(chunks)
         calls = (
-            self._ids(strings[start : start + _CHUNKS_PER_CALL])
-            for start in range(0, len(strings), _CHUNKS_PER_CALL)
+            self._ids(runs[start : start + _RUNS_PER_CALL])
+            for start in range(0, len(runs), _RUNS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(calls), np.uint32)
         chunk_ends = np.cumsum(pc.binary_length(chunks).to_numpy())
@@ -97,13 +98,36 @@ def _ends_tokens_at_white_space(definition: dict) -> bool:
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the number of chunks before each text and after the last."""
+    data, bounds = _end_to_end(texts)
+    is_cut = _word_ends(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
+
+
+def _join_into_runs(chunks: pa.Array) -> list[str]:
+    """Neighbouring chunks as one string wherever no token can span the joint.
+
+    The tokenizer spends about as long on setting up a string as on one word in it.
+    """
+    data, bounds = _end_to_end(chunks)
+    is_cut = ~_word_ends(data)[bounds]
+    is_cut[::_CHUNKS_PER_RUN] = True
+    return as_binary(data, bounds[is_cut]).view(pa.string()).to_pylist()
+
+
+def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``texts``, and the bounds between the texts."""
     data = from_binary(texts.cast(pa.large_binary()), np.uint8)
-    bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
+    return data, np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte and the place after the last: is it a space or line feed after a word?"""
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     # Unicode's other white space starts with C2 (two bytes) or E1 to E3 (three bytes).
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     after_word = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[spaces[after_word]] = True
+    return is_end
