@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import default_settings
 from tillbook.sources import storage
 from tillbook.streaming.job import StreamJob
 
@@ -19,8 +18,8 @@ def backfill(job: StreamJob, table: DataFrame, instalments: int = 3) -> DataFram
     spark, waiting = job.spark, f"{job.home}/backfill"
     if not storage.exists(spark, f"{waiting}/{_DEALT}"):
         dealt = table.withColumn("instalment", F.monotonically_increasing_id() % instalments)
-        with default_settings(dealt.sparkSession, storage.UNSORTED_WRITES):
-            storage.overwriting(dealt, waiting).partitionBy("instalment").parquet(waiting)
+        storage.allow_unsorted_writes(dealt.sparkSession)
+        storage.overwriting(dealt, waiting).partitionBy("instalment").parquet(waiting)
         storage.mark(spark, waiting, _DEALT, instalments)
     storage.make_folder(spark, job.inbox)
     for number in range(storage.read_mark(spark, waiting, _DEALT)):
