@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import column, lines, tuples, update, updates, write_tables
-from tillbook.changes import loads, versions
+from tests.support import assert_same_rows, column, lines, tuples, update, updates, write_tables
+from tillbook.changes import line_table, loads, versions
 from tillbook.changes.line_table import LineTable
 from tillbook.changes.monthly_summary import maintain_summary, verify_summary
 from tillbook.cleaning.derived import with_derived_columns
@@ -157,6 +157,40 @@ def test_storing_and_upserting_move_only_the_ids_of_other_lines(
     assert 0 < sum(shuffled) < 2 * LINES * ID_BYTES
 
 
+def test_compacting_one_merge_moves_its_lines_once(many_lines, few_updates, tmp_path, monkeypatch):
+    table = LineTable.open_or_create(str(tmp_path), many_lines.where("row_id = 7"))
+    origin = few_updates.where("row_id = 7").drop(*ORDER_COLUMNS)
+    merge = table.merge(many_lines.crossJoin(F.broadcast(origin)), "all")
+    once = shuffled_bytes(merge.applied.drop("outcome", "previous").repartition("row_id"))
+    shuffled = watch_writes(monkeypatch, shuffled_bytes)
+    table.compact()
+    assert 0 < sum(shuffled) < 1.2 * once
+    assert tuples(table.read().agg(F.count("*"), F.count("source_update_id"))) == [(LINES, LINES)]
+
+
+def test_a_few_stray_lines_do_not_make_all_others_move(many_lines, tmp_path, monkeypatch):
+    stray_date = "make_date(int(nullif(2000 + row_id div 200 % 10, 2000)), 1, 5)"
+    dates = F.expr(f"if(row_id % 200 = 0, {stray_date}, order_date)")
+    with_strays = many_lines.withColumn("order_date", dates)
+    shuffled = watch_writes(monkeypatch, shuffled_bytes)
+    table = LineTable.open_or_create(str(tmp_path), with_strays)
+    assert 0 < sum(shuffled) < 2 * LINES * ID_BYTES
+    assert len(list(Path(warehouse.year_folder(table.lines_path, 2001)).rglob("*.parquet"))) == 1
+    assert_same_rows(tuples(table.read().select(*ORDER_COLUMNS)), tuples(with_strays))
+
+
+def test_a_task_keeps_no_more_folders_than_it_can_write_unsorted(many_lines, tmp_path, monkeypatch):
+    storage.allow_unsorted_writes(many_lines.sparkSession)
+    monkeypatch.setattr(storage, "OPEN_FILES", 2)
+    monkeypatch.setattr(line_table, "MIN_ROWS_PER_FILE", 100)
+    dates = F.expr("if(row_id % 100 = 0, date'2019-01-05', order_date)")
+    shuffled = watch_writes(monkeypatch, shuffled_bytes)
+    table = LineTable.open_or_create(str(tmp_path), many_lines.withColumn("order_date", dates))
+    table.verify(LINES)
+    assert 0 < sum(shuffled) < 2 * LINES * ID_BYTES
+    assert len(list(Path(warehouse.year_folder(table.lines_path, 2019)).rglob("*.parquet"))) == 1
+
+
 def test_refreshing_a_year_moves_only_its_updated_lines(
     many_lines, few_updates, tmp_path, monkeypatch
 ):
