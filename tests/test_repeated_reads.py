@@ -1,6 +1,7 @@
 """How much the incremental loads read, and that odd rows get through their shortcuts unharmed."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from tests.support import lines, tuples, update, updates
 from tillbook.changes import line_table, loads
 from tillbook.changes.line_table import LineTable
 from tillbook.changes.monthly_summary import maintain_summary, verify_summary
+from tillbook.errors import VerificationError
 from tillbook.schema import ORDER_COLUMNS, TABLES
-from tillbook.sources import storage
+from tillbook.sources import storage, warehouse
 from tillbook.sources.tables import small_table
 
 LINES = 40_000
@@ -100,3 +102,47 @@ def test_loads_that_share_a_search_see_each_other(
     found = tuples(table.read().select("row_id", "sales", "region"))
     assert sorted(found) == [(1, 2, None), (2, None, "North"), (3, 1, "")]
     assert table.expected_rows() == 3
+
+
+def test_an_upsert_makes_no_pass_just_to_count_or_plan(spark, table):
+    changes = updates(spark, update(1, 9, 5, row_id=7, sales="1"), update(2, 9, 5, row_id=LINES))
+    # The table is read to merge and to verify, and half of it three times to rewrite one year.
+    assert rows_read(spark, lambda: loads.upsert(table, changes)) < 3.6 * LINES
+    assert tuples(table.read().agg(F.count("*"), F.count("source_update_id"))) == [(LINES + 1, 2)]
+
+
+def test_compaction_still_joins_files_once_there_are_too_many(spark, table, monkeypatch):
+    monkeypatch.setattr(line_table, "MIN_ROWS_PER_FILE", LINES)
+    folder = Path(warehouse.year_folder(table.lines_path, 2021))
+    assert len(list(folder.rglob("*.parquet"))) == 2
+    loads.upsert(table, updates(spark, update(1, 9, 5, row_id=7)))
+    assert len(list(folder.rglob("*.parquet"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("setting", "value"),
+    [("maxPartitionBytes", "1g"), ("openCostInBytes", "0"), ("maxPartitionNum", "2")],
+)
+def test_settings_that_deal_many_files_to_a_task_are_noticed(spark, setting, value):
+    session = spark.newSession()
+    assert storage.tasks_read_few_files(session)
+    session.conf.set(f"spark.sql.files.{setting}", value)
+    assert not storage.tasks_read_few_files(session)
+
+
+def test_an_upsert_takes_odd_lines_but_no_update_without_an_id(spark, odd_lines, tmp_path):
+    table = LineTable.open_or_create(str(tmp_path), odd_lines)
+    blank = update(1, 9, 5, row_id=2, order_date=None, region=None, sales=None)
+    loads.upsert(table, updates(spark, blank, blank))
+    loads.upsert(table, updates(spark))
+    found = tuples(table.read().select("row_id", "sales"))
+    assert sorted(found) == [(1, 100), (2, None), (3, None), (4, 100)]
+    with pytest.raises(VerificationError):
+        loads.upsert(table, updates(spark, update(2, 9, 5, row_id=None)))
+
+
+def test_an_upsert_fails_if_the_merge_loses_a_new_line(spark, table, monkeypatch):
+    merge = table.merge
+    monkeypatch.setattr(table, "merge", lambda rows, batch: merge(rows.limit(0), batch))
+    with pytest.raises(VerificationError):
+        loads.upsert(table, updates(spark, update(1, 9, 5, row_id=LINES)))

Drop the scans that only count rows in upsert_line_updates

Symptom: upsert_line_updates read the stored table and its own results again just to get row counts that it already had or could take from the file listing.
Evidence: With 2 million lines, 3.8 of its 23.7 million rows read and 14 of its 62 stages went into the expected table size, the compaction's file layout and the sizing of Bloom filters.
Fix: Those counts now come from passes that run anyway. Compaction lists its folders and scans for the layout only if files are too many or a task could get too many. The final check of rows and ids stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1654 -> 1529 s, shuffle 1.85 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.69 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8501 -> 6278 s, shuffle 11.32 -> 10.35 GB, spill 2.75 -> 1.90 GB, read 29.73 -> 28.51 GB, longest task 51 -> 42 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1883 -> 1580 s, shuffle 1.85 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.67 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -93,6 +93,13 @@ def allow_unsorted_writes(spark: SparkSession) -> None:
         spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
 
 
+def tasks_read_few_files(spark: SparkSession) -> bool:
+    """Whether the session deals at most ``OPEN_FILES`` files to a task, as it does by default."""
+    conf = spark._jsparkSession.sessionState().conf()
+    by_size = conf.filesMaxPartitionBytes() <= OPEN_FILES * conf.filesOpenCostInBytes()
+    return by_size and conf.filesMaxPartitionNum().isEmpty()
+
+
 def save(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
     overwriting(rows, path).parquet(path, compression=compression)
@@ -209,6 +216,11 @@ def count_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def count_files_in(spark: SparkSession, folder: str) -> int:
+    """How many data files lie directly in ``folder``; none if it does not exist."""
+    return len(_entries(spark, folder, "part-*"))
+
+
 def _unused_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
     parent = parent or f"{shared_folder(spark)}/tillbook"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
