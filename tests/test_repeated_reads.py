@@ -146,3 +146,29 @@ def test_an_upsert_fails_if_the_merge_loses_a_new_line(spark, table, monkeypatch
     monkeypatch.setattr(table, "merge", lambda rows, batch: merge(rows.limit(0), batch))
     with pytest.raises(VerificationError):
         loads.upsert(table, updates(spark, update(1, 9, 5, row_id=LINES)))
+
+
+def test_the_year_report_reads_the_first_lines_and_the_table_once(spark, table, many_lines):
+    moved = update(1, 9, 5, row_id=8, order_date=date(2022, 1, 1))
+    years, found = loads.refresh_years(table, many_lines, updates(spark, moved)), []
+    assert rows_read(spark, lambda: found.extend(tuples(years))) < 2.1 * LINES
+    changes = [(year, rewritten, after - before) for year, rewritten, before, after, *_ in found]
+    assert sorted(changes) == [(2020, True, -1), (2021, False, 0), (2022, True, 1)]
+
+
+@pytest.mark.parametrize("origin", [{}, {"update_id": None, "changed_at": None}])
+def test_the_year_report_counts_odd_lines_alike_in_every_run(spark, odd_lines, tmp_path, origin):
+    table = LineTable.open_or_create(str(tmp_path), odd_lines)
+    moved = [update(n, 9, 5, row_id=n, order_date=date(2022, 1, 1)) for n in (2, 3, 3, 9)]
+    changes = updates(spark, *moved, update(1, 9, 5, row_id=1) | origin)
+    for _ in range(2):
+        years = tuples(loads.refresh_years(table, odd_lines, changes))
+        assert {year: tuple(rest) for year, *rest in years} == {
+            2017: (True, 1, 0, 100, 0),
+            2018: (True, 1, 0, 100, 0),
+            2019: (False, 1, 0, 100, 0),
+            2020: (False, 1, 1, 100, 100),
+            2021: (True, 1, 1, 100, 100),
+            2022: (True, 0, 3, 0, 300),
+            None: (True, 1, 0, 0, 0),
+        }
